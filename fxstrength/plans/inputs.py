@@ -18,6 +18,9 @@ class Inputs:
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = tune(spark)
         self.tables_dir = tables_dir
+        # Materialised stages shared by the steps of one job.
+        self.aligned_cache: DataFrame | None = None
+        self.strength_cache: dict[tuple[int, int], DataFrame] = {}
 
     @cached_property
     def raw_bars(self) -> DataFrame:

@@ -14,11 +14,15 @@ from fxstrength.operators import signals as signal_ops
 from fxstrength.operators import strength as strength_ops
 from fxstrength.operators.panel import CLOSES
 from fxstrength.plans.inputs import Inputs
+from fxstrength.session import cut_lineage
 from fxstrength.sources.reference import Preset
 
 
 def aligned(inp: Inputs) -> DataFrame:
-    return panel_ops.align_panel(inp.clean, inp.basket)
+    """The aligned panel, materialised once: every later stage reads it."""
+    if inp.aligned_cache is None:
+        inp.aligned_cache = cut_lineage(panel_ops.align_panel(inp.clean, inp.basket), "aligned")
+    return inp.aligned_cache
 
 
 def repaired(inp: Inputs) -> DataFrame:
@@ -31,10 +35,16 @@ def with_averages(inp: Inputs, timeframe: int, period: int) -> DataFrame:
 
 
 def strength(inp: Inputs, preset: Preset) -> DataFrame:
-    """Sampled rows with the seven strengths and the basket (plus ``source_ts``)."""
-    return strength_ops.strengths(
-        with_averages(inp, preset.timeframe, preset.period), inp.basket, preset.period
-    )
+    """Sampled rows with the seven strengths and the basket (plus ``source_ts``).
+
+    Materialised: breaches, gaps and reports all read it.
+    """
+    key = (preset.timeframe, preset.period)
+    if key not in inp.strength_cache:
+        inp.strength_cache[key] = cut_lineage(strength_ops.strengths(
+            with_averages(inp, preset.timeframe, preset.period), inp.basket, preset.period
+        ), "strength")
+    return inp.strength_cache[key]
 
 
 def breaches(inp: Inputs, preset: Preset) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SQL_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -54,3 +54,18 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint root for one job run."""
     root = checkpoint_root(spark)
     return os.path.join(root, "fxstrength", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Materialise a small intermediate that later steps read several times.
+
+    The rows are written as a Parquet table in a new folder under the shared
+    checkpoint directory and read back: the result survives the loss of an
+    executor, and plans built on it stay small instead of repeating the whole
+    upstream job in every branch.  Reading the table back gives a fresh
+    relation, so it can be joined with tables derived from itself.
+    """
+    spark = df.sparkSession
+    path = scratch_dir(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
