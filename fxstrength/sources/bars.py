@@ -82,7 +82,7 @@ def quarantine(raw: DataFrame) -> DataFrame:
     return parse_lines(raw).where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
 
 
-def latest_version(valid: DataFrame) -> DataFrame:
+def latest_version(valid: DataFrame, keep_file_name: bool = False) -> DataFrame:
     """One bar per (feed, pair, minute): latest arrival, then larger line number.
 
     A hash aggregate over a struct maximum: it combines map-side before the
@@ -96,10 +96,17 @@ def latest_version(valid: DataFrame) -> DataFrame:
         valid.groupBy("feed_id", "pair", "ts")
         .agg(F.max(version).alias("v"))
         .select("feed_id", "pair", "ts", "v.open", "v.high", "v.low", "v.close",
-                "v.tick_volume", "v.received_at", "v.line_no")
+                "v.tick_volume", "v.received_at", "v.line_no", *(["v.file_name"] if keep_file_name else []))
     )
 
 
+def clean_with_source(valid: DataFrame) -> DataFrame:
+    """Clean bars with the file name of the kept line, for lineage reports."""
+    version = F.struct("received_at", "line_no", "file_name")
+    return valid.groupBy("feed_id", "pair", "ts").agg(F.max(version).alias("v")).select(
+        "feed_id", "pair", "ts", "v.file_name", "v.line_no", "v.received_at")
+
+
 def clean_bars(raw: DataFrame) -> DataFrame:
     """The validated, deduplicated bar table keyed by feed, pair and minute."""
     return latest_version(valid_lines(raw)).select(*CLEAN_COLUMNS)
