@@ -29,7 +29,7 @@ CLOSES = [c.lower() for c in PANEL_CCYS]
 PREV_CLOSES = [f"prev_{c}" for c in CLOSES]
 # Order of repaired panel rows within a feed: time, observed before synthetic,
 # then the source row of a fill (which makes the order total).
-PANEL_ORDER = [F.col("ts"), F.col("synthetic"), F.col("source_ts")]
+PANEL_ORDER = ["ts", "synthetic", "source_ts"]
 
 
 def align_panel(clean: DataFrame, basket: dict[str, Instrument]) -> DataFrame:
