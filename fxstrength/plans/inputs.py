@@ -6,7 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fxstrength.session import tune
+from fxstrength.session import cut_lineage, tune
 from fxstrength.sources import bars as bar_source
 from fxstrength.sources import reference
 from fxstrength.sources.tables import BARS, FEEDS, INSTRUMENTS, PRESETS, read_table
@@ -24,7 +24,20 @@ class Inputs:
 
     @cached_property
     def raw_bars(self) -> DataFrame:
-        return read_table(self.spark, self.tables_dir, BARS)
+        """The raw bar lines, in at least as many splits as the cluster has cores.
+
+        A large table arrives in many file splits and is read as it is.  A
+        small file written as one row group plans a single split, and every
+        step before the first shuffle (parsing, validation, partial
+        aggregation) would then run in one task; such an input is copied once,
+        spread over the cores, into a scratch table that is read instead.
+        The check only looks at the planned split count.
+        """
+        raw = read_table(self.spark, self.tables_dir, BARS)
+        cores = self.spark.sparkContext.defaultParallelism
+        if raw.rdd.getNumPartitions() >= cores:
+            return raw
+        return cut_lineage(raw.repartition(cores), "bar_lines")
 
     @cached_property
     def feeds(self) -> DataFrame:

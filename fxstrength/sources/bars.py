@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fxstrength.functions.columns import bar_timestamp, pair_from_file_name
+from fxstrength.functions.columns import bar_timestamp, interval_micros, pair_from_file_name
 
 # Field layout of a bar line as landed (fields 0-5 of the vendor CSV kept as
 # read, plus where and when the line arrived).
@@ -82,29 +82,41 @@ def quarantine(raw: DataFrame) -> DataFrame:
     return parse_lines(raw).where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
 
 
+def version_order(received_at: Column, line_no: Column) -> Column:
+    """One sortable number per line version: arrival time first, then line number.
+
+    Microseconds of arrival times 10^19 plus the line number, as decimal(38, 0):
+    a fixed-width value, so ``max_by`` over it runs as a hash aggregate with
+    map-side combining (a struct maximum would fall back to a sort).
+    """
+    micros = interval_micros(received_at - F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    return (micros.cast("decimal(38,0)") * F.lit(str(10 ** 19)).cast("decimal(38,0)")
+            + line_no.cast("decimal(38,0)")).cast("decimal(38,0)")
+
+
 def latest_version(valid: DataFrame, keep_file_name: bool = False) -> DataFrame:
     """One bar per (feed, pair, minute): latest arrival, then larger line number.
 
-    A hash aggregate over a struct maximum: it combines map-side before the
-    shuffle and needs no sort, unlike a ranking window.  The file name breaks
-    the last possible tie so the result never depends on row order.
+    A hash aggregate of ``max_by`` over ``version_order``: it combines
+    map-side before the shuffle and needs no sort.  Lines equal in arrival
+    time and line number are copies of one line.
     """
-    version = F.struct(
-        "received_at", "line_no", "file_name", "open", "high", "low", "close", "tick_volume"
-    )
+    order = version_order(F.col("received_at"), F.col("line_no"))
+    fields = ["open", "high", "low", "close", "tick_volume", "received_at", "line_no"]
+    if keep_file_name:
+        fields.append("file_name")
     return (
-        valid.groupBy("feed_id", "pair", "ts")
-        .agg(F.max(version).alias("v"))
-        .select("feed_id", "pair", "ts", "v.open", "v.high", "v.low", "v.close",
-                "v.tick_volume", "v.received_at", "v.line_no", *(["v.file_name"] if keep_file_name else []))
+        valid.withColumn("_order", order)
+        .groupBy("feed_id", "pair", "ts")
+        .agg(*[F.max_by(c, "_order").alias(c) for c in fields])
+        .select("feed_id", "pair", "ts", *fields)
     )
 
 
 def clean_with_source(valid: DataFrame) -> DataFrame:
     """Clean bars with the file name of the kept line, for lineage reports."""
-    version = F.struct("received_at", "line_no", "file_name")
-    return valid.groupBy("feed_id", "pair", "ts").agg(F.max(version).alias("v")).select(
-        "feed_id", "pair", "ts", "v.file_name", "v.line_no", "v.received_at")
+    return latest_version(valid, keep_file_name=True).select(
+        "feed_id", "pair", "ts", "file_name", "line_no", "received_at")
 
 
 def clean_bars(raw: DataFrame) -> DataFrame:
