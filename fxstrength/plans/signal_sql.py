@@ -206,3 +206,9 @@ SELECT feed_id, pair, ts, CAST(minute(ts) AS INTEGER) AS minute,
   CASE WHEN usd_sign > 0 THEN (close - (s + close / 33.0 - s / 33.0))
        ELSE (-close + (s - close / 33.0 + s / 33.0)) END / pip AS strength
 FROM sampled"""
+
+SIGNAL_FILES_ROUNDTRIP_SQL = "WITH " + signal_ctes(30, 33, 25.0, 121) + f"""
+SELECT feed_id, side, ts, strftime(ts, '%Y.%m.%d %H:%M') AS bar_key, {_CLOSE_LIST}, gap_minutes FROM signals"""
+
+PANEL_CSV_EXPORT_SQL = "WITH " + PANEL_CTES + """
+SELECT feed_id, ts, minute, cad, eur, gbp, jpy, nzd, chf, aud FROM aligned"""

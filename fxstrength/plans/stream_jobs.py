@@ -41,3 +41,14 @@ def stream_hourly_bar_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = os.path.join(run_dir, "facts")
     ingest.stream_hourly_counts(spark, tables_dir, f"{BARS}.parquet", out, os.path.join(run_dir, "checkpoint"))
     return ingest.hourly_counts_table(spark, out)
+
+
+def incremental_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """M30 signals kept current one arrival day at a time, resuming from saved state."""
+    from fxstrength.sources.reference import M30
+    from fxstrength.streaming import incremental
+
+    inp = Inputs(spark, tables_dir)
+    table_dir = scratch_dir(spark, "incremental_signals")
+    incremental.apply_batches(inp.raw_bars, table_dir, inp.basket, M30)
+    return incremental.current_signals(spark, table_dir, M30)

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fxstrength.functions.columns import hour_start
+from fxstrength.session import path_exists
 from fxstrength.sources import bars as bar_source
 
 SEGMENTS = "segments"
@@ -75,13 +76,9 @@ def arrival_days(raw: DataFrame) -> list[str]:
 def _applied(spark: SparkSession, table_dir: str) -> set[str]:
     """Days already applied, from the table's own record (a small Parquet table)."""
     path = os.path.join(table_dir, "_applied")
-    try:
-        rows = spark.read.schema("day string").parquet(path).collect()
-    except Exception as err:  # the record does not exist before the first batch
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
+    if not path_exists(spark, path):
         return set()
-    return {r["day"] for r in rows}
+    return {r["day"] for r in spark.read.schema("day string").parquet(path).collect()}
 
 
 def _mark_applied(spark: SparkSession, table_dir: str, day: str) -> None:
