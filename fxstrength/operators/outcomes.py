@@ -96,6 +96,9 @@ def bar_summaries(bars: DataFrame) -> dict[str, DataFrame]:
     for name, trunc in _LEVELS:
         level = below.groupBy("feed_id", "pair", trunc(F.col("start")).alias("start")).agg(
             F.min("min_low").alias("min_low"), F.max("max_high").alias("max_high"))
+        if name == "hour":
+            # A sixtieth of the bars, read by every coarser level and search step.
+            level = cut_lineage(level, "hour_summary")
         out[name] = level
         below = level
     return out

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from fxstrength.functions.columns import grid_minute, minute_of_hour, set_minute
 from fxstrength.operators.sequence import trailing_window
+from fxstrength.session import bounded_broadcast
 from fxstrength.sources.reference import PANEL_CCYS, Instrument
 
 CLOSES = [c.lower() for c in PANEL_CCYS]
@@ -124,4 +125,4 @@ def sample_timeframes(panel: DataFrame, timeframes: DataFrame) -> DataFrame:
     minutes = timeframes.select(
         "timeframe", F.explode(F.sequence(F.lit(0), F.lit(59), F.col("timeframe"))).alias("_minute")
     )
-    return panel.join(F.broadcast(minutes), F.minute("ts") == F.col("_minute")).drop("_minute")
+    return panel.join(bounded_broadcast(minutes), F.minute("ts") == F.col("_minute")).drop("_minute")

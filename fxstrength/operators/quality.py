@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fxstrength.functions.columns import interval_micros, trading_minutes_before
 from fxstrength.operators.sequence import number_rows, trailing_window
+from fxstrength.session import bounded_broadcast
 
 # Minutes per trading week (Monday to Friday).
 WEEK_TRADING_MINUTES = 5 * 1440
@@ -151,7 +152,7 @@ def feed_divergence(clean: DataFrame, instruments: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("feeds"), F.min("close").alias("min_close"),
         F.max("close").alias("max_close"), F.median("close").alias("median_close"))
     return (per_minute.where(F.col("feeds") >= 2)
-            .join(F.broadcast(pips), "pair")
+            .join(bounded_broadcast(pips), "pair")
             .select("pair", "ts", F.col("feeds").cast("long").alias("feeds"), "min_close", "max_close",
                     ((F.col("max_close") - F.col("min_close")) / F.col("pip")).alias("range_pips"),
                     "median_close"))

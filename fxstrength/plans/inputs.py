@@ -37,7 +37,9 @@ class Inputs:
         cores = self.spark.sparkContext.defaultParallelism
         if raw.rdd.getNumPartitions() >= cores:
             return raw
-        return cut_lineage(raw.repartition(cores), "bar_lines")
+        # The copy keeps only the fields the jobs read (not the long trailing extras).
+        used = [f.name for f in bar_source.RAW_BAR_SCHEMA.fields if f.name != "extra"]
+        return cut_lineage(raw.select(*used).repartition(cores), "bar_lines")
 
     @cached_property
     def feeds(self) -> DataFrame:

@@ -35,15 +35,25 @@ def handed_over_signals(inp: Inputs, preset: Preset = M5) -> DataFrame:
 class Labelling:
     """The labelling chain for one set of signals, as lazy DataFrames."""
 
-    def __init__(self, inp: Inputs, signals: DataFrame, keys: Sequence[str] = ("feed_id",)):
+    def __init__(self, inp: Inputs, signals: DataFrame, keys: Sequence[str] = ("feed_id",),
+                 clean: DataFrame | None = None):
         self.inp = inp
         self.signals = signals
         self.keys = list(keys)
+        self.clean = inp.clean if clean is None else clean
 
     @cached_property
     def bars(self) -> DataFrame:
+        """Basket bars with the columns trading needs, materialised once.
+
+        Entry pricing, the own-hour check, the block summaries and the exit
+        search all read them; writing them once replaces four re-runs of the
+        bar deduplication over the raw lines.
+        """
         pairs = [i.pair for i in self.inp.basket.values()]
-        return self.inp.clean.where(F.col("pair").isin(pairs))
+        return cut_lineage(
+            self.clean.where(F.col("pair").isin(pairs)).select("feed_id", "pair", "ts", "high", "low", "close"),
+            "basket_bars")
 
     @cached_property
     def entries(self) -> DataFrame:

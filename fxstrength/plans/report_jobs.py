@@ -15,6 +15,7 @@ from fxstrength.operators.sequence import number_rows
 from fxstrength.plans import pipeline
 from fxstrength.plans.inputs import Inputs
 from fxstrength.plans.label_jobs import Labelling, handed_over_signals
+from fxstrength.session import bounded_broadcast
 from fxstrength.sources import bars as bar_source
 from fxstrength.sources.reference import M5, M30, PANEL_CCYS, reference_checks as check_tables
 
@@ -105,8 +106,8 @@ def read_basket(spark: SparkSession, tables_dir: str) -> DataFrame:
     from fxstrength.sources.reference import basket_table
 
     inp = Inputs(spark, tables_dir)
-    # The basket table has one row per instrument (a fixed reference table).
-    params = F.broadcast(basket_table(inp.instruments))
+    # One row per instrument: a reference table, broadcast when its size allows.
+    params = bounded_broadcast(basket_table(inp.instruments))
     return inp.clean.join(params, "pair").select(
         "feed_id", "pair", "ccy", "usd_sign", "pip", "spread_pips", "target_pips", "ts", "high", "low", "close")
 

@@ -52,3 +52,64 @@ def incremental_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
     table_dir = scratch_dir(spark, "incremental_signals")
     incremental.apply_batches(inp.raw_bars, table_dir, inp.basket, M30)
     return incremental.current_signals(spark, table_dir, M30)
+
+
+def _labeller(inp: Inputs):
+    from fxstrength.plans.label_jobs import OUTCOME_OUTPUT, Labelling
+
+    def label(signals: DataFrame, clean: DataFrame) -> DataFrame:
+        return Labelling(inp, signals, clean=clean).outcomes.select(*OUTCOME_OUTPUT)
+
+    return label
+
+
+def refresh_open_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """M5 trade outcomes updated after each arrival day, merged per feed into a stored table."""
+    from fxstrength.sources.reference import M5
+    from fxstrength.streaming import incremental
+
+    inp = Inputs(spark, tables_dir)
+    table_dir = scratch_dir(spark, "refresh_open_trades")
+    label = _labeller(inp)
+    incremental.apply_batches(
+        inp.raw_bars, table_dir, inp.basket, M5,
+        after_batch=lambda valid: incremental.refresh_outcomes(spark, table_dir, valid, label))
+    return incremental.current_outcomes(spark, table_dir)
+
+
+def _stream_refresh(spark: SparkSession, tables_dir: str, name: str, preset, with_outcomes: bool) -> str:
+    from fxstrength.sources import bars as bar_source
+    from fxstrength.streaming import incremental
+
+    inp = Inputs(spark, tables_dir)
+    run_dir = scratch_dir(spark, name)
+    table_dir = os.path.join(run_dir, "state")
+    label = _labeller(inp)
+
+    def apply(batch: DataFrame, epoch_id: int) -> None:
+        ingest._write_segment(batch, table_dir, f"batch={epoch_id:012d}")
+        valid = bar_source.valid_lines(batch)
+        incremental.refresh(spark, table_dir, valid, inp.basket, preset)
+        if with_outcomes:
+            incremental.refresh_outcomes(spark, table_dir, valid, label)
+
+    ingest.run_stream(spark, tables_dir, f"{BARS}.parquet", os.path.join(run_dir, "checkpoint"), apply)
+    return table_dir
+
+
+def stream_usd_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """M30 signals kept current from the bar stream, corrected as late bars arrive."""
+    from fxstrength.sources.reference import M30
+    from fxstrength.streaming import incremental
+
+    table_dir = _stream_refresh(spark, tables_dir, "stream_usd_signals", M30, with_outcomes=False)
+    return incremental.current_signals(spark, table_dir, M30)
+
+
+def stream_trade_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """M5 trades tracked from the bar stream: opened per signal and pair, closed by later bars."""
+    from fxstrength.sources.reference import M5
+    from fxstrength.streaming import incremental
+
+    table_dir = _stream_refresh(spark, tables_dir, "stream_trade_outcomes", M5, with_outcomes=True)
+    return incremental.current_outcomes(spark, table_dir)

@@ -22,6 +22,7 @@ from fxstrength.operators import signals as signal_ops
 from fxstrength.operators import strength as strength_ops
 from fxstrength.plans import pipeline
 from fxstrength.plans.inputs import Inputs
+from fxstrength.session import bounded_broadcast
 from fxstrength.sources.reference import MAX_REFERENCE_ROWS, usable_presets_table
 
 
@@ -58,8 +59,8 @@ def preset_signals(inp: Inputs) -> DataFrame:
     )
     combos = presets.select("timeframe", "period").distinct()
     swept = strength_sweep(inp, combos)
-    # At most one row per preset: a reference table, broadcast.
-    per_preset = swept.join(F.broadcast(presets), ["timeframe", "period"])
+    # One row per preset: a reference table, broadcast when its size allows.
+    per_preset = swept.join(bounded_broadcast(presets), ["timeframe", "period"])
     breaches = signal_ops.threshold_breaches(per_preset, F.col("threshold"))
     with_gaps = signal_ops.breach_gaps(breaches, keys=("preset", "feed_id"))
     return signal_ops.debounce(with_gaps, F.col("quiet_minutes"))

@@ -34,7 +34,7 @@ from fxstrength.operators.panel import CLOSES, PANEL_ORDER
 from fxstrength.operators.sequence import ROW, trailing_window
 from fxstrength.session import path_exists, scratch_dir
 from fxstrength.sources import bars as bar_source
-from fxstrength.sources.reference import Instrument, Preset
+from fxstrength.sources.reference import M5, Instrument, Preset
 from fxstrength.streaming import ingest
 
 PANEL = "panel"
@@ -164,7 +164,8 @@ def apply_batches(raw: DataFrame, table_dir: str, basket: dict[str, Instrument],
     """Apply arrival days in order: merge the lines, then refresh the affected feeds.
 
     Days already recorded as applied are skipped, so a stopped run resumes at
-    the next day.  ``after_batch(day)`` runs after each applied day.
+    the next day.  ``after_batch(batch_valid)`` runs after each applied day,
+    before the day is recorded, with the day's valid lines.
     """
     spark = raw.sparkSession
     done = ingest._applied(spark, table_dir)
@@ -173,10 +174,11 @@ def apply_batches(raw: DataFrame, table_dir: str, basket: dict[str, Instrument],
             continue
         batch = raw.where(F.to_date("received_at") == F.lit(day).cast("date"))
         ingest._write_segment(batch, table_dir, f"day={day}")
-        refresh(spark, table_dir, bar_source.valid_lines(batch), basket, preset)
-        ingest._mark_applied(spark, table_dir, day)
+        valid = bar_source.valid_lines(batch)
+        refresh(spark, table_dir, valid, basket, preset)
         if after_batch is not None:
-            after_batch(day)
+            after_batch(valid)
+        ingest._mark_applied(spark, table_dir, day)
 
 
 def current_signals(spark: SparkSession, table_dir: str, preset: Preset) -> DataFrame:
@@ -184,3 +186,39 @@ def current_signals(spark: SparkSession, table_dir: str, preset: Preset) -> Data
     state = _read_state(spark, os.path.join(table_dir, STRENGTH), STRENGTH_SCHEMA)
     return state.where(F.col("gap_minutes") > F.lit(float(preset.quiet_minutes))).select(
         "feed_id", "side", "ts", *[F.col(f"s_{c}").alias(c) for c in CLOSES], "basket", "gap_minutes")
+
+
+OUTCOMES = "outcomes"
+OUTCOME_SCHEMA = T.StructType([
+    T.StructField("side", T.StringType()), T.StructField("ts", T.TimestampNTZType()),
+    T.StructField("pair", T.StringType()), T.StructField("entry", T.DoubleType()),
+    T.StructField("exit_ts", T.TimestampNTZType()), T.StructField("status", T.StringType()),
+    T.StructField("label", T.IntegerType()), T.StructField("feed_id", T.LongType()),
+])
+
+
+def refresh_outcomes(spark: SparkSession, table_dir: str, batch_valid: DataFrame, label) -> None:
+    """Relabel the signals of every feed the batch touched and swap in its outcome partition.
+
+    ``label(signals, clean)`` returns outcome rows.  New bars can close an
+    open trade, move an exit earlier and so admit signals it had blocked, so
+    a touched feed's trades are relabelled together; other feeds keep theirs.
+    """
+    feeds = batch_valid.select("feed_id").distinct()
+    preset_signals = current_signals(spark, table_dir, _labelling_preset(spark, table_dir))
+    signals = preset_signals.join(feeds, "feed_id")
+    clean = ingest.merged_clean_table(spark, table_dir).join(feeds, "feed_id")
+    rows = label(signals, clean).select(*[f.name for f in OUTCOME_SCHEMA.fields])
+    staging = scratch_dir(spark, "staging")
+    rows.write.parquet(staging)
+    (spark.read.schema(OUTCOME_SCHEMA).parquet(staging)
+     .write.mode("overwrite").partitionBy("feed_id").parquet(os.path.join(table_dir, OUTCOMES)))
+
+
+def _labelling_preset(spark: SparkSession, table_dir: str) -> Preset:
+    return M5
+
+
+def current_outcomes(spark: SparkSession, table_dir: str) -> DataFrame:
+    state = _read_state(spark, os.path.join(table_dir, OUTCOMES), OUTCOME_SCHEMA)
+    return state.select("feed_id", "side", "ts", "pair", "entry", "exit_ts", "status", "label")

@@ -105,6 +105,22 @@ def apply_bar_batches(raw: DataFrame, table_dir: str, days: list[str] | None = N
     return applied
 
 
+def run_stream(spark: SparkSession, source_dir: str, file_glob: str, checkpoint_dir: str, apply,
+               max_files_per_trigger: int | None = None) -> None:
+    """Read bar files as a stream until all present files are read, calling ``apply`` per micro-batch.
+
+    ``apply(batch, epoch_id)`` must be idempotent per epoch: after a failure
+    the last micro-batch is re-run with the same id.
+    """
+    reader = spark.readStream.schema(bar_source.RAW_BAR_SCHEMA).option("pathGlobFilter", file_glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    query = (reader.parquet(source_dir).writeStream.foreachBatch(apply)
+             .option("checkpointLocation", checkpoint_dir)
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+
+
 def stream_bar_lines(spark: SparkSession, source_dir: str, file_glob: str, table_dir: str,
                      checkpoint_dir: str, max_files_per_trigger: int | None = None) -> None:
     """Ingest bar files from ``source_dir`` as a stream until all present files are read.
