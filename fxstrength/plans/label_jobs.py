@@ -177,3 +177,16 @@ def count_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.groupBy("feed_id", "side").agg(
         F.min("n_results").alias("min_results"), F.max("n_results").alias("max_results")
     ).withColumn("consistent", F.col("min_results") == F.col("max_results"))
+
+
+def win_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per side and pair, a classifier of win labels from the nine features; held-out signals scored.
+
+    Trained on the earlier 80% of each side's complete M5 signals (matched by
+    signal time), scored on the latest 20%.
+    """
+    from fxstrength.operators.classifier import score_held_out
+
+    lab = _m5(spark, tables_dir)
+    table = cut_lineage(training_ops.training_table(lab.signals, lab.matrix), "training_rows")
+    return score_held_out(table)
