@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from fxstrength.plans import label_jobs, label_sql, signal_jobs, signal_sql
+from fxstrength.plans import file_jobs, label_jobs, label_sql, report_jobs, report_sql, signal_jobs, signal_sql
 from tests.compare import assert_same_rows, duckdb_rows
 from tests.conftest import data_dir
 
@@ -34,3 +34,54 @@ def test_labelling_program(spark, name):
     tables = data_dir("sf0.01")
     got = getattr(label_jobs, name)(spark, tables)
     assert_same_rows(got, duckdb_rows(getattr(label_sql, f"{name.upper()}_SQL"), tables))
+
+
+REPORT_JOBS = [
+    "reference_checks", "bar_quality_daily", "duplicate_bars", "late_bars", "feed_coverage",
+    "missing_minute_runs", "frozen_price_runs", "read_closes", "read_basket", "compact_time_closes",
+    "daily_strength_summary",
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", REPORT_JOBS)
+def test_reports(spark, scale, name):
+    tables = data_dir(scale)
+    got = getattr(report_jobs, name)(spark, tables)
+    assert_same_rows(got, duckdb_rows(getattr(report_sql, f"{name.upper()}_SQL"), tables))
+
+
+@pytest.mark.parametrize("name", ["signal_files_roundtrip", "panel_csv_export"])
+def test_file_round_trips(spark, name):
+    tables = data_dir("sf0.01")
+    got = getattr(file_jobs, name)(spark, tables)
+    assert_same_rows(got, duckdb_rows(getattr(signal_sql, f"{name.upper()}_SQL"), tables))
+
+
+def test_approximate_distinct_minutes_within_two_percent(spark):
+    tables = data_dir("sf0.01")
+    got = {(r["feed_id"], r["pair"]): r["approx_minutes"]
+           for r in report_jobs.approx_distinct_minutes(spark, tables).collect()}
+    exact = duckdb_rows(report_sql.EXACT_DISTINCT_MINUTES_SQL, tables)
+    assert len(got) == len(exact)
+    for rec in exact.itertuples():
+        assert abs(got[(rec.feed_id, rec.pair)] - rec.minutes) <= 0.02 * rec.minutes
+
+
+def test_approximate_strength_quantiles_within_one_percent_of_rank(spark):
+    tables = data_dir("sf0.01")
+    got = report_jobs.approx_strength_quantiles(spark, tables).collect()
+    values = {}
+    for row in report_jobs.daily_strength_summary(spark, tables).select("feed_id").distinct().collect():
+        values[row["feed_id"]] = None
+    strengths = report_jobs._strength_values(__import__("fxstrength.plans.inputs", fromlist=["Inputs"]).Inputs(
+        spark, tables)).collect()
+    by_group = {}
+    for r in strengths:
+        by_group.setdefault((r["feed_id"], r["ccy"]), []).append(r["strength"])
+    for row in got:
+        vals = sorted(by_group[(row["feed_id"], row["ccy"])])
+        n = len(vals)
+        assert row["n"] == n
+        ranks = [i + 1 for i, v in enumerate(vals) if v == row["value"]]
+        assert any(abs(r - row["q"] * n) <= max(0.01 * n, 1) for r in ranks)
