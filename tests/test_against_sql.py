@@ -69,19 +69,17 @@ def test_approximate_distinct_minutes_within_two_percent(spark):
 
 
 def test_approximate_strength_quantiles_within_one_percent_of_rank(spark):
+    from fxstrength.plans.inputs import Inputs
+
     tables = data_dir("sf0.01")
     got = report_jobs.approx_strength_quantiles(spark, tables).collect()
-    values = {}
-    for row in report_jobs.daily_strength_summary(spark, tables).select("feed_id").distinct().collect():
-        values[row["feed_id"]] = None
-    strengths = report_jobs._strength_values(__import__("fxstrength.plans.inputs", fromlist=["Inputs"]).Inputs(
-        spark, tables)).collect()
     by_group = {}
-    for r in strengths:
+    for r in report_jobs._strength_values(Inputs(spark, tables)).collect():
         by_group.setdefault((r["feed_id"], r["ccy"]), []).append(r["strength"])
+    assert len(got) == 7 * len(by_group)
     for row in got:
         vals = sorted(by_group[(row["feed_id"], row["ccy"])])
         n = len(vals)
         assert row["n"] == n
         ranks = [i + 1 for i, v in enumerate(vals) if v == row["value"]]
-        assert any(abs(r - row["q"] * n) <= max(0.01 * n, 1) for r in ranks)
+        assert any(abs(r - row["q"] * n) <= 0.01 * n for r in ranks)
