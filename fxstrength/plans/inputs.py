@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fxstrength.session import cut_lineage, tune
 from fxstrength.sources import bars as bar_source
@@ -20,6 +21,9 @@ class Inputs:
         self.tables_dir = tables_dir
         # Materialised stages shared by the steps of one job.
         self.aligned_cache: DataFrame | None = None
+        # Jobs that trade signals read the basket bars several times; they
+        # materialise them once and build the panel from them too.
+        self.share_basket_bars = False
         self.strength_cache: dict[tuple[int, int], DataFrame] = {}
 
     @cached_property
@@ -61,6 +65,14 @@ class Inputs:
     def clean(self) -> DataFrame:
         return bar_source.clean_bars(self.raw_bars)
 
+    @cached_property
+    def basket_bars(self) -> DataFrame:
+        """Clean bars of the seven basket pairs (time, high, low, close), materialised."""
+        pairs = [i.pair for i in self.basket.values()]
+        return cut_lineage(
+            self.clean.where(F.col("pair").isin(pairs)).select("feed_id", "pair", "ts", "high", "low", "close"),
+            "basket_bars")
+
     @cached_property
     def valid(self) -> DataFrame:
         return bar_source.valid_lines(self.raw_bars)

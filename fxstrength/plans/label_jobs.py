@@ -47,9 +47,11 @@ class Labelling:
         """Basket bars with the columns trading needs, materialised once.
 
         Entry pricing, the own-hour check, the block summaries and the exit
-        search all read them; writing them once replaces four re-runs of the
-        bar deduplication over the raw lines.
+        search all read them; writing them once replaces re-runs of the bar
+        deduplication over the raw lines.
         """
+        if self.clean is self.inp.clean:
+            return self.inp.basket_bars
         pairs = [i.pair for i in self.inp.basket.values()]
         return cut_lineage(
             self.clean.where(F.col("pair").isin(pairs)).select("feed_id", "pair", "ts", "high", "low", "close"),
@@ -82,6 +84,7 @@ class Labelling:
 
 def _m5(spark: SparkSession, tables_dir: str) -> Labelling:
     inp = Inputs(spark, tables_dir)
+    inp.share_basket_bars = True
     return Labelling(inp, handed_over_signals(inp, M5))
 
 

@@ -21,7 +21,8 @@ from fxstrength.sources.reference import Preset
 def aligned(inp: Inputs) -> DataFrame:
     """The aligned panel, materialised once: every later stage reads it."""
     if inp.aligned_cache is None:
-        inp.aligned_cache = cut_lineage(panel_ops.align_panel(inp.clean, inp.basket), "aligned")
+        bars = inp.basket_bars if inp.share_basket_bars else inp.clean
+        inp.aligned_cache = cut_lineage(panel_ops.align_panel(bars, inp.basket), "aligned")
     return inp.aligned_cache
 
 

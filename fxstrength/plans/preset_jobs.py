@@ -37,6 +37,7 @@ def preset_sweep_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _preset_labelling(inp: Inputs) -> Labelling:
+    inp.share_basket_bars = True
     return Labelling(inp, _sweep_signals(inp), keys=("preset", "feed_id"))
 
 

@@ -207,6 +207,7 @@ def signal_to_bar_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _m5_labelling(inp: Inputs) -> Labelling:
+    inp.share_basket_bars = True
     return Labelling(inp, handed_over_signals(inp, M5))
 
 
