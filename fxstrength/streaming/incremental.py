@@ -71,16 +71,37 @@ def _replace_days(spark: SparkSession, rows: DataFrame, path: str, schema: T.Str
     staged.write.mode("overwrite").partitionBy("feed_id", "day").parquet(path)
 
 
+# How far back the restart lookup reads the stored panel before falling back
+# to the whole history of a feed (only feeds with no aligned minute that recent).
+RESTART_LOOKBACK_DAYS = 7
+
+
 def restart_points(batch_valid: DataFrame, panel_state: DataFrame, basket: dict[str, Instrument]) -> DataFrame:
     """Per affected feed, the minute from which the panel must be recomputed.
 
     ``t0`` is the batch's earliest basket bar; the restart is the last stored
-    observed panel minute before it (or ``t0`` when there is none).
+    observed panel minute before it (or ``t0`` when there is none).  The stored
+    panel is read for the last ``RESTART_LOOKBACK_DAYS`` days before the
+    earliest ``t0`` first (partition pruning on the day column); only feeds
+    without an aligned minute in that window are looked up further back.
     """
     pairs = [i.pair for i in basket.values()]
-    starts = batch_valid.where(F.col("pair").isin(pairs)).groupBy("feed_id").agg(F.min("ts").alias("t0"))
-    before = (panel_state.where(~F.col("synthetic")).join(starts, "feed_id")
-              .where(F.col("ts") < F.col("t0")).groupBy("feed_id").agg(F.max("ts").alias("t1")))
+    starts = (batch_valid.where(F.col("pair").isin(pairs)).groupBy("feed_id").agg(F.min("ts").alias("t0"))
+              .cache())
+    first = starts.agg(F.min("t0")).first()[0]
+    if first is None:
+        return starts.select("feed_id", F.col("t0").alias("restart"))
+    observed = panel_state.where(~F.col("synthetic"))
+    since = F.date_sub(F.lit(first).cast("date"), RESTART_LOOKBACK_DAYS)
+
+    def last_before(panel: DataFrame, feeds: DataFrame) -> DataFrame:
+        return (panel.join(feeds, "feed_id").where(F.col("ts") < F.col("t0"))
+                .groupBy("feed_id").agg(F.max("ts").alias("t1")))
+
+    recent = last_before(observed.where(F.col("day") >= since), starts)
+    missing = starts.join(recent, "feed_id", "left_anti")
+    older = last_before(observed.where(F.col("day") < since), missing)
+    before = recent.unionByName(older)
     return starts.join(before, "feed_id", "left").select(
         "feed_id", F.coalesce("t1", "t0").alias("restart"))
 
