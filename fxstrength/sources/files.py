@@ -81,14 +81,16 @@ def write_signal_text(signals: DataFrame, path: str) -> None:
 
 
 def read_signal_text(spark: SparkSession, path: str) -> DataFrame:
-    schema = T.StructType([
-        T.StructField("value", T.StringType()),
-        T.StructField("feed_id", T.LongType()),
-        T.StructField("side", T.StringType()),
-    ])
-    lines = spark.read.schema(schema).text(path)
+    """Signal text lines read back; feed and side come from each file's folder names.
+
+    Read without partition inference so that a run with no signals (no
+    feed or side folders at all) reads back as an empty table.
+    """
+    lines = spark.read.option("recursiveFileLookup", "true").text(path)
+    file_path = F.col("_metadata.file_path")
     return lines.select(
-        "feed_id", "side",
+        F.regexp_extract(file_path, r"feed_id=(-?[0-9]+)", 1).cast("long").alias("feed_id"),
+        F.regexp_extract(file_path, r"side=([a-z]+)", 1).alias("side"),
         _parse_time(F.regexp_extract("value", r"^\[([^,]*),", 1)).alias("ts"),
         F.col("value").alias("line"),
     )
