@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from fxstrength.operators.sequence import number_rows
 from fxstrength.operators.training import FEATURES
-from fxstrength.sources.reference import TRAINING_CCYS
+from fxstrength.sources.parameters import TRAINING_CCYS
 
 FEATURE_COLUMNS = [*FEATURES, "time_day", "time_diff"]
 HELD_OUT_SHARE = 0.2

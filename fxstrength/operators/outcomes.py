@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 from fxstrength.functions.columns import day_start, hour_start, month_start, year_start
 from fxstrength.operators.sequence import number_rows
 from fxstrength.session import cut_lineage
-from fxstrength.sources.reference import Instrument
+from fxstrength.sources.parameters import Instrument
 
 ENTRY_COLUMNS = ["side", "ts", "pair", "dir", "close", "entry", "lower", "upper"]
 OUTCOME_COLUMNS = ["side", "ts", "pair", "entry", "exit_ts", "status", "label"]

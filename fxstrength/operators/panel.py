@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from fxstrength.functions.columns import grid_minute, minute_of_hour, set_minute
 from fxstrength.operators.sequence import trailing_window
 from fxstrength.session import bounded_broadcast
-from fxstrength.sources.reference import PANEL_CCYS, Instrument
+from fxstrength.sources.parameters import PANEL_CCYS, Instrument
 
 CLOSES = [c.lower() for c in PANEL_CCYS]
 PREV_CLOSES = [f"prev_{c}" for c in CLOSES]

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from fxstrength.operators.panel import CLOSES, PANEL_ORDER
 from fxstrength.operators.sequence import trailing_window
-from fxstrength.sources.reference import PANEL_CCYS, Instrument, basket_expr, strength_expr
+from fxstrength.sources.parameters import PANEL_CCYS, Instrument, basket_expr, strength_expr
 
 SMAS = [f"sma_{c}" for c in CLOSES]
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from fxstrength.functions.columns import minute_of_day
 from fxstrength.operators.sequence import number_rows
-from fxstrength.sources.reference import TRAINING_CCYS, Instrument
+from fxstrength.sources.parameters import TRAINING_CCYS, Instrument
 
 FEATURES = [c.lower() for c in TRAINING_CCYS]
 LABELS = [f"res_{c.lower()}" for c in TRAINING_CCYS]

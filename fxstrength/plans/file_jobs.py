@@ -13,7 +13,7 @@ from fxstrength.plans import pipeline
 from fxstrength.plans.inputs import Inputs
 from fxstrength.session import scratch_dir
 from fxstrength.sources import files
-from fxstrength.sources.reference import M30
+from fxstrength.sources.parameters import M30
 
 
 def signal_files_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:

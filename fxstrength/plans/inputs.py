@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fxstrength.session import cut_lineage, tune
 from fxstrength.sources import bars as bar_source
-from fxstrength.sources import reference
+from fxstrength.sources import parameters
 from fxstrength.sources.tables import BARS, FEEDS, INSTRUMENTS, PRESETS, read_table
 
 
@@ -58,8 +58,8 @@ class Inputs:
         return read_table(self.spark, self.tables_dir, PRESETS)
 
     @cached_property
-    def basket(self) -> dict[str, reference.Instrument]:
-        return reference.basket_instruments(self.instruments)
+    def basket(self) -> dict[str, parameters.Instrument]:
+        return parameters.basket_instruments(self.instruments)
 
     @cached_property
     def clean(self) -> DataFrame:

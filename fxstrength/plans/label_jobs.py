@@ -20,7 +20,7 @@ from fxstrength.plans import pipeline
 from fxstrength.plans.inputs import Inputs
 from fxstrength.session import cut_lineage, scratch_dir
 from fxstrength.sources import files
-from fxstrength.sources.reference import M5, Preset
+from fxstrength.sources.parameters import M5, Preset
 
 OUTCOME_OUTPUT = ["feed_id", "side", "ts", "pair", "entry", "exit_ts", "status", "label"]
 

@@ -15,7 +15,7 @@ from fxstrength.operators import strength as strength_ops
 from fxstrength.operators.panel import CLOSES
 from fxstrength.plans.inputs import Inputs
 from fxstrength.session import cut_lineage
-from fxstrength.sources.reference import Preset
+from fxstrength.sources.parameters import Preset
 
 
 def aligned(inp: Inputs) -> DataFrame:

@@ -15,7 +15,7 @@ from fxstrength.plans.label_jobs import OUTCOME_OUTPUT, Labelling
 from fxstrength.plans.report_jobs import STATUS_COUNTS
 from fxstrength.plans.sweep import preset_signals
 from fxstrength.session import cut_lineage, scratch_dir
-from fxstrength.sources.reference import usable_presets_table
+from fxstrength.sources.parameters import usable_presets_table
 
 # Presets compete for best_preset_per_feed only with this many finished trades.
 MIN_DECIDED_TRADES = 10

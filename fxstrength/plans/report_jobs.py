@@ -17,7 +17,7 @@ from fxstrength.plans.inputs import Inputs
 from fxstrength.plans.label_jobs import Labelling, handed_over_signals
 from fxstrength.session import bounded_broadcast
 from fxstrength.sources import bars as bar_source
-from fxstrength.sources.reference import M5, M30, PANEL_CCYS, reference_checks as check_tables
+from fxstrength.sources.parameters import M5, M30, PANEL_CCYS, reference_checks as check_tables
 
 QUANTILES = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
 # Relative rank error of approximate percentiles (1/accuracy), well inside 1%.
@@ -103,7 +103,7 @@ def read_closes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_basket(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bars of all basket pairs in one scan, with each pair's instrument parameters."""
-    from fxstrength.sources.reference import basket_table
+    from fxstrength.sources.parameters import basket_table
 
     inp = Inputs(spark, tables_dir)
     # One row per instrument: a reference table, broadcast when its size allows.

@@ -19,7 +19,7 @@ from fxstrength.plans.inputs import Inputs
 from fxstrength.session import scratch_dir
 from fxstrength.sources import bars as bar_source
 from fxstrength.sources import files
-from fxstrength.sources.reference import M5, M30
+from fxstrength.sources.parameters import M5, M30
 
 
 def clean_bars(spark: SparkSession, tables_dir: str) -> DataFrame:

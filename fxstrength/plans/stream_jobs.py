@@ -45,7 +45,7 @@ def stream_hourly_bar_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def incremental_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """M30 signals kept current one arrival day at a time, resuming from saved state."""
-    from fxstrength.sources.reference import M30
+    from fxstrength.sources.parameters import M30
     from fxstrength.streaming import incremental
 
     inp = Inputs(spark, tables_dir)
@@ -65,7 +65,7 @@ def _labeller(inp: Inputs):
 
 def refresh_open_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
     """M5 trade outcomes updated after each arrival day, merged per feed into a stored table."""
-    from fxstrength.sources.reference import M5
+    from fxstrength.sources.parameters import M5
     from fxstrength.streaming import incremental
 
     inp = Inputs(spark, tables_dir)
@@ -99,7 +99,7 @@ def _stream_refresh(spark: SparkSession, tables_dir: str, name: str, preset, wit
 
 def stream_usd_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """M30 signals kept current from the bar stream, corrected as late bars arrive."""
-    from fxstrength.sources.reference import M30
+    from fxstrength.sources.parameters import M30
     from fxstrength.streaming import incremental
 
     table_dir = _stream_refresh(spark, tables_dir, "stream_usd_signals", M30, with_outcomes=False)
@@ -108,7 +108,7 @@ def stream_usd_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_trade_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """M5 trades tracked from the bar stream: opened per signal and pair, closed by later bars."""
-    from fxstrength.sources.reference import M5
+    from fxstrength.sources.parameters import M5
     from fxstrength.streaming import incremental
 
     table_dir = _stream_refresh(spark, tables_dir, "stream_trade_outcomes", M5, with_outcomes=True)

@@ -23,7 +23,7 @@ from fxstrength.operators import strength as strength_ops
 from fxstrength.plans import pipeline
 from fxstrength.plans.inputs import Inputs
 from fxstrength.session import bounded_broadcast
-from fxstrength.sources.reference import MAX_REFERENCE_ROWS, usable_presets_table
+from fxstrength.sources.parameters import MAX_REFERENCE_ROWS, usable_presets_table
 
 
 def _periods(combos: DataFrame) -> list[int]:

@@ -34,7 +34,7 @@ from fxstrength.operators.panel import CLOSES, PANEL_ORDER
 from fxstrength.operators.sequence import ROW, trailing_window
 from fxstrength.session import path_exists, scratch_dir
 from fxstrength.sources import bars as bar_source
-from fxstrength.sources.reference import M5, Instrument, Preset
+from fxstrength.sources.parameters import M5, Instrument, Preset
 from fxstrength.streaming import ingest
 
 PANEL = "panel"

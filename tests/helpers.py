@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from fxstrength.sources.reference import Instrument
+from fxstrength.sources.parameters import Instrument
 
 BASE = dt.datetime(2025, 3, 3, 0, 0)
 

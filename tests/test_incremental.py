@@ -10,7 +10,7 @@ from fxstrength.plans import pipeline, stream_jobs
 from fxstrength.plans.inputs import Inputs
 from fxstrength.session import scratch_dir
 from fxstrength.sources import bars as bar_source
-from fxstrength.sources.reference import M5
+from fxstrength.sources.parameters import M5
 from fxstrength.streaming import incremental, ingest
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir

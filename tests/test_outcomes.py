@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fxstrength.operators import outcomes as oc
 from fxstrength.operators import training
-from fxstrength.sources.reference import PANEL_CCYS, Instrument
+from fxstrength.sources.parameters import PANEL_CCYS, Instrument
 from tests.helpers import bars_df
 
 T0 = dt.datetime(2025, 3, 4, 10, 0)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fxstrength.operators.panel import repaired_panel
 from fxstrength.operators.signals import usd_signals
-from fxstrength.sources.reference import Instrument, strength_expr
+from fxstrength.sources.parameters import Instrument, strength_expr
 from tests.helpers import aligned_df, ts
 
 GAP_CASES = [

@@ -6,7 +6,7 @@ from fxstrength.operators import outcomes as oc
 from fxstrength.plans import pipeline
 from fxstrength.plans.inputs import Inputs
 from fxstrength.plans.label_jobs import Labelling
-from fxstrength.sources.reference import M5, M30
+from fxstrength.sources.parameters import M5, M30
 from tests.conftest import data_dir
 
 
