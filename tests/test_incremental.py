@@ -63,3 +63,21 @@ def test_incremental_state_equals_batch_pipeline(spark):
                                                                              "chf", "aud"]], "basket")
     assert_same_rows(state, pipeline.strength_table(inp, M5).toPandas())
     assert_same_rows(incremental.current_signals(spark, table_dir, M5), pipeline.signals(inp, M5).toPandas())
+
+
+def test_streamed_signals_and_trades_equal_one_shot_jobs(spark):
+    from fxstrength.plans import label_jobs, signal_jobs
+
+    tables = data_dir("sf0.01")
+    assert_same_rows(stream_jobs.stream_usd_signals(spark, tables),
+                     signal_jobs.usd_signals_m30(spark, tables).toPandas())
+    assert_same_rows(stream_jobs.stream_trade_outcomes(spark, tables),
+                     label_jobs.signal_outcomes(spark, tables).toPandas())
+
+
+def test_daily_open_trade_refresh_equals_one_shot_outcomes(spark):
+    from fxstrength.plans import label_jobs
+
+    tables = data_dir("sf0.01")
+    assert_same_rows(stream_jobs.refresh_open_trades(spark, tables),
+                     label_jobs.signal_outcomes(spark, tables).toPandas())
