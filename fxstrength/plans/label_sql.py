@@ -140,3 +140,35 @@ SELECT feed_id, side, min(n_results) AS min_results, max(n_results) AS max_resul
   min(n_results) = max(n_results) AS consistent
 FROM counts GROUP BY feed_id, side"""
 
+
+OUTCOME_SUMMARY_SQL = "WITH " + _L + """
+SELECT f.feed_id, i.pair, sd.side,
+  count(o.status) FILTER (WHERE o.status = 'win') AS wins,
+  count(o.status) FILTER (WHERE o.status = 'loss') AS losses,
+  count(o.status) FILTER (WHERE o.status = 'both') AS both_hits,
+  count(o.status) FILTER (WHERE o.status = 'open') AS still_open,
+  count(o.status) FILTER (WHERE o.status = 'skipped') AS skipped,
+  count(o.status) FILTER (WHERE o.status = 'no_bar') AS no_bar,
+  CASE WHEN count(o.status) FILTER (WHERE o.status IN ('win', 'loss')) > 0
+       THEN count(o.status) FILTER (WHERE o.status = 'win')
+            / count(o.status) FILTER (WHERE o.status IN ('win', 'loss')) END AS win_rate
+FROM (SELECT DISTINCT feed_id FROM signals) f
+CROSS JOIN (SELECT pair FROM fx_instruments WHERE in_basket) i
+CROSS JOIN (VALUES ('buy'), ('sell')) sd(side)
+LEFT JOIN outcomes o ON o.feed_id = f.feed_id AND o.pair = i.pair AND o.side = sd.side
+GROUP BY f.feed_id, i.pair, sd.side"""
+
+TRADE_DURATIONS_SQL = "WITH " + _L + """
+SELECT pair, side, count(*) AS trades,
+  min(epoch_us(exit_ts - ts) // 60000000) AS min_minutes, max(epoch_us(exit_ts - ts) // 60000000) AS max_minutes,
+  avg(epoch_us(exit_ts - ts) // 60000000) AS mean_minutes,
+  CAST(median(epoch_us(exit_ts - ts) // 60000000) AS DOUBLE) AS median_minutes
+FROM outcomes WHERE status IN ('win', 'loss', 'both') GROUP BY pair, side"""
+
+SIGNAL_HOUR_PROFILE_SQL = "WITH " + _L + f""",
+complete AS (SELECT *, {" + ".join("res_" + c for c in _TRAINING)} AS wins FROM matrix WHERE {_COMPLETE})
+SELECT s.side, CAST(hour(s.ts) AS INTEGER) AS hour, count(*) AS signals, count(c.ts) AS complete,
+  avg(abs(s.basket)) AS mean_abs_basket,
+  sum(c.wins) / (count(c.ts) * 7.0) AS win_share
+FROM signals s LEFT JOIN complete c USING (feed_id, side, ts)
+GROUP BY s.side, hour(s.ts)"""

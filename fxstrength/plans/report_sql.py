@@ -6,7 +6,7 @@ calendar arithmetic, as independent checks of the Spark jobs.
 
 from __future__ import annotations
 
-from fxstrength.plans.signal_sql import CLEAN_CTES, strength_ctes
+from fxstrength.plans.signal_sql import CLEAN_CTES, signal_ctes, strength_ctes
 
 # Trading minutes before a time, counted from Monday 1970-01-05 00:00:
 # whole weeks give 5 * 1440 minutes, and a weekend day counts as the end of Friday.
@@ -142,3 +142,39 @@ FROM vals GROUP BY feed_id, ccy, CAST(ts AS DATE)"""
 
 EXACT_DISTINCT_MINUTES_SQL = "WITH " + CLEAN_CTES + """
 SELECT feed_id, pair, count(DISTINCT ts) AS minutes FROM checked WHERE reason IS NULL GROUP BY ALL"""
+
+BREACH_PERSISTENCE_SQL = "WITH " + signal_ctes(30, 33, 25.0, 121) + """,
+ordered AS (
+  SELECT *, row_number() OVER (PARTITION BY feed_id ORDER BY ts, synthetic, source_ts) AS rn,
+    CASE WHEN basket > 25.0 THEN 'sell' WHEN basket < -25.0 THEN 'buy' END AS side
+  FROM strength),
+islands AS (
+  SELECT *, rn - row_number() OVER (PARTITION BY feed_id, side ORDER BY rn) AS island
+  FROM ordered WHERE side IS NOT NULL)
+SELECT i.feed_id, i.side, arg_min(i.ts, i.rn) AS first_ts, arg_max(i.ts, i.rn) AS last_ts, count(*) AS samples,
+  CASE WHEN i.side = 'sell' THEN max(i.basket) ELSE min(i.basket) END AS peak_basket,
+  bool_or(s.ts IS NOT NULL) AS signal
+FROM islands i LEFT JOIN signals s ON s.feed_id = i.feed_id AND s.side = i.side AND s.ts = i.ts
+GROUP BY i.feed_id, i.side, i.island"""
+
+SIGNAL_TO_BAR_LINEAGE_SQL = "WITH " + signal_ctes(30, 33, 25.0, 121) + """,
+kept AS (
+  SELECT feed_id, pair, ts, file_name, line_no, received_at
+  FROM (SELECT *, row_number() OVER (PARTITION BY feed_id, pair, ts
+                                     ORDER BY received_at DESC, line_no DESC, file_name DESC) AS rn
+        FROM checked WHERE reason IS NULL) WHERE rn = 1)
+SELECT s.feed_id, s.side, s.ts, i.pair, s.synthetic, k.file_name, k.line_no, k.received_at
+FROM signals s CROSS JOIN (SELECT pair FROM fx_instruments WHERE in_basket) i
+LEFT JOIN kept k ON k.feed_id = s.feed_id AND k.pair = i.pair AND k.ts = s.ts"""
+
+FEED_SCORECARD_SQL = "WITH " + signal_ctes(30, 33, 25.0, 121) + """
+SELECT f.feed_id, f.feed_code,
+  lower(regexp_replace(regexp_replace(f.vendor, '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g')) AS vendor,
+  (SELECT count(*) FROM checked c WHERE c.feed_id = f.feed_id) AS lines,
+  (SELECT count(*) FROM checked c WHERE c.feed_id = f.feed_id AND c.reason IS NOT NULL) AS rejected,
+  (SELECT count(*) FROM clean c WHERE c.feed_id = f.feed_id) AS clean,
+  (SELECT count(*) FROM aligned a WHERE a.feed_id = f.feed_id) AS aligned,
+  (SELECT count(*) FROM signals s WHERE s.feed_id = f.feed_id) AS signals_m30,
+  (SELECT count(*) FROM checked c WHERE c.feed_id = f.feed_id AND c.reason IS NULL
+     AND c.received_at > c.ts + INTERVAL 61 MINUTE) AS late
+FROM fx_feeds f"""

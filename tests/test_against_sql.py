@@ -83,3 +83,17 @@ def test_approximate_strength_quantiles_within_one_percent_of_rank(spark):
         assert row["n"] == n
         ranks = [i + 1 for i, v in enumerate(vals) if v == row["value"]]
         assert any(abs(r - row["q"] * n) <= 0.01 * n for r in ranks)
+
+
+@pytest.mark.parametrize("module,name,scale", [
+    (label_sql, "outcome_summary", "sf0.01"),
+    (label_sql, "trade_durations", "sf0.01"),
+    (label_sql, "signal_hour_profile", "sf0.01"),
+    (report_sql, "breach_persistence", "sf0.1"),
+    (report_sql, "signal_to_bar_lineage", "sf0.1"),
+    (report_sql, "feed_scorecard", "sf0.01"),
+])
+def test_outcome_and_feed_reports(spark, module, name, scale):
+    tables = data_dir(scale)
+    got = getattr(report_jobs, name)(spark, tables)
+    assert_same_rows(got, duckdb_rows(getattr(module, f"{name.upper()}_SQL"), tables))
