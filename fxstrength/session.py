@@ -96,3 +96,15 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder this run created and has finished reading.
+
+    Only for paths returned by ``scratch_dir`` in the same run, never for a
+    path that came from an argument, a setting or the data.
+    """
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(hadoop_path, True)

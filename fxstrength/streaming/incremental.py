@@ -32,7 +32,7 @@ from fxstrength.operators import signals as signal_ops
 from fxstrength.operators import strength as strength_ops
 from fxstrength.operators.panel import CLOSES, PANEL_ORDER
 from fxstrength.operators.sequence import ROW, trailing_window
-from fxstrength.session import path_exists, scratch_dir
+from fxstrength.session import path_exists, remove_own_folder, scratch_dir
 from fxstrength.sources import bars as bar_source
 from fxstrength.sources.parameters import M5, Instrument, Preset
 from fxstrength.streaming import ingest
@@ -69,6 +69,7 @@ def _replace_days(spark: SparkSession, rows: DataFrame, path: str, schema: T.Str
     rows.select(*[f.name for f in schema.fields]).write.parquet(staging)
     staged = spark.read.schema(schema).parquet(staging)
     staged.write.mode("overwrite").partitionBy("feed_id", "day").parquet(path)
+    remove_own_folder(spark, staging)
 
 
 # How far back the restart lookup reads the stored panel before falling back
@@ -234,6 +235,7 @@ def refresh_outcomes(spark: SparkSession, table_dir: str, batch_valid: DataFrame
     rows.write.parquet(staging)
     (spark.read.schema(OUTCOME_SCHEMA).parquet(staging)
      .write.mode("overwrite").partitionBy("feed_id").parquet(os.path.join(table_dir, OUTCOMES)))
+    remove_own_folder(spark, staging)
 
 
 def _labelling_preset(spark: SparkSession, table_dir: str) -> Preset:
