@@ -6,12 +6,14 @@ environment variable ``TOKENIZER_DIR`` names, unless another one is given.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fxstrength.llm import line_dedup, packing, repetition, shingle_join, toxicity
+from fxstrength.llm import fingerprints, language_model, line_dedup, packing, repetition, shingle_join, token_counts, toxicity
 from fxstrength.llm.tables import read_table
+from fxstrength.session import checkpoint_root
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -44,3 +46,21 @@ def packed_sequences(spark: SparkSession, tables_dir: str, tokenizers: str | Non
     """The place of every document's tokens in sequences of 4096."""
     path = tokenizer_file("word_bpe_49k.json", tokenizers)
     return packing.pack_documents(read_table(spark, tables_dir, "documents"), path)
+
+
+def cached_token_counts(spark: SparkSession, tables_dir: str, tokenizers: str | None = None, cache_dir: str | None = None) -> DataFrame:
+    """Tokens of each document; by default every folder of tables has its own cache beside the checkpoints."""
+    own = hashlib.sha256(tables_dir.encode()).hexdigest()[:16]
+    cache_dir = cache_dir or f"{checkpoint_root(spark)}/token-counts/{own}"
+    return token_counts.count_tokens(
+        read_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json", tokenizers), cache_dir)
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of each document and of an edited one, and their likeness."""
+    return fingerprints.compare_with_edited(read_table(spark, tables_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is, given the others."""
+    return language_model.score_texts(read_table(spark, tables_dir, "documents"))

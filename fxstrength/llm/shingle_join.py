@@ -34,6 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fxstrength.llm.components import connected_components
+from fxstrength.llm.packed import squeeze, unsqueeze
 from fxstrength.llm.tables import id_and_text, map_batches
 from fxstrength.llm.words import Words, mix, slices
 from fxstrength.session import cut_lineage
@@ -41,8 +42,8 @@ from fxstrength.session import cut_lineage
 SHINGLE_WORDS = 5
 PERCENT = 75            # of the union that two linked sets share
 HASH_BITS = 54
-CHUNK = 2_000_000       # shingles packed together before they are dealt out
-TASK_TEXT = 12_000_000  # bytes of text whose shingles one counting task gets
+CHUNK = 1_000_000       # shingles packed together before they are dealt out
+TASK_TEXT = 6_000_000   # bytes of text whose shingles one counting task gets
 PARTNERS = 1_000        # sets that one task compares with another set at a time
 
 _STEP = np.uint64(0xC2B2AE3D27D4EB4F)
@@ -70,15 +71,6 @@ def shingle_sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return keys & _LOW, np.searchsorted(keys >> _SHIFT, np.arange(len(column) + 1, dtype=np.uint64))
 
 
-def squeeze(values: np.ndarray) -> bytes:
-    """64-bit values byte by byte, all lowest bytes first: runs of equal bytes compress in the shuffle."""
-    return np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T).tobytes()
-
-
-def unsqueeze(packed: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view("<u8").ravel()
-
-
 def _deal(refs, doc_ids, sizes, digests, hashes, owners, tasks: int):
     """Rows of one chunk: its documents, and for every counting task its sorted shingles and their owners."""
     order = np.argsort(hashes)
