@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fxstrength.llm import fingerprints, language_model, line_dedup, packing, repetition, shingle_join, token_counts, toxicity
+from fxstrength.llm import fingerprints, language_model, line_dedup, packing, page_text, piece_lattice, repetition, shingle_join, token_counts, toxicity
 from fxstrength.llm.tables import read_table
 from fxstrength.session import checkpoint_root
 
@@ -64,3 +64,13 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely each document is, given the others."""
     return language_model.score_texts(read_table(spark, tables_dir, "documents"))
+
+
+def sentence_pieces(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Piece ids of each document."""
+    return piece_lattice.encode_texts(read_table(spark, tables_dir, "documents"), tokenizer_file("piece_bpe_32k.model", tokenizers))
+
+
+def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What there is to read on each page."""
+    return page_text.main_text(read_table(spark, tables_dir, "pages"))
