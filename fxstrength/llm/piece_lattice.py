@@ -197,7 +197,8 @@ def encode_texts(docs: DataFrame, model_path: str) -> DataFrame:
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     tasks = int(size // TASK_TEXT) + 1
     docs = id_and_text(docs).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    units = _chunks(docs, "units", tasks, pieces.joined).dropDuplicates(["hash", "unit"])
+    # Few bytes, but much work each: spread over a fixed number of tasks.
+    units = _chunks(docs, "units", tasks, pieces.joined).repartition(2 * tasks, "hash").dropDuplicates(["hash", "unit"])
     short = encode_units(units.where(F.char_length("unit") <= MAX_BITS), pieces.table(spark), pieces.longest, pieces.first_byte)
 
     def longer(batch):
