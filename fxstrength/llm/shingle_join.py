@@ -15,10 +15,11 @@ How it scales:
 3. Candidates are compared in a prefix tree of the ordered sets: sets with a
    common beginning share its overlap with the set they are compared to, and a
    branch ends where what remains can no longer reach the overlap needed.
-4. First each document meets only the smallest one it shares most beginnings
-   with, which joins up groups of copies without comparing all their pairs.
-   Then every pair that shares a beginning and is not yet connected is
-   compared, so no link that matters to the result is missed.
+4. In rounds, each document meets one other that it is not connected with and
+   shares most beginnings with, which joins up groups of copies without
+   comparing all their pairs.  When a round finds no link, every pair left that
+   shares a beginning and is not connected is compared, so no link that matters
+   to the result is missed.
 
 Null or empty texts, or ones without words, have no shingles and are linked
 with nothing.  Each row is a document; equal texts always link.  Rows without a
@@ -187,22 +188,27 @@ def ranked_sets(docs: DataFrame) -> DataFrame:
 
 
 def _beginnings(sets: DataFrame) -> DataFrame:
-    """Shingles among which a set meets its links: with larger sets (``small``), or with any."""
+    """Shingles among which a set meets its links: with larger sets (``small``), or with any.
+
+    ``left`` is how many shared shingles the set has from this one on, and
+    ``alone`` how many that no other set has.
+    """
 
     def rows(batch):
-        out = []
+        ranks, facts = [np.zeros(0, np.int64)], [np.zeros((0, 5), np.int64)]
         for ref, size, packed in zip(*(batch.column(c).to_pylist() for c in ("ref", "size", "ranks")), strict=True):
-            ranks = np.frombuffer(packed, "<i8")
-            alone = size - len(ranks)
-            out.append((ref, size, ranks[:size - least_shared(size) + 1 - alone], size + 6 * -size // 7 + 1 - alone))
-        counts = np.array([len(x[2]) for x in out], np.int64)
-        place = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-        spread = [np.repeat(np.array([x[i] for x in out], np.int64), counts) for i in (0, 1, 3)]
+            own = np.frombuffer(packed, "<i8")
+            alone = size - len(own)
+            place = np.arange(size - least_shared(size) + 1 - alone)
+            small = place < size + -6 * size // 7 + 1 - alone
+            ranks.append(own[:len(place)])
+            facts.append(np.column_stack([np.broadcast_to([ref, size, alone], (len(place), 3)), len(own) - place, small]))
+        facts = np.concatenate(facts)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate([x[2] for x in out])), pa.array(spread[0]), pa.array(spread[1]), pa.array(place < spread[2])],
-            ["rank", "ref", "size", "small"])
+            [pa.array(np.concatenate(ranks)), *(pa.array(facts[:, i]) for i in range(4)), pa.array(facts[:, 4] == 1)],
+            ["rank", "ref", "size", "alone", "left", "small"])
 
-    return map_batches(sets.select("ref", "size", "ranks"), rows, "rank long, ref long, size long, small boolean")
+    return map_batches(sets.select("ref", "size", "ranks"), rows, "rank long, ref long, size long, alone long, left long, small boolean")
 
 
 def tree_links(query: np.ndarray, size: int, sets: list[np.ndarray], sizes: list[int]) -> list[int]:
@@ -255,27 +261,38 @@ def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return members.unionByName(own).groupBy("a", "_part").applyInArrow(group, "a long, b long")
 
 
-def _nearest(beginnings: DataFrame) -> DataFrame:
-    """Each set with the smallest one that it shares most beginnings with."""
-    least = beginnings.where("small").groupBy("rank").agg(F.min(F.struct("size", "ref")).alias("_least"))
-    met = (beginnings.join(least, "rank").where("_least.ref <> ref")
-           .groupBy("ref", F.col("_least.ref").alias("_to")).agg(F.count("*").alias("_n")))
+def _placed(beginnings: DataFrame, components: DataFrame | None) -> DataFrame:
+    """``beginnings`` with the component of each set; at first every set is one."""
+    if components is None:
+        return beginnings.withColumn("component", F.col("ref"))
+    return beginnings.join(components, F.col("ref") == F.col("node"), "left").select(
+        *beginnings.columns, F.coalesce("component", "ref").alias("component"))
+
+
+def _nearest(placed: DataFrame) -> DataFrame:
+    """Each set with one of another component: the one it shares most beginnings with.
+
+    For each shingle only the set with the fewest shingles of its own is asked;
+    among edited copies that is the text they were made from.
+    """
+    centre = placed.groupBy("rank").agg(F.min(F.struct("alone", "ref", "component")).alias("_centre"))
+    met = (placed.join(centre, "rank").where("_centre.component <> component")
+           .groupBy("ref", F.col("_centre.ref").alias("_to")).agg(F.count("*").alias("_n")))
     return met.groupBy("ref").agg(F.max_by("_to", F.struct("_n", "_to")).alias("a")).select("a", F.col("ref").alias("b"))
 
 
-def _unconnected(beginnings: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs that share a beginning, may link by their sizes and lie in different components."""
-    placed = beginnings.join(components, F.col("ref") == F.col("node"), "left").select(
-        "rank", "ref", "size", "small", F.coalesce("component", "ref").alias("component"))
+def _unconnected(placed: DataFrame) -> DataFrame:
+    """All pairs of different components that share a beginning and may still link by their sizes."""
     per_part = placed.groupBy("rank", "component").agg(F.count("*").alias("_n"))
-    main = per_part.groupBy("rank").agg(F.max_by("component", F.struct("_n", "component")).alias("_main"), F.count("*").alias("_k")).where("_k > 1").drop("_k")
+    main = (per_part.groupBy("rank").agg(F.max_by("component", F.struct("_n", "component")).alias("_main"), F.count("*").alias("_parts"))
+            .where("_parts > 1").select("rank", "_main"))
     mixed = placed.join(main, "rank")
     # Of two sets in different components, at least one is outside the shingle's main one.
-    apart = mixed.where("component <> _main").drop("_main").select(*[F.col(c).alias("_" + c if c != "rank" else c) for c in placed.columns])
-    pairs = mixed.join(apart, "rank").where(
-        (F.col("component") != F.col("_component"))
-        & F.when(F.col("size") <= F.col("_size"), F.col("small") | (F.col("size") == F.col("_size")) & F.col("_small")).otherwise(F.col("_small"))
-        & (F.least("size", "_size") * 100 >= F.greatest("size", "_size") * PERCENT))
+    apart = mixed.where("component <> _main").select("rank", *[F.col(c).alias("_" + c) for c in ("ref", "size", "left", "small", "component")])
+    smaller = F.when(F.col("size") < F.col("_size"), F.col("small")).when(F.col("size") > F.col("_size"), F.col("_small")).otherwise(F.col("small") | F.col("_small"))
+    # From the first shingle that both have, enough must be left on either side.
+    enough = F.least("left", "_left") * (100 + PERCENT) >= (F.col("size") + F.col("_size")) * PERCENT
+    pairs = mixed.join(apart, "rank").where((F.col("component") != F.col("_component")) & smaller & enough)
     return pairs.select(F.least("ref", "_ref").alias("a"), F.greatest("ref", "_ref").alias("b")).distinct()
 
 
@@ -284,10 +301,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     rows = cut_lineage(ranked_sets(docs), "shingle-sets")
     sets = cut_lineage(rows.where("ranks IS NOT NULL").dropDuplicates(["size", "digest"]), "distinct-sets")
     beginnings = cut_lineage(_beginnings(sets), "set-beginnings")
-    links = cut_lineage(_compare(_nearest(beginnings), sets), "set-links")
-    components = connected_components(links)
-    more = _compare(cut_lineage(_unconnected(beginnings, components), "set-pairs"), sets)
-    components = connected_components(links.unionByName(more))
+    links, components = None, None
+    while True:
+        placed = _placed(beginnings, components)
+        found = cut_lineage(_compare(cut_lineage(_nearest(placed), "set-pairs"), sets), "set-links")
+        if found.isEmpty():
+            break
+        links = found if links is None else links.unionByName(found)
+        components = cut_lineage(connected_components(links), "set-components")
+    found = cut_lineage(_compare(cut_lineage(_unconnected(placed), "set-pairs"), sets), "set-links")
+    components = connected_components(found if links is None else links.unionByName(found))
 
     # Equal sets have one class; classes of one component share its number.
     classes = (sets.join(components, F.col("ref") == F.col("node"), "inner")
