@@ -50,6 +50,8 @@ class Pieces:
                      if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))}
         self.first_byte = next(i for i in ids if model.is_byte(i))
         self.longest = max(map(len, self.rank))
+        self.written = [name.encode() for name in self.names]
+        self.written[self.first_byte:self.first_byte + 256] = [bytes([b]) for b in range(256)]
         # Pairs of ASCII characters between which some piece reaches.
         self.joined = np.zeros((256, 256), bool)
         self.joined[128:] = self.joined[:, 128:] = True
@@ -63,8 +65,7 @@ class Pieces:
 
     def text(self, ids: np.ndarray) -> str:
         """What a text's ids stand for."""
-        written = [bytes([i - self.first_byte]) if 0 <= i - self.first_byte < 256 else self.names[i].encode() for i in ids.tolist()]
-        return b"".join(written).decode("utf-8", "replace").replace(SPACE, " ")[1:]
+        return b"".join([self.written[i] for i in ids.tolist()]).decode("utf-8", "replace").replace(SPACE, " ")[1:]
 
 
 def encode_units(units: DataFrame, pieces: DataFrame, longest: int, first_byte: int) -> DataFrame:
@@ -155,7 +156,7 @@ def _chunks(docs: DataFrame, want: str, tasks: int, joined: np.ndarray) -> DataF
                     sums = [crc32(x.encode()) for x in part.column("text").to_pylist()] if want == "texts" else []
                     held.append((part.column("doc_id").fill_null(-(1 << 63)).to_numpy(zero_copy_only=False), np.diff(first), np.array(sums, np.uint64), hashes))
                 n += len(hashes)
-                if n >= CHUNK:
+                if n >= CHUNK * (3 if want == "units" else 1):  # names alone take less room
                     yield from flush().to_batches()
                     chunk, held, names, n = chunk + 1, [], {}, 0
         if n or held:
@@ -199,6 +200,7 @@ def encode_texts(docs: DataFrame, model_path: str) -> DataFrame:
     docs = id_and_text(docs).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     # Few bytes, but much work each: spread over a fixed number of tasks.
     units = _chunks(docs, "units", tasks, pieces.joined).repartition(2 * tasks, "hash").dropDuplicates(["hash", "unit"])
+    units = cut_lineage(units, "distinct-units").repartition(2 * tasks, "hash")
     short = encode_units(units.where(F.char_length("unit") <= MAX_BITS), pieces.table(spark), pieces.longest, pieces.first_byte)
 
     def longer(batch):
