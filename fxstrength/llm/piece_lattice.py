@@ -17,6 +17,7 @@ null or empty text has no ids.  Each row is encoded on its own.
 
 from __future__ import annotations
 
+from heapq import heappop, heappush
 from zlib import crc32
 
 import numpy as np
@@ -78,12 +79,10 @@ def encode_units(units: DataFrame, pieces: DataFrame, longest: int, first_byte:
              .where("id IS NOT NULL OR _sub.n = 1")
              .groupBy("hash", "unit")
              .agg(F.sort_array(F.collect_list(F.struct("rank", F.col("_sub.i").alias("i"), F.col("_sub.n").alias("n"), "id"))).alias("edges")))
-    # A long run of spaces has pieces of one score, which may need another pass.
-    order = f"IF(startswith(unit, repeat('{SPACE}', 15)), concat(edges, edges, edges), edges)"
     inside = "b & shiftleft(shiftleft(1L, e.n + 1) - 1, e.i)"
     ends = "(shiftleft(1L, e.i) | shiftleft(1L, e.i + e.n))"
     path = edges.withColumn("path", F.expr(f"""
-        aggregate({order}, shiftleft(1L, char_length(unit) + 1) - 1,
+        aggregate(edges, shiftleft(1L, char_length(unit) + 1) - 1,
             (b, e) -> IF(bit_count({inside}) = 3 AND ({inside} & {ends}) = {ends}, b ^ ({inside} ^ {ends}), b),
             b -> array_sort(transform(filter(edges, e -> ({inside}) = {ends}), e -> named_struct('i', e.i, 'id', e.id))))"""))
     as_bytes = f"""transform(sequence(0, length(hex(substring(unit, e.i + 1, 1))) div 2 - 1), k ->
@@ -92,19 +91,27 @@ def encode_units(units: DataFrame, pieces: DataFrame, longest: int, first_byte:
 
 
 def encode_long(unit: str, pieces: Pieces) -> list[int]:
-    """The same fold for one unit of any length."""
-    size, known = len(unit), pieces.rank
-    edges = sorted((*known[unit[i:j]], i, j) for i in range(size) for j in range(i + 2, min(size, i + pieces.longest) + 1) if unit[i:j] in known)
-    after, before = list(range(1, size + 1)), list(range(-1, size))  # the next and last open boundary
-    for _, _, i, j in edges * (3 if unit.startswith(15 * SPACE) else 1):
-        middle = after[i] if after[i] else size + 1
-        if middle < j and after[middle] == j:
-            after[i], before[j if j < size else size], after[middle] = j, i, 0
+    """Ids of one unit of any length, merged pair by pair: best score first, then from the left."""
+    size, known, agenda = len(unit), pieces.rank, []
+    end, before = [*range(1, size + 1), 0], list(range(-1, size))  # of the piece that begins at each place
+
+    def offer(left: int, right: int) -> None:
+        if left >= 0 and right < size and (name := unit[left:end[right]]) in known:
+            heappush(agenda, (known[name][0], left, right, end[right]))
+
+    for i in range(size - 1):
+        offer(i, i + 1)
+    while agenda:
+        _, left, right, stop = heappop(agenda)
+        if end[left] == right and end[right] == stop:
+            end[left], end[right], before[stop] = stop, 0, left
+            offer(before[left], left)
+            offer(left, stop)
     ids, i = [], 0
     while i < size:
-        name = unit[i:after[i]]
+        name = unit[i:end[i]]
         ids += [known[name][1]] if name in known else [pieces.first_byte + b for b in name.encode()]
-        i = after[i]
+        i = end[i]
     return ids
 
 
@@ -201,12 +208,14 @@ def encode_texts(docs: DataFrame, model_path: str) -> DataFrame:
     # Few bytes, but much work each: spread over a fixed number of tasks.
     units = _chunks(docs, "units", tasks, pieces.joined).repartition(2 * tasks, "hash").dropDuplicates(["hash", "unit"])
     units = cut_lineage(units, "distinct-units").repartition(2 * tasks, "hash")
-    short = encode_units(units.where(F.char_length("unit") <= MAX_BITS), pieces.table(spark), pieces.longest, pieces.first_byte)
+    # Pieces of spaces alone share one score, so their merges have no fixed order.
+    plain = (F.char_length("unit") <= MAX_BITS) & ~F.startswith("unit", F.lit(3 * SPACE))
+    short = encode_units(units.where(plain), pieces.table(spark), pieces.longest, pieces.first_byte)
 
     def longer(batch):
         yield pa.RecordBatch.from_arrays([batch.column("hash"), pa.array([encode_long(u, pieces) for u in batch.column("unit").to_pylist()], pa.list_(pa.int32()))], ["hash", "ids"])
 
-    encoded = short.unionByName(map_batches(units.where(F.char_length("unit") > MAX_BITS), longer, "hash long, ids array<int>"))
+    encoded = short.unionByName(map_batches(units.where(~plain), longer, "hash long, ids array<int>"))
     # The unsigned hash, in as many equal ranges as there are tasks.
     share = (F.shiftrightunsigned("hash", 11) / F.lit(float(1 << 53)) * tasks)
     encoded = cut_lineage(encoded.withColumn("task", F.least(share.cast("int"), F.lit(tasks - 1))), "encoded-units")

@@ -17,7 +17,7 @@ How it scales:
    branch ends where what remains can no longer reach the overlap needed.
 4. In rounds, each document meets one other that it is not connected with and
    shares most beginnings with, which joins up groups of copies without
-   comparing all their pairs.  When a round finds no link, every pair left that
+   comparing all their pairs.  When a round finds hardly a link, every pair left that
    shares a beginning and is not connected is compared, so no link that matters
    to the result is missed.
 
@@ -45,6 +45,7 @@ PERCENT = 75            # of the union that two linked sets share
 HASH_BITS = 54
 CHUNK = 1_000_000       # shingles packed together before they are dealt out
 TASK_TEXT = 6_000_000   # bytes of text whose shingles one counting task gets
+WORTHWHILE = 50         # rounds end when so many comparisons give one link or less
 PARTNERS = 1_000        # sets that one task compares with another set at a time
 
 _STEP = np.uint64(0xC2B2AE3D27D4EB4F)
@@ -269,13 +270,15 @@ def _placed(beginnings: DataFrame, components: DataFrame | None) -> DataFrame:
         *beginnings.columns, F.coalesce("component", "ref").alias("component"))
 
 
-def _nearest(placed: DataFrame) -> DataFrame:
+def _nearest(placed: DataFrame, turn: int) -> DataFrame:
     """Each set with one of another component: the one it shares most beginnings with.
 
-    For each shingle only the set with the fewest shingles of its own is asked;
-    among edited copies that is the text they were made from.
+    For each shingle only one set is asked: first that with the fewest shingles
+    of its own, which among edited copies is the text they were made from, and
+    in later turns any, another one each time.
     """
-    centre = placed.groupBy("rank").agg(F.min(F.struct("alone", "ref", "component")).alias("_centre"))
+    order = F.xxhash64("ref", F.lit(turn)) if turn else F.col("alone")
+    centre = placed.groupBy("rank").agg(F.min(F.struct(order.alias("order"), "ref", "component")).alias("_centre"))
     met = (placed.join(centre, "rank").where("_centre.component <> component")
            .groupBy("ref", F.col("_centre.ref").alias("_to")).agg(F.count("*").alias("_n")))
     return met.groupBy("ref").agg(F.max_by("_to", F.struct("_n", "_to")).alias("a")).select("a", F.col("ref").alias("b"))
@@ -301,14 +304,18 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     rows = cut_lineage(ranked_sets(docs), "shingle-sets")
     sets = cut_lineage(rows.where("ranks IS NOT NULL").dropDuplicates(["size", "digest"]), "distinct-sets")
     beginnings = cut_lineage(_beginnings(sets), "set-beginnings")
-    links, components = None, None
+    links, components, turn = None, None, 0
     while True:
         placed = _placed(beginnings, components)
-        found = cut_lineage(_compare(cut_lineage(_nearest(placed), "set-pairs"), sets), "set-links")
-        if found.isEmpty():
+        pairs = cut_lineage(_nearest(placed, turn), "set-pairs")
+        found = cut_lineage(_compare(pairs, sets), "set-links")
+        n_found, turn = found.count(), turn + 1
+        if n_found:
+            links = found if links is None else links.unionByName(found)
+            components = cut_lineage(connected_components(links), "set-components")
+            placed = _placed(beginnings, components)
+        if turn > 1 and n_found * WORTHWHILE <= pairs.count():
             break
-        links = found if links is None else links.unionByName(found)
-        components = cut_lineage(connected_components(links), "set-components")
     found = cut_lineage(_compare(cut_lineage(_unconnected(placed), "set-pairs"), sets), "set-links")
     components = connected_components(found if links is None else links.unionByName(found))
 
