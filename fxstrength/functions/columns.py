@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 # or <PAIR>s.csv, in either letter case.
 PAIR_IN_FILE_NAME = r"([A-Z]{6})(?:_M1_|S\.CSV$)"
 # Exact text forms of bar_date (yyyy.MM.dd) and bar_time (HH:mm).
-BAR_DATE_TEXT = r"^[0-9]{4}\.[0-9]{2}\.[0-9]{2}$"
-BAR_TIME_TEXT = r"^[0-9]{2}:[0-9]{2}$"
+BAR_DATE_TEXT = r"^[0-9]{4}\.[0-9]{2}\.[0-9]{2}\z"
+BAR_TIME_TEXT = r"^[0-9]{2}:[0-9]{2}\z"
 
 
 def pair_from_file_name(file_name: Column) -> Column:

@@ -8,7 +8,7 @@ between time slices does not work either, because the frame counts rows
 across gaps of any length (nights, weekends, outages).
 
 ``trailing_window`` numbers the rows exactly and splits each series into
-chunks of ``chunk_rows`` rows instead:
+chunks of ``chunk_rows`` rows, or twice the lookback if that is more:
 
 1. Count rows per series and time block (a day by default) and take a running
    sum over that small table: the block's offset in the series.
@@ -76,8 +76,9 @@ def trailing_window(
     ``[F.lag("ts").over(w), F.avg("x").over(w.rowsBetween(-32, 0))]``.  Frames
     must not reach further back than ``lookback`` rows, nor forward.
     """
-    if lookback < 0 or chunk_rows <= lookback:
-        raise ValueError("need 0 <= lookback < chunk_rows")
+    if lookback < 0:
+        raise ValueError("lookback must not be negative")
+    chunk_rows = max(chunk_rows, 2 * lookback)
     numbered = number_rows(df, keys, order, day_start(F.col(time_col)))
     home = F.floor(F.col(ROW) / F.lit(chunk_rows))
     reach = F.floor((F.col(ROW) + F.lit(lookback)) / F.lit(chunk_rows))

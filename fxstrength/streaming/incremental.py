@@ -68,7 +68,7 @@ def _replace_days(spark: SparkSession, rows: DataFrame, path: str, schema: T.Str
     staging = scratch_dir(spark, "staging")
     rows.select(*[f.name for f in schema.fields]).write.parquet(staging)
     staged = spark.read.schema(schema).parquet(staging)
-    staged.write.mode("overwrite").partitionBy("feed_id", "day").parquet(path)
+    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("feed_id", "day").parquet(path)
     remove_own_folder(spark, staging)
 
 
@@ -234,7 +234,7 @@ def refresh_outcomes(spark: SparkSession, table_dir: str, batch_valid: DataFrame
     staging = scratch_dir(spark, "staging")
     rows.write.parquet(staging)
     (spark.read.schema(OUTCOME_SCHEMA).parquet(staging)
-     .write.mode("overwrite").partitionBy("feed_id").parquet(os.path.join(table_dir, OUTCOMES)))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("feed_id").parquet(os.path.join(table_dir, OUTCOMES)))
     remove_own_folder(spark, staging)
 
 

@@ -38,8 +38,8 @@ def _write_segment(batch: DataFrame, table_dir: str, segment: str) -> None:
     rejected = parsed.where(F.col("reason").isNotNull()).select(*bar_source.QUARANTINE_COLUMNS) \
         .withColumn("segment", F.lit(segment))
     # Dynamic partition overwrite: only this segment's partition is replaced.
-    versions.write.mode("overwrite").partitionBy("segment").parquet(os.path.join(table_dir, SEGMENTS))
-    rejected.write.mode("overwrite").partitionBy("segment").parquet(os.path.join(table_dir, QUARANTINE))
+    versions.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("segment").parquet(os.path.join(table_dir, SEGMENTS))
+    rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("segment").parquet(os.path.join(table_dir, QUARANTINE))
 
 
 def _segment_schema() -> T.StructType:
@@ -105,6 +105,15 @@ def apply_bar_batches(raw: DataFrame, table_dir: str, days: list[str] | None = N
     return applied
 
 
+def bar_stream(spark: SparkSession, source_dir: str, file_glob: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Bar lines as a stream; what ``file_glob`` matches may be files or folders of part files."""
+    reader = spark.readStream.schema(bar_source.RAW_BAR_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    # A stream from a plain path must be a folder; from a pattern it may be a file too.
+    return reader.parquet(os.path.join(source_dir, f"{file_glob[:-1]}[{file_glob[-1]}]"))
+
+
 def run_stream(spark: SparkSession, source_dir: str, file_glob: str, checkpoint_dir: str, apply,
                max_files_per_trigger: int | None = None) -> None:
     """Read bar files as a stream until all present files are read, calling ``apply`` per micro-batch.
@@ -112,10 +121,7 @@ def run_stream(spark: SparkSession, source_dir: str, file_glob: str, checkpoint_
     ``apply(batch, epoch_id)`` must be idempotent per epoch: after a failure
     the last micro-batch is re-run with the same id.
     """
-    reader = spark.readStream.schema(bar_source.RAW_BAR_SCHEMA).option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    query = (reader.parquet(source_dir).writeStream.foreachBatch(apply)
+    query = (bar_stream(spark, source_dir, file_glob, max_files_per_trigger).writeStream.foreachBatch(apply)
              .option("checkpointLocation", checkpoint_dir)
              .trigger(availableNow=True).start())
     query.awaitTermination()
@@ -129,10 +135,7 @@ def stream_bar_lines(spark: SparkSession, source_dir: str, file_glob: str, table
     committed micro-batch, and a micro-batch that is re-run after a failure
     rewrites its own segment, so no line is lost or applied twice.
     """
-    reader = spark.readStream.schema(bar_source.RAW_BAR_SCHEMA).option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    lines = reader.parquet(source_dir)
+    lines = bar_stream(spark, source_dir, file_glob, max_files_per_trigger)
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
         _write_segment(batch, table_dir, f"batch={epoch_id:012d}")
@@ -169,8 +172,7 @@ def stream_hourly_counts(spark: SparkSession, source_dir: str, file_glob: str, o
     and the on-time arrival range; they combine across batches by sum, min
     and max, and a re-run micro-batch overwrites its own partition.
     """
-    reader = spark.readStream.schema(bar_source.RAW_BAR_SCHEMA).option("pathGlobFilter", file_glob)
-    lines = reader.parquet(source_dir)
+    lines = bar_stream(spark, source_dir, file_glob)
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
         valid = bar_source.valid_lines(batch)
@@ -182,7 +184,7 @@ def stream_hourly_counts(spark: SparkSession, source_dir: str, file_glob: str, o
             F.count(F.when(~on_time, F.lit(1))).alias("too_late"),
             F.min(F.when(on_time, F.col("received_at"))).alias("first_received"),
             F.max(F.when(on_time, F.col("received_at"))).alias("last_received"))
-        (facts.withColumn("batch", F.lit(epoch_id)).write.mode("overwrite")
+        (facts.withColumn("batch", F.lit(epoch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch").parquet(out_dir))
 
     query = (lines.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir)
