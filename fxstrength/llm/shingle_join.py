@@ -15,9 +15,9 @@ How it scales:
 3. Candidates are compared in a prefix tree of the ordered sets: sets with a
    common beginning share its overlap with the set they are compared to, and a
    branch ends where what remains can no longer reach the overlap needed.
-4. In rounds, each document meets one other that it is not connected with and
+4. In rounds, each document meets a few others that it is not connected with and
    shares most beginnings with, which joins up groups of copies without
-   comparing all their pairs.  When a round finds hardly a link, every pair left that
+   comparing all their pairs.  When two rounds find hardly a link, every pair left that
    shares a beginning and is not connected is compared, so no link that matters
    to the result is missed.
 
@@ -45,7 +45,8 @@ PERCENT = 75            # of the union that two linked sets share
 HASH_BITS = 54
 CHUNK = 1_000_000       # shingles packed together before they are dealt out
 TASK_TEXT = 6_000_000   # bytes of text whose shingles one counting task gets
-WORTHWHILE = 50         # rounds end when so many comparisons give one link or less
+WORTHWHILE = 50         # rounds end when, twice in a row, so many comparisons give one link or less
+MEETINGS = 8            # sets that one set is compared with in a later round
 PARTNERS = 1_000        # sets that one task compares with another set at a time
 
 _STEP = np.uint64(0xC2B2AE3D27D4EB4F)
@@ -270,26 +271,39 @@ def _placed(beginnings: DataFrame, components: DataFrame | None) -> DataFrame:
         *beginnings.columns, F.coalesce("component", "ref").alias("component"))
 
 
+def _with_main(placed: DataFrame) -> DataFrame:
+    """Beginnings that several components have, with the component that most sets there are in."""
+    per_part = placed.groupBy("rank", "component").agg(F.count("*").alias("_n"))
+    main = (per_part.groupBy("rank").agg(F.max_by("component", F.struct("_n", "component")).alias("_main"), F.count("*").alias("_parts"))
+            .where("_parts > 1").select("rank", "_main"))
+    return placed.join(main, "rank")
+
+
 def _nearest(placed: DataFrame, turn: int) -> DataFrame:
-    """Each set with one of another component: the one it shares most beginnings with.
+    """Sets with those of other components that they share most beginnings with.
 
     For each shingle only one set is asked: first that with the fewest shingles
-    of its own, which among edited copies is the text they were made from, and
-    in later turns any, another one each time.
+    of its own, which among edited copies is the text they were made from.  In
+    later turns the sets outside a shingle's main component ask, by turns,
+    another set outside it or one inside, drawn anew for every shingle, and
+    each set meets up to ``MEETINGS`` of them.
     """
-    order = F.xxhash64("ref", F.lit(turn)) if turn else F.col("alone")
-    centre = placed.groupBy("rank").agg(F.min(F.struct(order.alias("order"), "ref", "component")).alias("_centre"))
-    met = (placed.join(centre, "rank").where("_centre.component <> component")
+    asking, asked, order = placed, placed, F.col("alone")
+    if turn:
+        mixed = _with_main(placed)
+        asking = mixed.where("component <> _main")
+        asked = asking if turn % 2 else mixed.where("component = _main")
+        order = F.xxhash64("ref", "rank", F.lit(turn))
+    centre = asked.groupBy("rank").agg(F.min(F.struct(order.alias("order"), "ref", "component")).alias("_centre"))
+    met = (asking.join(centre, "rank").where("_centre.component <> component")
            .groupBy("ref", F.col("_centre.ref").alias("_to")).agg(F.count("*").alias("_n")))
-    return met.groupBy("ref").agg(F.max_by("_to", F.struct("_n", "_to")).alias("a")).select("a", F.col("ref").alias("b"))
+    closest = F.slice(F.sort_array(F.collect_list(F.struct("_n", "_to")), asc=False), 1, MEETINGS if turn else 1)
+    return met.groupBy("ref").agg(closest.alias("_closest")).select(F.explode("_closest._to").alias("a"), F.col("ref").alias("b"))
 
 
 def _unconnected(placed: DataFrame) -> DataFrame:
     """All pairs of different components that share a beginning and may still link by their sizes."""
-    per_part = placed.groupBy("rank", "component").agg(F.count("*").alias("_n"))
-    main = (per_part.groupBy("rank").agg(F.max_by("component", F.struct("_n", "component")).alias("_main"), F.count("*").alias("_parts"))
-            .where("_parts > 1").select("rank", "_main"))
-    mixed = placed.join(main, "rank")
+    mixed = _with_main(placed)
     # Of two sets in different components, at least one is outside the shingle's main one.
     apart = mixed.where("component <> _main").select("rank", *[F.col(c).alias("_" + c) for c in ("ref", "size", "left", "small", "component")])
     smaller = F.when(F.col("size") < F.col("_size"), F.col("small")).when(F.col("size") > F.col("_size"), F.col("_small")).otherwise(F.col("small") | F.col("_small"))
@@ -304,8 +318,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     rows = cut_lineage(ranked_sets(docs), "shingle-sets")
     sets = cut_lineage(rows.where("ranks IS NOT NULL").dropDuplicates(["size", "digest"]), "distinct-sets")
     beginnings = cut_lineage(_beginnings(sets), "set-beginnings")
-    links, components, turn = None, None, 0
-    while True:
+    links, components, turn, poor = None, None, 0, 0
+    while poor < 2:
         placed = _placed(beginnings, components)
         pairs = cut_lineage(_nearest(placed, turn), "set-pairs")
         found = cut_lineage(_compare(pairs, sets), "set-links")
@@ -314,8 +328,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             links = found if links is None else links.unionByName(found)
             components = cut_lineage(connected_components(links), "set-components")
             placed = _placed(beginnings, components)
-        if turn > 1 and n_found * WORTHWHILE <= pairs.count():
-            break
+        poor = poor + 1 if n_found * WORTHWHILE <= pairs.count() else 0
     found = cut_lineage(_compare(cut_lineage(_unconnected(placed), "set-pairs"), sets), "set-links")
     components = connected_components(found if links is None else links.unionByName(found))
 
