@@ -7,13 +7,17 @@ result shows exactly what a reader of the files receives.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fxstrength.plans import pipeline
 from fxstrength.plans.inputs import Inputs
-from fxstrength.session import scratch_dir
-from fxstrength.sources import files
+from fxstrength.session import scratch_dir, tune
+from fxstrength.sources import bars, files
+from fxstrength.sources.bar_text import parse_bar_text
 from fxstrength.sources.parameters import M30
+from fxstrength.sources.tables import FILE_LINES, read_table
 
 
 def signal_files_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,3 +42,13 @@ def panel_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = scratch_dir(spark, "panel_csv")
     files.write_panel_csv(aligned, path)
     return files.read_panel_csv(spark, path)
+
+
+def import_bar_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bars from the text lines of CSV bar files; writes the clean and quarantine tables."""
+    raw = parse_bar_text(read_table(tune(spark), tables_dir, FILE_LINES))
+    out = scratch_dir(spark, "import_bar_files")
+    clean_path = os.path.join(out, "clean")
+    clean = bars.latest_version(bars.valid_lines(raw), several_files=True)
+    bars.write_bar_tables(clean, bars.quarantine(raw), clean_path, os.path.join(out, "quarantine"))
+    return bars.read_clean_table(spark, clean_path).drop("tick_volume")

@@ -94,14 +94,17 @@ def version_order(received_at: Column, line_no: Column) -> Column:
             + line_no.cast("decimal(38,0)")).cast("decimal(38,0)")
 
 
-def latest_version(valid: DataFrame, keep_file_name: bool = False) -> DataFrame:
+def latest_version(valid: DataFrame, keep_file_name: bool = False, several_files: bool = False) -> DataFrame:
     """One bar per (feed, pair, minute): latest arrival, then larger line number.
 
     A hash aggregate of ``max_by`` over ``version_order``: it combines
     map-side before the shuffle and needs no sort.  Lines equal in arrival
-    time and line number are copies of one line.
+    time and line number are copies of one line, unless ``several_files`` may
+    hold a pair's minute; then the greatest file name wins.
     """
     order = version_order(F.col("received_at"), F.col("line_no"))
+    if several_files:
+        order = F.struct(order, "file_name")
     fields = ["open", "high", "low", "close", "tick_volume", "received_at", "line_no"]
     if keep_file_name:
         fields.append("file_name")

@@ -99,7 +99,7 @@ def read_signal_text(spark: SparkSession, path: str) -> DataFrame:
 def write_panel_csv(aligned: DataFrame, path: str) -> None:
     """The aligned panel as CSV with a header, one folder per feed, in time order."""
     (aligned.select(signal_time_text(F.col("ts")).alias("time"), "minute", *PANEL_FILE_CLOSES, "feed_id")
-     .repartition("feed_id", F.to_date("time"))
+     .repartitionByRange("feed_id", "time")
      .sortWithinPartitions("feed_id", "time")
      .write.mode("overwrite").partitionBy("feed_id").csv(path, header=True))
 
@@ -117,7 +117,7 @@ def write_repaired_panel_csv(panel: DataFrame, path: str) -> None:
     (panel.select(signal_time_text(F.col("ts")).alias("time"),
                   minute_of_hour(F.col("ts")).alias("minute"), "synthetic", *CLOSES,
                   "feed_id", "ts", "source_ts")
-     .repartition("feed_id", F.to_date("ts"))
+     .repartitionByRange("feed_id", "ts")
      .sortWithinPartitions("feed_id", "ts", "synthetic", "source_ts")
      .drop("ts", "source_ts")
      .write.mode("overwrite").partitionBy("feed_id").csv(path, header=True))

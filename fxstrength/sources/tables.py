@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 BARS = "fx_bars"
+FILE_LINES = "fx_file_lines"
 FEEDS = "fx_feeds"
 INSTRUMENTS = "fx_instruments"
 PRESETS = "strategy_presets"
