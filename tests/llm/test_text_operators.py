@@ -9,11 +9,13 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from fxstrength.llm import (fingerprints, language_model, line_dedup, packing, page_text, piece_lattice, repetition,
                             shingle_join, token_counts, toxicity)
+from fxstrength.llm.packed import squeeze
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, size long, ref long, block int"  # with names that the operators use inside
@@ -104,6 +106,41 @@ def test_language_model_base_and_gain(docs, rows):
     assert sum(r.score for r in scored if r.held_out) > sum(r.base_score for r in scored if r.held_out)
 
 
+@pytest.mark.parametrize("task_text", [language_model.TASK_TEXT, 20_000])
+def test_every_context_has_its_own_counts(spark, monkeypatch, task_text):
+    monkeypatch.setattr(language_model, "TASK_TEXT", task_text)
+    # Each of 10,000 words is always followed by one of its own, and never by that of the next.
+    learned = [(3 * n, f"left{n} right{n}") for n in range(10_000)] * 3
+    asked = [(-1 - n, text) for n in range(100) for text in (f"left{n} right{n}", f"left{n} right{n + 1}")]
+    docs = spark.createDataFrame(learned + asked, "doc_id long, text string").repartition(3)
+    monkeypatch.setattr(language_model, "held_out", lambda doc_id: doc_id < 0)
+    scores = {}
+    for r in language_model.score_texts(docs).where("doc_id < 0").collect():
+        scores.setdefault(r.doc_id, []).append(r.score)
+    # Three customers at one table or more: the follower has a chance near (3 - discount) / 4, any other a tiny one.
+    assert len(scores) == 100
+    assert all(max(x) - min(x) > 3 for x in scores.values())
+    assert np.mean([max(x) for x in scores.values()]) > -5
+
+
+def test_chances_in_a_context_sum_to_one():
+    texts = pa.array(["a b a c a b", "b a", "c c d"])
+    tokens, first = language_model.text_tokens(texts)
+    names, word = np.unique(tokens, return_inverse=True)
+    n = len(names)
+    counts = np.zeros((n, n), np.int64)
+    for begin, end in zip(first, first[1:], strict=False):
+        for before, now in zip([word[end - 1], *word[begin:end - 1]], word[begin:end], strict=True):
+            counts[now, before] += 1
+    own = language_model.Seating(squeeze(np.diff(names, prepend=np.uint64(0))), squeeze(np.diff(names, prepend=np.uint64(0))),
+                                 squeeze(np.diff(np.arange(n * n), prepend=0)), squeeze(counts.ravel()), 1)
+    totals = language_model.Totals(int(counts.sum()), n, int((counts > 0).sum()))
+    unknown = (1 + totals.parent_discount * n) / (1 + totals.tables)
+    tables = (counts > 0).sum(axis=0)
+    left = (1 + totals.discount * tables) / (1 + counts.sum(axis=0)) * unknown
+    assert np.allclose(own.chances(totals).reshape(n, n).sum(axis=0) + left, 1)
+
+
 def test_token_ids_and_packing(docs, rows):
     from tokenizers import Tokenizer
 
