@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from fxstrength.llm import (fingerprints, language_model, line_dedup, packing, page_text, piece_lattice, repetition,
                             shingle_join, token_counts, toxicity)
 from fxstrength.llm.packed import squeeze
+from fxstrength.llm.page_blocks import read_blocks
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, size long, ref long, block int"  # with names that the operators use inside
@@ -221,6 +222,18 @@ def test_main_text_of_pages(spark):
     assert got == {1: "A & b\n\nFirst long paragraph of it.\n\nSecond one here.", 2: "", 3: ""}
 
 
+@pytest.mark.parametrize("html, want", [  # made up for the test
+    ("<head><title>no</title><p>One.<p>Two.", ["One.", "Two."]),
+    ("<head><title>no</title><noscript><img src=x></noscript></head>One.", ["One."]),
+    *[(f"<article><p>One.</p><div>A <{tag}>no</div><p>Two.</p></article><p>Three.", ["One.", "A", "Two.", "Three."]) for tag in ("button", "select", "svg", "object", "noscript")],
+    ("<article><p>One. <button>no<p>Two.</article><p>Three.", ["One.", "Two.", "Three."]),
+    ("<p>One <button><p>no</p><div>no</div>no</button>two.<p>Three.", ["One", "two.", "Three."]),
+    ("<p>One <svg><title>no</title><text>no</text></svg>two.", ["One two."]),
+    ("<p>So <math><mi>x</mi><mo>=</mo><mn>1</mn><annotation>no</annotation></math> holds.", ["So x=1 holds."])])
+def test_hidden_elements_hide_only_their_own_text(html, want):
+    assert [block.text for block in read_blocks(html)] == want
+
+
 @pytest.mark.parametrize("job", [
     shingle_join.near_duplicates, repetition.measure, line_dedup.drop_common_lines, language_model.score_texts, fingerprints.compare_with_edited,
     lambda d: packing.pack_documents(d, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")),
