@@ -30,17 +30,19 @@ from fxstrength.llm.words import SPACES, Words, mix, slices, span_hashes
 
 MAX_LABELLED = 8_000
 TOXIC_FROM = 0.5
-BUCKETS = 1 << 22
+HASH_BITS = 50          # of a feature; the other 14 number the texts of a slice
 BEGINNINGS = (4, 5, 6)  # bytes of a word that are features besides the word
 MIN_TEXTS = 4           # a feature marks toxic texts if it is in so many of them
 MIN_ODDS = 20.0         # and there so many times as likely as in clean ones
 
+_LOW = np.uint64((1 << HASH_BITS) - 1)
+_SHIFT = np.uint64(HASH_BITS)
 _APART = SPACES.copy()
 _APART[[c for c in range(33, 127) if not chr(c).isalnum()]] = True
 
 
 def features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct features of all texts, text by text, and where each text's begin."""
+    """Distinct features of all texts, text by text, and where each text's begin; at most 16384 texts."""
     words = Words(column, separators=_APART)
     text = np.repeat(np.arange(len(column)), words.counts())
     sizes = words.ends - words.starts
@@ -50,10 +52,10 @@ def features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         starts = words.starts[longer]
         found.append(mix(span_hashes(words.data, starts, starts + n) + np.uint64(n)))
         owner.append(text[longer])
-    keys = (np.concatenate(owner).astype(np.uint64) << np.uint64(22)) | (np.concatenate(found) % np.uint64(BUCKETS))
+    keys = (np.concatenate(owner).astype(np.uint64) << _SHIFT) | (np.concatenate(found) & _LOW)
     keys.sort()
     keys = keys[np.concatenate([[True], keys[1:] != keys[:-1]])[:len(keys)]]
-    return (keys % np.uint64(BUCKETS)).astype(np.int64), np.searchsorted(keys >> np.uint64(22), np.arange(len(column) + 1))
+    return (keys & _LOW).astype(np.int64), np.searchsorted(keys >> _SHIFT, np.arange(len(column) + 1, dtype=np.uint64))
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -62,19 +64,19 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 @dataclass
 class SeverityModel:
-    """Weights of the chosen features, in order of their buckets, and the ordered thresholds."""
+    """Weights of the chosen features, in order of their hashes, and the ordered thresholds."""
 
-    buckets: np.ndarray
+    features: np.ndarray
     weights: np.ndarray
     thresholds: np.ndarray
 
     def expected(self, column: pa.Array) -> np.ndarray:
         """Expected severity of every text."""
         found, first = features(column)
-        if not len(self.buckets):
+        if not len(self.features):
             return np.zeros(len(column))
-        at = np.minimum(np.searchsorted(self.buckets, found), len(self.buckets) - 1)
-        weights = np.where(self.buckets[at] == found, self.weights[at], 0.0)
+        at = np.minimum(np.searchsorted(self.features, found), len(self.features) - 1)
+        weights = np.where(self.features[at] == found, self.weights[at], 0.0)
         scores = np.diff(np.concatenate([[0], np.cumsum(weights)])[first])
         return _sigmoid(scores[:, None] - self.thresholds).sum(axis=1)
 
@@ -135,11 +137,11 @@ def learn(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED)
         for part in slices(batch, "text"):
             found, first = features(part.column("text"))
             yield pa.RecordBatch.from_arrays(
-                [part.column("_toxic"), pa.array([found[a:b].astype("<u4").tobytes() for a, b in zip(first, first[1:], strict=False)])],
+                [part.column("_toxic"), pa.array([found[a:b].astype("<i8").tobytes() for a, b in zip(first, first[1:], strict=False)])],
                 ["toxic", "found"])
 
     sample = map_batches(texts, rows, "toxic boolean, found binary").toArrow()
-    found = [np.frombuffer(x, "<u4").astype(np.int64) for x in sample["found"].to_pylist()]
+    found = [np.frombuffer(x, "<i8") for x in sample["found"].to_pylist()]
     return fit(found, np.array(sample["toxic"].to_pylist(), bool))
 
 

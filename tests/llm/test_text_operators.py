@@ -214,6 +214,17 @@ def test_toxicity_on_held_out_texts(spark):
     assert not toxicity.severity(texts, toxicity.learn(texts, labels.limit(0))).where("toxic").count()
 
 
+def test_a_long_clean_text_gains_no_severity():
+    rng = np.random.default_rng(3)
+    marks = [f"{i}wort" for i in range(100)]  # made up for the test
+    texts = [" ".join(rng.choice(marks, rng.integers(5, 30))) if i % 2 else f"clean words {i}" for i in range(400)]
+    found, first = toxicity.features(pa.array(texts))
+    model = toxicity.fit([found[a:b] for a, b in zip(first, first[1:], strict=False)], np.arange(400) % 2 == 1)
+    long = " ".join(f"{i:x}" for i in range(1 << 20, (1 << 20) + 300_000))
+    severity = model.expected(pa.array(["", long, texts[1]]))
+    assert severity[0] == severity[1] < toxicity.TOXIC_FROM < severity[2]
+
+
 def test_main_text_of_pages(spark):
     page = ("<html><head><title>no</title></head><body><nav><ul><li><a href=x>Home</a></li></ul></nav><article><h1>A &amp; b</h1>"
             "<p>First  long\n paragraph of it.<p><b>Second one here.</p></article><footer>&copy; us</footer></body></html>")  # made up for the test
