@@ -32,10 +32,17 @@ def without_common_lines(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of every group of similar ones: that with the smallest id."""
-    groups = shingle_join.near_duplicates(docs)
-    copies = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_copy"))
-    return docs.join(copies, F.col("doc_id") == F.col("_copy"), "left_anti")
+    """One row of every group of similar documents: that with the smallest id, if any has one.
+
+    Rows are told apart by a key of their own, as ids may be missing or repeated.
+    """
+    keyed = cut_lineage(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
+    groups = shingle_join.near_duplicates(keyed.select(F.col("_row").alias("doc_id"), "text"))
+    order = F.struct(F.col("_id").isNull().alias("missing"), "_id", "_row")
+    kept = (groups.select(F.col("doc_id").alias("_row"), "component_id")
+            .join(keyed.select("_row", F.col("doc_id").alias("_id")), "_row")
+            .groupBy("component_id").agg(F.min(order).alias("_first")).select(F.col("_first._row").alias("_row")))
+    return keyed.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from fxstrength.llm import (fingerprints, language_model, line_dedup, packing, page_text, piece_lattice, repetition,
                             shingle_join, token_counts, toxicity)
 from fxstrength.llm.packed import squeeze
@@ -61,6 +62,14 @@ def test_near_duplicates_are_the_components_of_all_links(docs, rows):
     assert Counter(map(tuple, shingle_join.near_duplicates(docs).collect())) == want
 
 
+def test_one_of_each_without_unique_ids(spark):
+    text = lambda name: " ".join(f"{name}{i}" for i in range(20))
+    rows = [(None, text("a")), (None, text("a")), (1, text("b")), (1, text("c")), (2, text("c")), (3, text("d")), (3, text("d")), (None, text("d")), (None, text("e"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.one_of_each(spark, docs, "")
+    assert Counter(map(tuple, kept.collect())) == Counter([(None, text("a")), (1, text("b")), (1, text("c")), (3, text("d")), (None, text("e"))])
+
+
 def test_repetition_counts(docs, rows):
     def count(text):
         found, seen, repeated = WORD.findall(text or ""), set(), 0
