@@ -11,7 +11,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fxstrength.llm import fingerprints, language_model, line_dedup, packing, page_text, piece_lattice, repetition, shingle_join, token_counts, toxicity
+from fxstrength.llm import (centroids, conversation_trie, fingerprints, language_model, line_dedup, packing, page_text, piece_lattice,
+                            repetition, shingle_join, source_mix, token_counts, toxicity)
 from fxstrength.llm.tables import read_table
 from fxstrength.session import checkpoint_root
 
@@ -74,3 +75,18 @@ def sentence_pieces(spark: SparkSession, tables_dir: str, tokenizers: str | None
 def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What there is to read on each page."""
     return page_text.main_text(read_table(spark, tables_dir, "pages"))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of each embedding."""
+    return centroids.cluster(read_table(spark, tables_dir, "embeddings"))
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document go into a mix of all sources by weight."""
+    return source_mix.mix(read_table(spark, tables_dir, "documents"))
+
+
+def conversation_prefixes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trie of beginnings that conversations share."""
+    return conversation_trie.prefix_trie(read_table(spark, tables_dir, "conversations"))
