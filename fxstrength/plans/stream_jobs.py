@@ -1,26 +1,33 @@
-"""Jobs that maintain tables as bar lines arrive, in batches or as a stream.
+"""Jobs that maintain tables as bar lines arrive, in daily batches or as a stream.
 
-Each job takes ``(spark, tables_dir)``, runs until every line of the bar
-table has been applied, and returns the resulting table.  State lives in a
-new folder under the session's checkpoint directory.
+Each job takes ``(spark, tables_dir)``, applies every line that it has not applied
+before and returns the table.  Its state lies in a folder of its own under the
+session's checkpoint directory, so the next call goes on where the last one ended
+or stopped.
 """
 
 from __future__ import annotations
 
-import os
+import itertools
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fxstrength.plans.inputs import Inputs
-from fxstrength.session import scratch_dir
+from fxstrength.session import state_dir
+from fxstrength.sources import bars as bar_source
+from fxstrength.sources.parameters import M5, M30, Preset
 from fxstrength.sources.tables import BARS
 from fxstrength.streaming import ingest
+from fxstrength.streaming.arrivals import arrival_days, daily_batches
+from fxstrength.streaming.incremental import SignalState
+from fxstrength.streaming.trades import TradeState
 
 
 def upsert_clean_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge bar lines into the clean table one arrival day at a time."""
     inp = Inputs(spark, tables_dir)
-    table_dir = scratch_dir(spark, "upsert_clean_bars")
+    table_dir = state_dir(spark, "upsert_clean_bars", tables_dir)
     ingest.apply_bar_batches(inp.raw_bars, table_dir)
     return ingest.merged_clean_table(spark, table_dir)
 
@@ -28,88 +35,72 @@ def upsert_clean_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_clean_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the bar table as a stream into the clean table and quarantine."""
     Inputs(spark, tables_dir)
-    run_dir = scratch_dir(spark, "stream_clean_bars")
-    ingest.stream_bar_lines(spark, tables_dir, f"{BARS}.parquet", os.path.join(run_dir, "table"),
-                            os.path.join(run_dir, "checkpoint"))
-    return ingest.merged_clean_table(spark, os.path.join(run_dir, "table"))
+    run_dir = state_dir(spark, "stream_clean_bars", tables_dir)
+    ingest.stream_bar_lines(spark, tables_dir, f"{BARS}.parquet", f"{run_dir}/table", f"{run_dir}/checkpoint")
+    return ingest.merged_clean_table(spark, f"{run_dir}/table")
 
 
 def stream_hourly_bar_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivered minutes per feed, pair and hour from the bar stream, late lines apart."""
     Inputs(spark, tables_dir)
-    run_dir = scratch_dir(spark, "stream_hourly_bar_counts")
-    out = os.path.join(run_dir, "facts")
-    ingest.stream_hourly_counts(spark, tables_dir, f"{BARS}.parquet", out, os.path.join(run_dir, "checkpoint"))
-    return ingest.hourly_counts_table(spark, out)
+    run_dir = state_dir(spark, "stream_hourly_bar_counts", tables_dir)
+    ingest.stream_hourly_counts(spark, tables_dir, f"{BARS}.parquet", f"{run_dir}/facts", f"{run_dir}/checkpoint")
+    return ingest.hourly_counts_table(spark, f"{run_dir}/facts")
 
 
-def incremental_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """M30 signals kept current one arrival day at a time, resuming from saved state."""
-    from fxstrength.sources.parameters import M30
-    from fxstrength.streaming import incremental
+def daily_state(spark: SparkSession, tables_dir: str, preset: Preset, kind: type[SignalState] = SignalState,
+                most_days: int | None = None) -> SignalState:
+    """The state of a preset with every arrival day applied, or the next ``most_days``.
 
+    Lines never change after the day they arrive.  If they did, the folder holds
+    other data than before, and a state of its own is kept for it.
+    """
     inp = Inputs(spark, tables_dir)
-    table_dir = scratch_dir(spark, "incremental_signals")
-    incremental.apply_batches(inp.raw_bars, table_dir, inp.basket, M30)
-    return incremental.current_signals(spark, table_dir, M30)
+    days = arrival_days(inp.raw_bars)
+    root = state_dir(spark, f"daily-{kind.__name__}-{preset.name}", tables_dir)
+    states = (kind(spark, f"{root}/{n}", inp.basket, preset) for n in itertools.count())
+    state = next(s for s in states if set(s.store.applied()) <= set(days.values()))
+    waiting = [day for day, batch in days.items() if batch not in state.store.applied()][:most_days]
+    for day, lines in daily_batches(inp.raw_bars, waiting):
+        state.apply(bar_source.valid_lines(lines), days[day], F.lit(day).cast("date"))
+    return state
 
 
-def _labeller(inp: Inputs):
-    from fxstrength.plans.label_jobs import OUTCOME_OUTPUT, Labelling
+def incremental_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """M30 signals kept current one arrival day at a time."""
+    return daily_state(spark, tables_dir, M30).signals()
 
-    def label(signals: DataFrame, clean: DataFrame) -> DataFrame:
-        return Labelling(inp, signals, clean=clean).outcomes.select(*OUTCOME_OUTPUT)
 
-    return label
+def incremental_strength_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The repaired panel with row numbers and M30 strengths, kept current one arrival day at a time."""
+    return daily_state(spark, tables_dir, M30).numbered_panel()
 
 
-def refresh_open_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """M5 trade outcomes updated after each arrival day, merged per feed into a stored table."""
-    from fxstrength.sources.parameters import M5
-    from fxstrength.streaming import incremental
+def signal_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The arrival day on which each M30 signal appeared, and that on which later bars withdrew it."""
+    return daily_state(spark, tables_dir, M30).change_log()
 
-    inp = Inputs(spark, tables_dir)
-    table_dir = scratch_dir(spark, "refresh_open_trades")
-    label = _labeller(inp)
-    incremental.apply_batches(
-        inp.raw_bars, table_dir, inp.basket, M5,
-        after_batch=lambda valid: incremental.refresh_outcomes(spark, table_dir, valid, label))
-    return incremental.current_outcomes(spark, table_dir)
 
+def refresh_open_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """M5 trade outcomes kept current one arrival day at a time."""
+    return daily_state(spark, tables_dir, M5, TradeState).outcomes()
 
-def _stream_refresh(spark: SparkSession, tables_dir: str, name: str, preset, with_outcomes: bool) -> str:
-    from fxstrength.sources import bars as bar_source
-    from fxstrength.streaming import incremental
 
+def streamed_state(spark: SparkSession, tables_dir: str, preset: Preset, kind: type[SignalState] = SignalState) -> SignalState:
+    """The state of a preset with all files of the bar stream applied, one micro-batch after the other."""
     inp = Inputs(spark, tables_dir)
-    run_dir = scratch_dir(spark, name)
-    table_dir = os.path.join(run_dir, "state")
-    label = _labeller(inp)
-
-    def apply(batch: DataFrame, epoch_id: int) -> None:
-        ingest._write_segment(batch, table_dir, f"batch={epoch_id:012d}")
-        valid = bar_source.valid_lines(batch)
-        incremental.refresh(spark, table_dir, valid, inp.basket, preset)
-        if with_outcomes:
-            incremental.refresh_outcomes(spark, table_dir, valid, label)
-
-    ingest.run_stream(spark, tables_dir, f"{BARS}.parquet", os.path.join(run_dir, "checkpoint"), apply)
-    return table_dir
+    run_dir = state_dir(spark, f"stream-{kind.__name__}-{preset.name}", tables_dir)
+    state = kind(spark, f"{run_dir}/state", inp.basket, preset)
+    ingest.run_stream(spark, tables_dir, f"{BARS}.parquet", f"{run_dir}/checkpoint",
+                      lambda lines, epoch: state.apply(bar_source.valid_lines(lines), str(epoch)))
+    return state
 
 
 def stream_usd_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """M30 signals kept current from the bar stream, corrected as late bars arrive."""
-    from fxstrength.sources.parameters import M30
-    from fxstrength.streaming import incremental
-
-    table_dir = _stream_refresh(spark, tables_dir, "stream_usd_signals", M30, with_outcomes=False)
-    return incremental.current_signals(spark, table_dir, M30)
+    return streamed_state(spark, tables_dir, M30).signals()
 
 
 def stream_trade_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """M5 trades tracked from the bar stream: opened per signal and pair, closed by later bars."""
-    from fxstrength.sources.parameters import M5
-    from fxstrength.streaming import incremental
-
-    table_dir = _stream_refresh(spark, tables_dir, "stream_trade_outcomes", M5, with_outcomes=True)
-    return incremental.current_outcomes(spark, table_dir)
+    return streamed_state(spark, tables_dir, M5, TradeState).outcomes()

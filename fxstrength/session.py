@@ -8,6 +8,7 @@ checkpoint directory for tables a job writes and reads back.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -55,6 +56,12 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(root, "fxstrength", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def state_dir(spark: SparkSession, name: str, tables_dir: str) -> str:
+    """The folder under the checkpoint root where a job keeps its state for one folder of tables."""
+    own = hashlib.sha256(tables_dir.encode()).hexdigest()[:16]
+    return os.path.join(checkpoint_root(spark), "fxstrength", "state", f"{name}-{own}")
+
+
 def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     """Materialise a small intermediate that later steps read several times.
 

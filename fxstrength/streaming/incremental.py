@@ -1,247 +1,173 @@
-"""Keeping signals current as bars arrive, without recomputing a feed's history.
-
-State, under one folder:
-
-* the clean table's segments (see ``ingest``),
-* ``panel``: the repaired panel, partitioned by feed and day,
-* ``strength``: sampled rows with closes, strengths, basket, breach side,
-  previous breach and gap, and each row's number in its feed's series,
-  partitioned by feed and day.  Signals are the rows whose gap exceeds the
-  quiet period.
-
-A batch of lines can only change bars at or after its earliest minute ``T``
-per feed.  Panel rows before the last aligned minute ``T'`` before ``T`` are
-unchanged (a fill always lies between its two source rows), so each affected
-feed is recomputed from ``T'`` on: aligned rows and fills from the clean
-table, moving averages continued from the last ``period - 1`` stored samples
-before ``T'``, and breach gaps continued from the last stored breach of each
-side.  Only day partitions from ``T'`` on are rewritten.  A replayed batch
-recomputes the same rows.
+"""Keeping the panel, strengths and signals current as bars arrive.
+
+Tables, each kept by feed and day (see ``versions``):
+
+* ``bars``: the basket pairs' clean bars,
+* ``panel``: aligned rows and fills, with their place in the day,
+* ``days``: rows, samples and last aligned row of each day,
+* ``strength``: sampled rows with strengths, basket and breach side,
+* ``signals``, and ``changes``, the log of added and removed signals.
+
+A batch changes few days, late bars included, and only these are worked on:
+
+1. The days of its bars, and the next day with rows, whose first gap starts at
+   the last row of the day before.  These are aligned and repaired anew.
+2. Days whose moving averages reach back into those days; the counts in ``days``
+   tell which.
+3. Signals depend on the breach before, however long ago.  Breaches are few, so
+   those of the feeds that changed are compared in one pass.
+
+Row numbers are not stored.  A row's number is its place in the day plus the rows
+of all earlier days, so a late bar renumbers later rows without touching them.
 """
 
 from __future__ import annotations
 
-import os
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from fxstrength.functions.columns import minute_of_hour
 from fxstrength.operators import panel as panel_ops
 from fxstrength.operators import signals as signal_ops
 from fxstrength.operators import strength as strength_ops
 from fxstrength.operators.panel import CLOSES, PANEL_ORDER
-from fxstrength.operators.sequence import ROW, trailing_window
-from fxstrength.session import path_exists, remove_own_folder, scratch_dir
+from fxstrength.operators.signals import SIGNAL_COLUMNS
+from fxstrength.session import cut_lineage
 from fxstrength.sources import bars as bar_source
-from fxstrength.sources.parameters import M5, Instrument, Preset
-from fxstrength.streaming import ingest
-
-PANEL = "panel"
-STRENGTH = "strength"
-
-_CLOSE_FIELDS = [T.StructField(c, T.DoubleType()) for c in CLOSES]
-PANEL_SCHEMA = T.StructType([
-    T.StructField("ts", T.TimestampNTZType()), T.StructField("synthetic", T.BooleanType()),
-    T.StructField("source_ts", T.TimestampNTZType()), *_CLOSE_FIELDS,
-    T.StructField("feed_id", T.LongType()), T.StructField("day", T.DateType()),
-])
-STRENGTH_SCHEMA = T.StructType([
-    T.StructField("ts", T.TimestampNTZType()), T.StructField("synthetic", T.BooleanType()),
-    T.StructField("source_ts", T.TimestampNTZType()), *_CLOSE_FIELDS,
-    *[T.StructField(f"s_{c}", T.DoubleType()) for c in CLOSES],
-    T.StructField("basket", T.DoubleType()), T.StructField("side", T.StringType()),
-    T.StructField("prev_ts", T.TimestampNTZType()), T.StructField("gap_minutes", T.DoubleType()),
-    T.StructField(ROW, T.LongType()),
-    T.StructField("feed_id", T.LongType()), T.StructField("day", T.DateType()),
-])
-
-
-def _read_state(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
-
-
-def _replace_days(spark: SparkSession, rows: DataFrame, path: str, schema: T.StructType) -> None:
-    """Rewrite the (feed, day) partitions present in ``rows`` (staged first, then swapped in)."""
-    staging = scratch_dir(spark, "staging")
-    rows.select(*[f.name for f in schema.fields]).write.parquet(staging)
-    staged = spark.read.schema(schema).parquet(staging)
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("feed_id", "day").parquet(path)
-    remove_own_folder(spark, staging)
-
-
-# How far back the restart lookup reads the stored panel before falling back
-# to the whole history of a feed (only feeds with no aligned minute that recent).
-RESTART_LOOKBACK_DAYS = 7
-
-
-def restart_points(batch_valid: DataFrame, panel_state: DataFrame, basket: dict[str, Instrument]) -> DataFrame:
-    """Per affected feed, the minute from which the panel must be recomputed.
-
-    ``t0`` is the batch's earliest basket bar; the restart is the last stored
-    observed panel minute before it (or ``t0`` when there is none).  The stored
-    panel is read for the last ``RESTART_LOOKBACK_DAYS`` days before the
-    earliest ``t0`` first (partition pruning on the day column); only feeds
-    without an aligned minute in that window are looked up further back.
-    """
-    pairs = [i.pair for i in basket.values()]
-    starts = (batch_valid.where(F.col("pair").isin(pairs)).groupBy("feed_id").agg(F.min("ts").alias("t0"))
-              .cache())
-    first = starts.agg(F.min("t0")).first()[0]
-    if first is None:
-        return starts.select("feed_id", F.col("t0").alias("restart"))
-    observed = panel_state.where(~F.col("synthetic"))
-    since = F.date_sub(F.lit(first).cast("date"), RESTART_LOOKBACK_DAYS)
-
-    def last_before(panel: DataFrame, feeds: DataFrame) -> DataFrame:
-        return (panel.join(feeds, "feed_id").where(F.col("ts") < F.col("t0"))
-                .groupBy("feed_id").agg(F.max("ts").alias("t1")))
-
-    recent = last_before(observed.where(F.col("day") >= since), starts)
-    missing = starts.join(recent, "feed_id", "left_anti")
-    older = last_before(observed.where(F.col("day") < since), missing)
-    before = recent.unionByName(older)
-    return starts.join(before, "feed_id", "left").select(
-        "feed_id", F.coalesce("t1", "t0").alias("restart"))
-
-
-def refresh(spark: SparkSession, table_dir: str, batch_valid: DataFrame, basket: dict[str, Instrument],
-            preset: Preset) -> None:
-    """Recompute panel and strength state of the feeds a batch touches, from their restart."""
-    panel_path, strength_path = os.path.join(table_dir, PANEL), os.path.join(table_dir, STRENGTH)
-    panel_state = _read_state(spark, panel_path, PANEL_SCHEMA)
-    strength_state = _read_state(spark, strength_path, STRENGTH_SCHEMA)
-    restart = restart_points(batch_valid, panel_state, basket).cache()
-    earliest = restart.agg(F.min("restart")).first()[0]
-    if earliest is None:
-        restart.unpersist()
-        return
-    r_day = F.to_date("restart")
-    # A literal lower bound lets the scans and the version aggregate skip all
-    # earlier history (a filter on a grouping column goes below the aggregate).
-    since = F.lit(earliest).cast("timestamp_ntz")
-    panel_state = panel_state.where(F.col("day") >= F.to_date(since))
-
-    # Panel from the restart on: aligned rows and their fills.
-    clean = ingest.merged_clean_table(spark, table_dir).where(F.col("ts") >= since)
-    recent = clean.join(restart, "feed_id").where(F.col("ts") >= F.col("restart")).drop("restart")
-    new_panel = panel_ops.repaired_panel(panel_ops.align_panel(recent, basket))
-    kept_panel = (panel_state.join(restart, "feed_id")
-                  .where((F.col("day") >= r_day) & (F.col("ts") < F.col("restart"))).drop("restart"))
-    panel_rows = kept_panel.drop("day").unionByName(new_panel).withColumn("day", F.to_date("ts"))
-    _replace_days(spark, panel_rows, panel_path, PANEL_SCHEMA)
-
-    # Moving averages continued from the last period - 1 stored samples.
-    old = strength_state.join(restart, "feed_id")
-    before = old.where(F.col("ts") < F.col("restart"))
-    last_rn = before.groupBy("feed_id").agg(F.max(ROW).alias("_last"))
-    context = (before.join(last_rn, "feed_id")
-               .where(F.col(ROW) > F.col("_last") - (preset.period - 1))
-               .select("feed_id", "ts", "synthetic", "source_ts", *CLOSES, F.col(ROW).alias("_global"),
-                       F.lit(True).alias("_context")))
-    sampled = (panel_ops.sample_timeframe(new_panel, preset.timeframe)
-               .select("feed_id", "ts", "synthetic", "source_ts", *CLOSES)
-               .withColumn("_global", F.lit(None).cast("long")).withColumn("_context", F.lit(False)))
-
-    def cols(w):
-        frame = w.rowsBetween(-(preset.period - 1), 0)
-        return [F.avg(c).over(frame).alias(f"sma_{c}") for c in CLOSES]
-
-    with_sma = trailing_window(context.unionByName(sampled), ["feed_id"], PANEL_ORDER, preset.period - 1,
-                               cols, keep_row_number=True)
-    base = context.groupBy("feed_id").agg(F.min("_global").alias("_base"))
-    fresh = (with_sma.where(~F.col("_context")).join(base, "feed_id", "left")
-             .withColumn(ROW, F.coalesce("_base", F.lit(0)) + F.col(ROW)).drop("_base", "_global", "_context"))
-    scored = strength_ops.strengths(
-        fresh.select("feed_id", "ts", "synthetic", "source_ts", ROW, *CLOSES, *strength_ops.SMAS,
-                     *[F.col(c).alias(f"_close_{c}") for c in CLOSES]),
-        basket, preset.period)
-    scored = scored.select("feed_id", "ts", "synthetic", "source_ts", ROW, "basket",
-                           *[F.col(f"_close_{c}").alias(c) for c in CLOSES],
-                           *[F.col(c).alias(f"s_{c}") for c in CLOSES])
-    scored = scored.withColumn("side", signal_ops.breach_side(F.col("basket"), preset.threshold))
-
-    # Breach gaps continued from the last stored breach of each side.
-    last_breach = (before.where(F.col("side").isNotNull())
-                   .groupBy("feed_id", "side")
-                   .agg(F.max_by(F.struct("ts", "synthetic", "source_ts"),
-                                  F.struct("ts", "synthetic", "source_ts")).alias("b"))
-                   .select("feed_id", "side", "b.ts", "b.synthetic", "b.source_ts",
-                           F.lit(True).alias("_context")))
-    new_breaches = scored.where(F.col("side").isNotNull()).select(
-        "feed_id", "side", "ts", "synthetic", "source_ts", F.lit(False).alias("_context"))
-    gaps = signal_ops.breach_gaps(last_breach.unionByName(new_breaches)).where(~F.col("_context")).select(
-        "feed_id", "side", "ts", "synthetic", "source_ts", "prev_ts", "gap_minutes")
-    fresh_rows = scored.join(gaps, ["feed_id", "side", "ts", "synthetic", "source_ts"], "left")
-    kept = old.where((F.col("day") >= r_day) & (F.col("ts") < F.col("restart"))).drop("restart", "day")
-    strength_rows = kept.unionByName(fresh_rows).withColumn("day", F.to_date("ts"))
-    _replace_days(spark, strength_rows, strength_path, STRENGTH_SCHEMA)
-    restart.unpersist()
-
-
-def apply_batches(raw: DataFrame, table_dir: str, basket: dict[str, Instrument], preset: Preset,
-                  after_batch=None) -> None:
-    """Apply arrival days in order: merge the lines, then refresh the affected feeds.
-
-    Days already recorded as applied are skipped, so a stopped run resumes at
-    the next day.  ``after_batch(batch_valid)`` runs after each applied day,
-    before the day is recorded, with the day's valid lines.
-    """
-    spark = raw.sparkSession
-    done = ingest._applied(spark, table_dir)
-    for day in ingest.arrival_days(raw):
-        if day in done:
-            continue
-        batch = raw.where(F.to_date("received_at") == F.lit(day).cast("date"))
-        ingest._write_segment(batch, table_dir, f"day={day}")
-        valid = bar_source.valid_lines(batch)
-        refresh(spark, table_dir, valid, basket, preset)
-        if after_batch is not None:
-            after_batch(valid)
-        ingest._mark_applied(spark, table_dir, day)
-
-
-def current_signals(spark: SparkSession, table_dir: str, preset: Preset) -> DataFrame:
-    """The stored signals: sampled rows whose breach gap exceeds the quiet period."""
-    state = _read_state(spark, os.path.join(table_dir, STRENGTH), STRENGTH_SCHEMA)
-    return state.where(F.col("gap_minutes") > F.lit(float(preset.quiet_minutes))).select(
-        "feed_id", "side", "ts", *[F.col(f"s_{c}").alias(c) for c in CLOSES], "basket", "gap_minutes")
-
-
-OUTCOMES = "outcomes"
-OUTCOME_SCHEMA = T.StructType([
-    T.StructField("side", T.StringType()), T.StructField("ts", T.TimestampNTZType()),
-    T.StructField("pair", T.StringType()), T.StructField("entry", T.DoubleType()),
-    T.StructField("exit_ts", T.TimestampNTZType()), T.StructField("status", T.StringType()),
-    T.StructField("label", T.IntegerType()), T.StructField("feed_id", T.LongType()),
-])
-
-
-def refresh_outcomes(spark: SparkSession, table_dir: str, batch_valid: DataFrame, label) -> None:
-    """Relabel the signals of every feed the batch touched and swap in its outcome partition.
-
-    ``label(signals, clean)`` returns outcome rows.  New bars can close an
-    open trade, move an exit earlier and so admit signals it had blocked, so
-    a touched feed's trades are relabelled together; other feeds keep theirs.
-    """
-    feeds = batch_valid.select("feed_id").distinct()
-    preset_signals = current_signals(spark, table_dir, _labelling_preset(spark, table_dir))
-    signals = preset_signals.join(feeds, "feed_id")
-    clean = ingest.merged_clean_table(spark, table_dir).join(feeds, "feed_id")
-    rows = label(signals, clean).select(*[f.name for f in OUTCOME_SCHEMA.fields])
-    staging = scratch_dir(spark, "staging")
-    rows.write.parquet(staging)
-    (spark.read.schema(OUTCOME_SCHEMA).parquet(staging)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("feed_id").parquet(os.path.join(table_dir, OUTCOMES)))
-    remove_own_folder(spark, staging)
-
-
-def _labelling_preset(spark: SparkSession, table_dir: str) -> Preset:
-    return M5
-
-
-def current_outcomes(spark: SparkSession, table_dir: str) -> DataFrame:
-    state = _read_state(spark, os.path.join(table_dir, OUTCOMES), OUTCOME_SCHEMA)
-    return state.select("feed_id", "side", "ts", "pair", "entry", "exit_ts", "status", "label")
+from fxstrength.sources.parameters import Instrument, Preset
+from fxstrength.streaming.versions import DAY, DayVersions
+
+_doubles = lambda names: ", ".join(f"{c} double" for c in names)
+STRENGTHS = [f"{c}_strength" for c in CLOSES]
+SCHEMAS = {
+    "bars": "feed_id long, day date, pair string, ts timestamp_ntz, open double, high double, low double, close double, "
+            "tick_volume long, received_at timestamp_ntz, line_no long",
+    "panel": f"feed_id long, day date, ts timestamp_ntz, synthetic boolean, source_ts timestamp_ntz, {_doubles(CLOSES)}, place long, sample_place long",
+    "days": f"feed_id long, day date, n_rows long, n_samples long, last struct<ts: timestamp_ntz, {', '.join(f'{c}: double' for c in CLOSES)}>",
+    "strength": f"feed_id long, day date, ts timestamp_ntz, synthetic boolean, source_ts timestamp_ntz, {_doubles(CLOSES)}, basket double, side string",
+    "signals": f"feed_id long, day date, side string, ts timestamp_ntz, {_doubles(CLOSES)}, basket double, gap_minutes double",
+    "changes": "feed_id long, day date, side string, ts timestamp_ntz, change string, basket double",
+}
+SIGNAL = ["feed_id", "side", "ts"]
+
+
+def _with_day(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("day", F.to_date("ts"))
+
+
+class SignalState:
+    """The stored tables of one preset, updated batch by batch."""
+
+    def __init__(self, spark: SparkSession, root: str, basket: dict[str, Instrument], preset: Preset, more_schemas: dict[str, str] | None = None):
+        self.basket, self.preset = basket, preset
+        self.store = DayVersions(spark, root, SCHEMAS | (more_schemas or {}))
+
+    def apply(self, valid: DataFrame, batch: str, arrived_on: Column | None = None) -> None:
+        """Merge a batch's valid lines; a batch that was applied before changes nothing.
+
+        ``arrived_on`` is the day under which changes of signals are logged, if at
+        all; one batch may hold each day.
+        """
+        if batch in self.store.applied():
+            return
+        self.store.begin(batch)
+        changed_bars = self._merge_bars(valid)
+        if not changed_bars.isEmpty():
+            self._follow(changed_bars, arrived_on)
+        self.store.commit()
+
+    def _follow(self, changed_bars: DataFrame, arrived_on: Column | None) -> None:
+        panel_days = self._repair_panel(changed_bars.select(*DAY).distinct())
+        feeds = self._score(panel_days)
+        signal_changes = self._compare_signals(feeds)
+        if arrived_on is not None:
+            logged = signal_changes.withColumn("day", arrived_on)
+            self.store.replace("changes", logged, logged)
+        self.after_signals(changed_bars, signal_changes)
+
+    def after_signals(self, changed_bars: DataFrame, signal_changes: DataFrame) -> None:
+        """Further tables that follow from the bars and signals just changed."""
+
+    def _merge_bars(self, valid: DataFrame) -> DataFrame:
+        """Store the batch's bars where they are newer; returns the minutes whose prices changed."""
+        pairs = [i.pair for i in self.basket.values()]
+        arrived = cut_lineage(_with_day(bar_source.latest_version(valid.where(F.col("pair").isin(pairs)))), "arrived")
+        days = arrived.select(*DAY).distinct()
+        stored = self.store.read("bars").join(days, DAY, "left_semi")
+        merged = self.store.replace("bars", _with_day(bar_source.latest_version(stored.unionByName(arrived))), days)
+        prices = ["feed_id", "day", "pair", "ts", "high", "low", "close"]
+        return cut_lineage(merged.join(stored, prices, "left_anti").select("feed_id", "day", "pair", "ts"), "changed")
+
+    def _repair_panel(self, touched: DataFrame) -> DataFrame:
+        """Align and repair the touched days, and the next day after each; returns these days."""
+        known = self.store.read("days").join(touched, "feed_id", "left_semi").where("last IS NOT NULL").select(*DAY, "last")
+        order = Window.partitionBy("feed_id").orderBy("day")
+        line = (known.join(touched.withColumn("_touched", F.lit(True)), DAY, "full")
+                .withColumn("_again", F.coalesce("_touched", F.lag("_touched").over(order), F.lit(False))))
+        line = cut_lineage(line.withColumn("_next_again", F.lead("_again").over(order)), "panel-days")
+        days = line.where("_again").select(*DAY)
+        before = line.where("NOT _again AND _next_again").select("feed_id", "last.*")
+        aligned = panel_ops.align_panel(self.store.read("bars").join(days, DAY, "left_semi"), self.basket)
+        context = before.select("feed_id", "ts", minute_of_hour(F.col("ts")).alias("minute"), *CLOSES)
+        repaired = _with_day(panel_ops.repaired_panel(cut_lineage(aligned.unionByName(context), "aligned"))).join(days, DAY, "left_semi")
+
+        in_day = Window.partitionBy(*DAY).orderBy(*PANEL_ORDER)
+        sampled = F.minute("ts") % self.preset.timeframe == 0
+        samples = F.sum(sampled.cast("long")).over(in_day.rowsBetween(Window.unboundedPreceding, 0))
+        placed = self.store.replace("panel", repaired.select(
+            "*", (F.row_number().over(in_day) - 1).cast("long").alias("place"), F.when(sampled, samples - 1).alias("sample_place")), days)
+        observed = F.when(~F.col("synthetic"), F.struct("ts", *CLOSES))
+        self.store.replace("days", placed.groupBy(*DAY).agg(
+            F.count(F.lit(1)).alias("n_rows"), F.count("sample_place").alias("n_samples"), F.max(observed).alias("last")), days)
+        return days
+
+    def _score(self, panel_days: DataFrame) -> DataFrame:
+        """Strengths of the changed days and of those whose averages reach into them; returns the feeds."""
+        reach = self.preset.period - 1
+        feeds = panel_days.select("feed_id").distinct()
+        order = Window.partitionBy("feed_id").orderBy("day")
+        earlier, later = order.rowsBetween(Window.unboundedPreceding, -1), order.rowsBetween(1, Window.unboundedFollowing)
+        # Samples up to the end of each day tell how many lie between two days.
+        line = (self.store.read("days").select(*DAY, "n_samples").join(feeds, "feed_id", "left_semi")
+                .join(panel_days.withColumn("_changed", F.lit(True)), DAY, "full").fillna(0, "n_samples")
+                .withColumn("_before", F.coalesce(F.sum("n_samples").over(earlier), F.lit(0)))
+                .withColumn("_end", F.col("_before") + F.col("n_samples")))
+        line = line.withColumn("_score", F.coalesce(
+            "_changed", F.col("_before") - F.max(F.when(F.col("_changed"), F.col("_end"))).over(earlier) < reach, F.lit(False)))
+        needed = F.col("_score") | (F.min(F.when(F.col("_score"), F.col("_before"))).over(later) - F.col("_end") < reach)
+        line = cut_lineage(line.withColumn("_needed", F.coalesce(needed, F.lit(False))), "strength-days")
+        days = line.where("_score").select(*DAY)
+        sampled = (self.store.read("panel").where("sample_place IS NOT NULL").join(line.where("_needed").select(*DAY), DAY, "left_semi")
+                   .select("feed_id", "ts", "synthetic", "source_ts", *CLOSES))
+        scored = _with_day(strength_ops.basket_strength(sampled, self.basket, self.preset.period)).join(days, DAY, "left_semi")
+        self.store.replace("strength", scored.withColumn("side", signal_ops.breach_side(F.col("basket"), self.preset.threshold)), days)
+        return feeds
+
+    def _compare_signals(self, feeds: DataFrame) -> DataFrame:
+        """Store the days whose signals differ; returns the signals added and removed."""
+        breaches = cut_lineage(self.store.read("strength").where("side IS NOT NULL").join(feeds, "feed_id", "left_semi"), "breaches")
+        now = cut_lineage(_with_day(signal_ops.debounce(signal_ops.breach_gaps(breaches), self.preset.quiet_minutes)).select("day", *SIGNAL_COLUMNS), "signals")
+        then = cut_lineage(self.store.read("signals").join(feeds, "feed_id", "left_semi").select("day", *SIGNAL_COLUMNS), "signals")
+        days = cut_lineage(now.exceptAll(then).unionByName(then.exceptAll(now)).select(*DAY).distinct(), "signal-days")
+        self.store.replace("signals", now.join(days, DAY, "left_semi"), days)
+        return cut_lineage(
+            now.join(then, SIGNAL, "left_anti").select(*SIGNAL, "basket", F.lit("added").alias("change"))
+            .unionByName(then.join(now, SIGNAL, "left_anti").select(*SIGNAL, "basket", F.lit("removed").alias("change"))), "signal-changes")
+
+    def signals(self) -> DataFrame:
+        return self.store.read("signals").select(*SIGNAL_COLUMNS)
+
+    def change_log(self) -> DataFrame:
+        """When each signal appeared and when later bars withdrew it."""
+        return self.store.read("changes").select("day", *SIGNAL, "change", "basket")
+
+    def numbered_panel(self) -> DataFrame:
+        """Every panel row with its number in the feed, and strengths and sample number where it is a sample."""
+        earlier = Window.partitionBy("feed_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+        first = self.store.read("days").select(*DAY, *[
+            F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"_{c}") for c in ("n_rows", "n_samples")])
+        key = [*DAY, "ts", "synthetic", "source_ts"]
+        strength = self.store.read("strength").select(*key, *[F.col(c).alias(f"{c}_strength") for c in CLOSES], "basket")
+        return self.store.read("panel").join(first, DAY).join(strength, key, "left").select(
+            "feed_id", "ts", "synthetic", *CLOSES, (F.col("_n_rows") + F.col("place")).alias("panel_no"),
+            (F.col("_n_samples") + F.col("sample_place")).alias("sample_no"), *STRENGTHS, "basket")

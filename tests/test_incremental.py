@@ -4,16 +4,24 @@ from __future__ import annotations
 
 import os
 
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+import pytest
 from pyspark.sql import functions as F
 
-from fxstrength.plans import pipeline, stream_jobs
+from fxstrength.operators.panel import PANEL_ORDER
+from fxstrength.plans import label_jobs, pipeline, signal_jobs, stream_jobs
 from fxstrength.plans.inputs import Inputs
 from fxstrength.session import scratch_dir
 from fxstrength.sources import bars as bar_source
-from fxstrength.sources.parameters import M5
-from fxstrength.streaming import incremental, ingest
+from fxstrength.sources.parameters import M5, M30
+from fxstrength.streaming import ingest
+from fxstrength.streaming.incremental import SignalState
+from fxstrength.streaming.trades import TradeState
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
+from tests.made_feeds import bar_lines, write_tables
 
 
 def test_daily_upserts_equal_one_load_and_replay_changes_nothing(spark):
@@ -54,20 +62,76 @@ def test_stream_resumes_after_restart_without_double_counts(spark, tmp_path):
     assert_same_rows(got, want.toPandas())
 
 
-def test_incremental_state_equals_batch_pipeline(spark):
-    inp = Inputs(spark, data_dir("sf0.001"))
-    table_dir = scratch_dir(spark, "incremental_test")
-    incremental.apply_batches(inp.raw_bars, table_dir, inp.basket, M5)
-    state = spark.read.parquet(os.path.join(table_dir, incremental.STRENGTH)).select(
-        "feed_id", "ts", "synthetic", *[F.col(f"s_{c}").alias(c) for c in ["eur", "cad", "gbp", "jpy", "nzd",
-                                                                             "chf", "aud"]], "basket")
-    assert_same_rows(state, pipeline.strength_table(inp, M5).toPandas())
-    assert_same_rows(incremental.current_signals(spark, table_dir, M5), pipeline.signals(inp, M5).toPandas())
+@pytest.fixture(scope="module")
+def received(tmp_path_factory):
+    """Tables as they stand after each arrival day, the last one complete."""
+    lines = bar_lines()
+    root = str(tmp_path_factory.mktemp("feeds"))
+    arrived = pc.cast(lines["received_at"], pa.date32())
+    days = sorted(set(arrived.to_pylist()))
+    return {day: write_tables(os.path.join(root, str(day)), lines.filter(pc.less_equal(arrived, pa.scalar(day)))) for day in days}
+
+
+def test_state_equals_one_shot_jobs_after_every_arrival_day(spark, received):
+    *_, tables = received.values()
+    signals = {}
+    for day, so_far in received.items():
+        # Each call starts from the stored state alone, as after a stop.
+        state = stream_jobs.daily_state(spark, tables, M30, most_days=1)
+        inp = Inputs(spark, so_far)
+        expected = pipeline.signals(inp, M30).toPandas()
+        signals[day] = {(r.feed_id, r.side, r.ts): r.basket for r in expected.itertuples()}
+        assert_same_rows(state.signals(), expected)
+        panel = pipeline.repaired(inp).toPandas().sort_values(["feed_id", *PANEL_ORDER])
+        panel["panel_no"] = panel.groupby("feed_id").cumcount()
+        panel["sample_no"] = panel[panel.ts.dt.minute % 30 == 0].groupby("feed_id").cumcount()
+        strength = pipeline.strength_table(inp, M30).toPandas()
+        panel = panel.drop(columns="source_ts").merge(strength, "left", ["feed_id", "ts", "synthetic"], suffixes=["", "_strength"])
+        assert_same_rows(state.numbered_panel(), panel)
+
+    want, before = [], {}
+    for day, after in signals.items():
+        want += [(day, *s, "added", after[s]) for s in after.keys() - before.keys()]
+        want += [(day, *s, "removed", before[s]) for s in before.keys() - after.keys()]
+        before = after
+    log = stream_jobs.signal_change_log(spark, tables)
+    assert {r[4] for r in want} == {"added", "removed"}
+    assert_same_rows(log, pd.DataFrame(want, columns=log.columns))
+
+
+def test_trades_equal_one_shot_outcomes_after_every_arrival_day(spark, received):
+    *_, tables = received.values()
+    seen = set()
+    for so_far in received.values():
+        state = stream_jobs.daily_state(spark, tables, M5, TradeState, most_days=1)
+        expected = label_jobs.signal_outcomes(spark, so_far).toPandas()
+        seen |= set(expected["status"])
+        assert_same_rows(state.outcomes(), expected)
+    assert seen == {"win", "loss", "both", "open", "skipped", "no_bar"}
+    assert "removed" in {r.change for r in state.change_log().select("change").distinct().collect()}
+
+
+def test_a_stopped_batch_is_applied_again(spark, received, monkeypatch):
+    *_, tables = received.values()
+    inp = Inputs(spark, tables)
+    state = SignalState(spark, scratch_dir(spark, "stopped"), inp.basket, M30)
+    valid = bar_source.valid_lines(inp.raw_bars)
+    half = F.col("ts") < "2025-03-05"
+    state.apply(valid.where(half), "first")
+    before = state.signals().toPandas()
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(SignalState, "_compare_signals", lambda *_: (_ for _ in ()).throw(RuntimeError("stopped")))
+        state.apply(valid.where(~half), "second")
+    monkeypatch.setattr("fxstrength.streaming.versions.COMPACT_EVERY", 2)
+    again = SignalState(spark, state.store.root, inp.basket, M30)
+    assert_same_rows(again.signals(), before)
+    for batch in ("second", "first", "second"):
+        again.apply(valid.where(~half), batch)
+    assert_same_rows(again.signals(), pipeline.signals(inp, M30).toPandas())
+    assert again.store.applied() == ["first", "second"] and again.store.log[-1]["whole"]
 
 
 def test_streamed_signals_and_trades_equal_one_shot_jobs(spark):
-    from fxstrength.plans import label_jobs, signal_jobs
-
     tables = data_dir("sf0.01")
     assert_same_rows(stream_jobs.stream_usd_signals(spark, tables),
                      signal_jobs.usd_signals_m30(spark, tables).toPandas())
@@ -76,8 +140,6 @@ def test_streamed_signals_and_trades_equal_one_shot_jobs(spark):
 
 
 def test_daily_open_trade_refresh_equals_one_shot_outcomes(spark):
-    from fxstrength.plans import label_jobs
-
     tables = data_dir("sf0.01")
     assert_same_rows(stream_jobs.refresh_open_trades(spark, tables),
                      label_jobs.signal_outcomes(spark, tables).toPandas())
