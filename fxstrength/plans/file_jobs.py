@@ -10,10 +10,12 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fxstrength.operators import backfill
 from fxstrength.plans import pipeline
 from fxstrength.plans.inputs import Inputs
-from fxstrength.session import scratch_dir, tune
+from fxstrength.session import cut_lineage, scratch_dir, tune
 from fxstrength.sources import bars, files
 from fxstrength.sources.bar_text import parse_bar_text
 from fxstrength.sources.parameters import M30
@@ -52,3 +54,15 @@ def import_bar_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     clean = bars.latest_version(bars.valid_lines(raw), several_files=True)
     bars.write_bar_tables(clean, bars.quarantine(raw), clean_path, os.path.join(out, "quarantine"))
     return bars.read_clean_table(spark, clean_path).drop("tick_volume")
+
+
+def backfill_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minutes that a feed lacks, with the median prices of the feeds that quoted them."""
+    inp = Inputs(spark, tables_dir)
+    columns = ["feed_id", "pair", "ts", "high", "low", "close"]
+    pairs = F.col("pair").isin([i.pair for i in inp.basket.values()])
+    raw = parse_bar_text(read_table(spark, tables_dir, FILE_LINES))
+    imported = bars.latest_version(bars.valid_lines(raw).where(pairs), several_files=True).select(*columns)
+    clean = inp.basket_bars.select(*columns)
+    return backfill.backfill_gaps(cut_lineage(
+        clean.unionByName(imported.join(clean, ["feed_id", "pair", "ts"], "left_anti")), "all-bars"))

@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fxstrength.operators import equity as equity_ops
 from fxstrength.operators import outcomes as outcome_ops
 from fxstrength.operators import training as training_ops
 from fxstrength.operators.signals import SIGNAL_COLUMNS
@@ -109,6 +110,12 @@ def signal_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _m5(spark, tables_dir).outcomes.select(*OUTCOME_OUTPUT)
 
 
+def equity_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running profit in pips and drawdown of each feed's finished M5 trades."""
+    lab = _m5(spark, tables_dir)
+    return equity_ops.equity_curve(cut_lineage(equity_ops.trade_results(lab.outcomes, lab.inp.basket), "trade-results"))
+
+
 def result_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every emitted result per feed, pair and side, in emission order."""
     return _m5(spark, tables_dir).results

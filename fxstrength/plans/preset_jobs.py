@@ -5,10 +5,10 @@ Each job takes ``(spark, tables_dir)`` and returns a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fxstrength.functions.columns import whole_minutes
+from fxstrength.functions.columns import weekday_index, whole_minutes
 from fxstrength.operators.signals import SIGNAL_COLUMNS
 from fxstrength.plans.inputs import Inputs
 from fxstrength.plans.label_jobs import OUTCOME_OUTPUT, Labelling
@@ -64,18 +64,53 @@ def preset_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.withColumn("win_rate", F.when(decided > 0, F.col("wins") / decided))
 
 
+def _wins_and_losses(outcomes: DataFrame, *keys: Column | str) -> DataFrame:
+    return outcomes.groupBy(*keys).agg(*[
+        F.count(F.when(F.col("status") == status, F.lit(1))).cast("long").alias(name) for name, status in (("wins", "win"), ("losses", "loss"))])
+
+
+def _best_preset(scores: DataFrame, *keys: str) -> DataFrame:
+    """The preset with the best win rate of each group: more trades, then the smaller name, among equal ones."""
+    decided = F.col("wins") + F.col("losses")
+    eligible = scores.where(decided >= MIN_DECIDED_TRADES).withColumn("win_rate", F.col("wins") / decided)
+    # One row per preset in a group: small by construction.
+    w = Window.partitionBy(*keys).orderBy(F.desc("win_rate"), F.desc(decided), F.asc("preset"))
+    return eligible.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).select(*keys, "preset", "wins", "losses", "win_rate")
+
+
 def best_preset_per_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per feed and side, the usable preset with the best win rate over 10+ finished trades."""
     lab = _preset_labelling(Inputs(spark, tables_dir))
-    per = lab.outcomes.groupBy("feed_id", "side", "preset").agg(
-        F.count(F.when(F.col("status") == "win", F.lit(1))).cast("long").alias("wins"),
-        F.count(F.when(F.col("status") == "loss", F.lit(1))).cast("long").alias("losses"))
-    decided = F.col("wins") + F.col("losses")
-    eligible = per.where(decided >= MIN_DECIDED_TRADES).withColumn("win_rate", F.col("wins") / decided)
-    # One row per preset in a (feed, side) group: small by construction.
-    w = Window.partitionBy("feed_id", "side").orderBy(F.desc("win_rate"), F.desc(decided), F.asc("preset"))
-    return eligible.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).select(
-        "feed_id", "side", "preset", "wins", "losses", "win_rate")
+    return _best_preset(_wins_and_losses(lab.outcomes, "feed_id", "side", "preset"), "feed_id", "side")
+
+
+def walk_forward(outcomes: DataFrame) -> DataFrame:
+    """Each week's best preset by the trades that had ended before, and how it did in that week.
+
+    Scores are summed per week first.  The weeks to judge join them as rows without
+    trades, so one running sum over the weeks gives each its past.
+    """
+    side = ["feed_id", "side"]
+    week = lambda ts: F.date_sub(F.to_date(ts), weekday_index(F.col(ts)))
+    decided = outcomes.where(F.col("status").isin("win", "loss"))
+    ended = _wins_and_losses(decided, *side, "preset", week("exit_ts").alias("week_start"))
+    weeks = outcomes.select(*side, week("ts").alias("week_start")).distinct()
+    judged = ended.select(*side, "preset").distinct().join(weeks, side).withColumns({"wins": F.lit(0), "losses": F.lit(0), "_judged": F.lit(True)})
+    by_week = ended.withColumn("_judged", F.lit(False)).unionByName(judged).groupBy(*side, "preset", "week_start").agg(
+        F.sum("wins").alias("wins"), F.sum("losses").alias("losses"), F.max("_judged").alias("_judged"))
+    before = Window.partitionBy(*side, "preset").orderBy("week_start").rowsBetween(Window.unboundedPreceding, -1)
+    past = by_week.withColumns({c: F.coalesce(F.sum(c).over(before), F.lit(0)) for c in ("wins", "losses")}).where("_judged")
+    chosen = _best_preset(past, *side, "week_start").select(
+        *side, "week_start", "preset", (F.col("wins") + F.col("losses")).alias("past_trades"), F.col("win_rate").alias("past_win_rate"))
+    tested = _wins_and_losses(decided, *side, "preset", week("ts").alias("week_start"))
+    return chosen.join(tested, [*side, "week_start", "preset"], "left").fillna(0, ["wins", "losses"]).select(
+        *side, "week_start", "preset", "past_trades", "past_win_rate", "wins", "losses",
+        F.try_divide("wins", F.col("wins") + F.col("losses")).alias("win_rate"))
+
+
+def walk_forward_presets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed, side and week, the preset that past weeks would have chosen and its trades in the week."""
+    return walk_forward(_preset_labelling(Inputs(spark, tables_dir)).outcomes)
 
 
 def approx_trade_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:

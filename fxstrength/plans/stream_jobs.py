@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxstrength.plans.inputs import Inputs
-from fxstrength.session import state_dir
+from fxstrength.session import state_dir, tune
 from fxstrength.sources import bars as bar_source
 from fxstrength.sources.parameters import M5, M30, Preset
 from fxstrength.sources.tables import BARS
 from fxstrength.streaming import ingest
 from fxstrength.streaming.arrivals import arrival_days, daily_batches
+from fxstrength.streaming.hours import HourState
 from fxstrength.streaming.incremental import SignalState
 from fxstrength.streaming.trades import TradeState
 
@@ -42,10 +43,15 @@ def stream_clean_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_hourly_bar_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivered minutes per feed, pair and hour from the bar stream, late lines apart."""
-    Inputs(spark, tables_dir)
-    run_dir = state_dir(spark, "stream_hourly_bar_counts", tables_dir)
-    ingest.stream_hourly_counts(spark, tables_dir, f"{BARS}.parquet", f"{run_dir}/facts", f"{run_dir}/checkpoint")
-    return ingest.hourly_counts_table(spark, f"{run_dir}/facts")
+    return hour_state(spark, tables_dir, f"{BARS}.parquet", state_dir(spark, "stream_hourly_bar_counts", tables_dir)).counts().drop("closed")
+
+
+def hour_state(spark: SparkSession, source_dir: str, file_glob: str, run_dir: str) -> HourState:
+    """Hourly counts in ``run_dir`` with all files of the bar stream applied."""
+    state = HourState(tune(spark), f"{run_dir}/hours")
+    ingest.run_stream(spark, source_dir, file_glob, f"{run_dir}/checkpoint",
+                      lambda lines, epoch: state.apply(bar_source.valid_lines(lines), str(epoch)))
+    return state
 
 
 def daily_state(spark: SparkSession, tables_dir: str, preset: Preset, kind: type[SignalState] = SignalState,

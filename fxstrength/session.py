@@ -114,3 +114,33 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     fs.delete(hadoop_path, True)
+
+
+class SharedFiles:
+    """Single files on whatever file system the cluster uses."""
+
+    def __init__(self, spark: SparkSession):
+        self._jvm = spark.sparkContext._jvm
+        self._conf = spark.sparkContext._jsc.hadoopConfiguration()
+        self._fs = self._jvm.org.apache.hadoop.fs
+        rename = getattr(self._fs, "Options$Rename")
+        self._overwrite = spark.sparkContext._gateway.new_array(rename, 1)
+        self._overwrite[0] = rename.OVERWRITE
+
+    def write(self, path: str, text: str) -> None:
+        target = self._fs.Path(path)
+        out = target.getFileSystem(self._conf).create(target, False)
+        out.write(bytearray(text.encode()))
+        out.close()
+
+    def parts(self, pattern: str) -> list[str]:
+        """The files that match a pattern."""
+        wanted = self._fs.Path(pattern)
+        return [f.getPath().toString() for f in wanted.getFileSystem(self._conf).globStatus(wanted) or []]
+
+    def put(self, source: str, target: str) -> None:
+        """Move a finished file to its place in one step; readers see the old file or the new one."""
+        place = self._fs.Path(target)
+        place.getFileSystem(self._conf).mkdirs(place.getParent())
+        context = self._fs.FileContext.getFileContext(place.toUri() if "://" in target else self._fs.Path(f"file://{target}").toUri(), self._conf)
+        context.rename(self._fs.Path(source), place, self._overwrite)

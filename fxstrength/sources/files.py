@@ -123,9 +123,13 @@ def write_repaired_panel_csv(panel: DataFrame, path: str) -> None:
      .write.mode("overwrite").partitionBy("feed_id").csv(path, header=True))
 
 
-def write_training_csv(training: DataFrame, path: str) -> None:
-    """Features and labels with the training header, one folder per feed and side."""
+def training_file_columns() -> list[Column]:
     columns = ["eur", "gbp", "jpy", "aud", "chf", "nzd", "cad", "time_day", "time_diff",
                "res_eur", "res_gbp", "res_jpy", "res_aud", "res_chf", "res_nzd", "res_cad"]
-    (training.select(*[F.col(c).alias(h) for c, h in zip(columns, TRAINING_HEADER)], "feed_id", "side")
+    return [F.col(c).alias(h) for c, h in zip(columns, TRAINING_HEADER)]
+
+
+def write_training_csv(training: DataFrame, path: str) -> None:
+    """Features and labels with the training header, one folder per feed and side."""
+    (training.select(*training_file_columns(), "feed_id", "side")
      .write.mode("overwrite").partitionBy("feed_id", "side").csv(path, header=True))

@@ -162,41 +162,3 @@ def hourly_bar_counts(valid: DataFrame, allowance_hours: int = 2) -> DataFrame:
         F.count(F.when(~F.col("_on_time"), F.lit(1))).cast("long").alias("too_late"),
         F.min(F.when(F.col("_on_time"), F.col("received_at"))).alias("first_received"),
         F.max(F.when(F.col("_on_time"), F.col("received_at"))).alias("last_received"))
-
-
-def stream_hourly_counts(spark: SparkSession, source_dir: str, file_glob: str, out_dir: str,
-                         checkpoint_dir: str, allowance_hours: int = 2) -> None:
-    """Stream version: each micro-batch stores its per-(feed, pair, hour, minute) facts.
-
-    A minute's facts are whether it had an on-time line, how many late lines
-    and the on-time arrival range; they combine across batches by sum, min
-    and max, and a re-run micro-batch overwrites its own partition.
-    """
-    lines = bar_stream(spark, source_dir, file_glob)
-
-    def apply(batch: DataFrame, epoch_id: int) -> None:
-        valid = bar_source.valid_lines(batch)
-        window_start = hour_start(F.col("ts"))
-        deadline = F.timestamp_add("HOUR", F.lit(1 + allowance_hours), window_start)
-        on_time = F.col("received_at") <= deadline
-        facts = valid.groupBy("feed_id", "pair", window_start.alias("window_start"), "ts").agg(
-            F.max(on_time).alias("on_time"),
-            F.count(F.when(~on_time, F.lit(1))).alias("too_late"),
-            F.min(F.when(on_time, F.col("received_at"))).alias("first_received"),
-            F.max(F.when(on_time, F.col("received_at"))).alias("last_received"))
-        (facts.withColumn("batch", F.lit(epoch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch").parquet(out_dir))
-
-    query = (lines.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-
-
-def hourly_counts_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    facts = spark.read.parquet(out_dir)
-    return facts.groupBy("feed_id", "pair", "window_start").agg(
-        F.count_distinct(F.when(F.col("on_time"), F.col("ts"))).cast("long").alias("bars"),
-        F.sum("too_late").cast("long").alias("too_late"),
-        F.min("first_received").alias("first_received"),
-        F.max("last_received").alias("last_received"))
-

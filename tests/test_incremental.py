@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pandas as pd
@@ -17,6 +18,7 @@ from fxstrength.session import scratch_dir
 from fxstrength.sources import bars as bar_source
 from fxstrength.sources.parameters import M5, M30
 from fxstrength.streaming import ingest
+from fxstrength.streaming.hours import HourState
 from fxstrength.streaming.incremental import SignalState
 from fxstrength.streaming.trades import TradeState
 from tests.compare import assert_same_rows
@@ -53,13 +55,28 @@ def test_stream_resumes_after_restart_without_double_counts(spark, tmp_path):
     src = str(tmp_path / "src")
     first, second = inp.raw_bars.randomSplit([0.5, 0.5], seed=3)
     first.write.parquet(os.path.join(src, "part_a"))
-    out, ckpt = str(tmp_path / "facts"), str(tmp_path / "ckpt")
-    ingest.stream_hourly_counts(spark, os.path.join(src, "*"), "*.parquet", out, ckpt)
+    run_dir = str(tmp_path / "run")
+    stream_jobs.hour_state(spark, os.path.join(src, "*"), "*.parquet", run_dir)
     second.write.parquet(os.path.join(src, "part_b"))
-    ingest.stream_hourly_counts(spark, os.path.join(src, "*"), "*.parquet", out, ckpt)
-    got = ingest.hourly_counts_table(spark, out)
+    got = stream_jobs.hour_state(spark, os.path.join(src, "*"), "*.parquet", run_dir).counts()
     want = ingest.hourly_bar_counts(bar_source.valid_lines(inp.raw_bars))
-    assert_same_rows(got, want.toPandas())
+    assert_same_rows(got.drop("closed"), want.toPandas())
+
+
+def test_hours_close_once_the_allowance_has_passed(spark):
+    at = lambda text: dt.datetime.fromisoformat(f"2025-03-03 {text}")
+    line = lambda ts, received: (1, "EURUSD", at(ts), at(received))
+    valid = lambda *lines: spark.createDataFrame(lines, "feed_id long, pair string, ts timestamp_ntz, received_at timestamp_ntz")
+    state = HourState(spark, scratch_dir(spark, "hours"))
+    hours = lambda: {r.window_start.hour: (r.bars, r.too_late, r.closed) for r in state.counts().collect()}
+    state.apply(valid(line("10:01", "10:02"), line("10:01", "10:03"), line("12:59", "13:00")), "a")
+    assert hours() == {10: (1, 0, False), 12: (1, 0, False)}
+    state.apply(valid(line("10:59", "13:00"), line("13:00", "13:01"), line("10:02", "13:01")), "b")
+    assert hours() == {10: (2, 1, True), 12: (1, 0, False), 13: (1, 0, False)}
+    # Read late but received on time; then a batch that comes again.
+    state.apply(valid(line("10:30", "10:31")), "c")
+    state.apply(valid(line("10:31", "10:31")), "c")
+    assert hours()[10] == (3, 1, True)
 
 
 @pytest.fixture(scope="module")
