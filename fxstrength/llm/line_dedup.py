@@ -42,11 +42,13 @@ def drop_common_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Da
                .groupBy("_doc", "_row").agg(F.collect_set("_pos").alias("_dropped")))
     joined = docs.withColumn("_own", row).join(
         dropped, F.col("doc_id").eqNullSafe(F.col("_doc")) & F.col("_own").eqNullSafe(F.col("_row")), "left")
-    kept = F.filter(_lines(F.col("text")), lambda line, i: ~F.array_contains(F.col("_dropped"), i))
+    # Positions are compared as sets, so that the work grows with the lines, not with lines times dropped ones.
+    joined = joined.withColumn("_lines", _lines(F.col("text")))
+    kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_dropped")), lambda i: F.get(F.col("_lines"), i))
     text = F.when(F.col("_dropped").isNull(), F.coalesce("text", F.lit(""))).otherwise(F.concat_ws("\n", kept))
     return joined.select(
         *[text.alias(c) if c == "text" else F.col(c) for c in docs.columns if c not in ("n_lines", "n_dropped")],
-        F.size(_lines(F.col("text"))).cast("long").alias("n_lines"),
+        F.size("_lines").cast("long").alias("n_lines"),
         F.coalesce(F.size("_dropped"), F.lit(0)).cast("long").alias("n_dropped"))
 
 

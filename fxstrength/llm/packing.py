@@ -16,7 +16,6 @@ from __future__ import annotations
 import zlib
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -84,13 +83,13 @@ def pack(found: DataFrame, size: int = SEQUENCE_TOKENS, per_group: int = PIECES_
     """``found`` pieces with the sequence each goes to and its place there."""
     groups = max(1, -(-found.count() // per_group))
 
-    def group(key, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["doc_id", "piece", "ids_crc32"], kind="stable")
+    def group(key, rows):
+        rows = rows.drop_columns("_group").sort_by([(c, "ascending") for c in ("doc_id", "piece", "ids_crc32")])
         sequence, offset = sum_of_squares(rows["length"].to_numpy(), size)
-        return rows.drop(columns="_group").assign(sequence_id=sequence * groups + key[0], offset=offset)
+        return rows.append_column("sequence_id", pa.array(sequence * groups + key[0].as_py())).append_column("offset", pa.array(offset))
 
     dealt = found.withColumn("_group", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(groups)))
-    return dealt.groupBy("_group").applyInPandas(group, PIECES + ", sequence_id long, offset long")
+    return dealt.groupBy("_group").applyInArrow(group, PIECES + ", sequence_id long, offset long")
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -102,7 +103,11 @@ def test_common_lines_are_dropped_everywhere(docs, rows):
     assert Counter(map(tuple, line_dedup.digest(line_dedup.drop_common_lines(docs)).collect())) == want
 
 
-def test_language_model_base_and_gain(docs, rows):
+def test_language_model_base_and_gain(spark, rows):
+    # Made-up texts in which each word tells the next one, a fifth of them held out.
+    follows = [(1000 + i, " ".join(f"step{(i * 7 + k) % 90}" for k in range(80)), 7, 8, 9) for i in range(600)]
+    rows = rows + follows
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(3)
     scored = language_model.score_texts(docs).collect()
     counts = Counter()
     for doc_id, text, *_ in rows:
@@ -174,6 +179,20 @@ def test_token_ids_and_packing(docs, rows):
     assert len(places) <= -(-sum(r.length for r in packed) // 4096) + 1
 
 
+def test_packing_keeps_large_ids_beside_missing_ones(spark):
+    ids = [(1 << 60) + 1, (1 << 60) + 3, None]
+    found = spark.createDataFrame([(i, 0, 0, 5, 1) for i in ids], packing.PIECES)
+    assert {r.doc_id for r in packing.pack(found).collect()} == set(ids)
+
+
+def test_common_lines_of_very_long_texts(spark):
+    lines = "\n".join(f"line {i}" for i in range(30_000))
+    docs = spark.createDataFrame([(i, f"{lines}\nown {i}") for i in range(12)], "doc_id long, text string").repartition(4)
+    began = time.monotonic()
+    assert {r.text for r in line_dedup.drop_common_lines(docs).collect()} == {f"own {i}" for i in range(12)}
+    assert time.monotonic() - began < 60
+
+
 def test_token_counts_come_from_the_cache(docs, rows, tmp_path):
     from tokenizers import Tokenizer
 
