@@ -9,6 +9,7 @@ or stopped.
 from __future__ import annotations
 
 import itertools
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,11 +26,22 @@ from fxstrength.streaming.incremental import SignalState
 from fxstrength.streaming.trades import TradeState
 
 
+def state_of(spark: SparkSession, name: str, tables_dir: str, batches: dict[str, str], applied: Callable[[str], Iterable[str]]) -> str:
+    """The folder of the state that was built from these batches, or from some of them.
+
+    Lines never change after the day they arrive.  If they did, the tables are
+    others than before, and they get a state of their own.
+    """
+    root = state_dir(spark, name, tables_dir)
+    return next(f"{root}/{n}" for n in itertools.count() if set(applied(f"{root}/{n}")) <= set(batches.values()))
+
+
 def upsert_clean_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge bar lines into the clean table one arrival day at a time."""
     inp = Inputs(spark, tables_dir)
-    table_dir = state_dir(spark, "upsert_clean_bars", tables_dir)
-    ingest.apply_bar_batches(inp.raw_bars, table_dir)
+    batches = arrival_days(inp.raw_bars)
+    table_dir = state_of(spark, "upsert_clean_bars", tables_dir, batches, lambda root: ingest.applied_batches(spark, root))
+    ingest.apply_bar_batches(inp.raw_bars, table_dir, batches)
     return ingest.merged_clean_table(spark, table_dir)
 
 
@@ -56,16 +68,11 @@ def hour_state(spark: SparkSession, source_dir: str, file_glob: str, run_dir: st
 
 def daily_state(spark: SparkSession, tables_dir: str, preset: Preset, kind: type[SignalState] = SignalState,
                 most_days: int | None = None) -> SignalState:
-    """The state of a preset with every arrival day applied, or the next ``most_days``.
-
-    Lines never change after the day they arrive.  If they did, the folder holds
-    other data than before, and a state of its own is kept for it.
-    """
+    """The state of a preset with every arrival day applied, or the next ``most_days``."""
     inp = Inputs(spark, tables_dir)
     days = arrival_days(inp.raw_bars)
-    root = state_dir(spark, f"daily-{kind.__name__}-{preset.name}", tables_dir)
-    states = (kind(spark, f"{root}/{n}", inp.basket, preset) for n in itertools.count())
-    state = next(s for s in states if set(s.store.applied()) <= set(days.values()))
+    open_state = lambda root: kind(spark, root, inp.basket, preset)
+    state = open_state(state_of(spark, f"daily-{kind.__name__}-{preset.name}", tables_dir, days, lambda root: open_state(root).store.applied()))
     waiting = [day for day, batch in days.items() if batch not in state.store.applied()][:most_days]
     for day, lines in daily_batches(inp.raw_bars, waiting):
         state.apply(bar_source.valid_lines(lines), days[day], F.lit(day).cast("date"))

@@ -9,7 +9,7 @@ batch order.  Writing a batch's partition replaces it, so replaying a batch
 or re-running a micro-batch after a restart changes nothing.
 
 ``apply_bar_batches`` applies batches (calendar days of arrival) in order and
-records each applied day, so a stopped run resumes at the next day.
+records each applied one, so a stopped run resumes at the next day.
 ``stream_bar_lines`` does the same from a Structured Streaming source with a
 checkpoint, one segment per micro-batch.
 """
@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from fxstrength.functions.columns import hour_start
 from fxstrength.session import path_exists
 from fxstrength.sources import bars as bar_source
+from fxstrength.streaming.arrivals import daily_batches
 
 SEGMENTS = "segments"
 QUARANTINE = "quarantine"
@@ -67,14 +68,8 @@ def quarantine_table(spark: SparkSession, table_dir: str) -> DataFrame:
         *bar_source.QUARANTINE_COLUMNS)
 
 
-def arrival_days(raw: DataFrame) -> list[str]:
-    """Distinct calendar days of arrival, in order (one row per day reaches the driver)."""
-    days = raw.select(F.to_date("received_at").cast("string").alias("d")).distinct().orderBy("d").collect()
-    return [r["d"] for r in days]
-
-
-def _applied(spark: SparkSession, table_dir: str) -> set[str]:
-    """Days already applied, from the table's own record (a small Parquet table)."""
+def applied_batches(spark: SparkSession, table_dir: str) -> set[str]:
+    """Batches already applied, from the table's own record (a small Parquet table)."""
     path = os.path.join(table_dir, "_applied")
     if not path_exists(spark, path):
         return set()
@@ -85,24 +80,16 @@ def _mark_applied(spark: SparkSession, table_dir: str, day: str) -> None:
     spark.createDataFrame([(day,)], "day string").write.mode("append").parquet(os.path.join(table_dir, "_applied"))
 
 
-def apply_bar_batches(raw: DataFrame, table_dir: str, days: list[str] | None = None) -> list[str]:
-    """Apply the lines received on each day, in order, skipping days already applied.
+def apply_bar_batches(raw: DataFrame, table_dir: str, batches: dict[str, str]) -> None:
+    """Apply the lines of each arrival day in ``batches``, a name for each, skipping those already applied.
 
-    Returns the days applied in this call.  A day applied twice leaves the
-    table unchanged.
+    A day applied twice leaves the table unchanged.
     """
     spark = raw.sparkSession
-    days = arrival_days(raw) if days is None else days
-    done = _applied(spark, table_dir)
-    applied = []
-    for day in days:
-        if day in done:
-            continue
-        batch = raw.where(F.to_date("received_at") == F.lit(day).cast("date"))
-        _write_segment(batch, table_dir, f"day={day}")
-        _mark_applied(spark, table_dir, day)
-        applied.append(day)
-    return applied
+    done = applied_batches(spark, table_dir)
+    for day, lines in daily_batches(raw, [day for day, batch in batches.items() if batch not in done]):
+        _write_segment(lines, table_dir, f"day={day}")
+        _mark_applied(spark, table_dir, batches[day])
 
 
 def bar_stream(spark: SparkSession, source_dir: str, file_glob: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -135,15 +122,8 @@ def stream_bar_lines(spark: SparkSession, source_dir: str, file_glob: str, table
     committed micro-batch, and a micro-batch that is re-run after a failure
     rewrites its own segment, so no line is lost or applied twice.
     """
-    lines = bar_stream(spark, source_dir, file_glob, max_files_per_trigger)
-
-    def apply(batch: DataFrame, epoch_id: int) -> None:
-        _write_segment(batch, table_dir, f"batch={epoch_id:012d}")
-
-    query = (lines.writeStream.foreachBatch(apply)
-             .option("checkpointLocation", checkpoint_dir)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    run_stream(spark, source_dir, file_glob, checkpoint_dir,
+               lambda batch, epoch_id: _write_segment(batch, table_dir, f"batch={epoch_id:012d}"), max_files_per_trigger)
 
 
 def hourly_bar_counts(valid: DataFrame, allowance_hours: int = 2) -> DataFrame:

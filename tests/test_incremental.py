@@ -18,6 +18,7 @@ from fxstrength.session import scratch_dir
 from fxstrength.sources import bars as bar_source
 from fxstrength.sources.parameters import M5, M30
 from fxstrength.streaming import ingest
+from fxstrength.streaming.arrivals import arrival_days
 from fxstrength.streaming.hours import HourState
 from fxstrength.streaming.incremental import SignalState
 from fxstrength.streaming.trades import TradeState
@@ -29,10 +30,11 @@ from tests.made_feeds import bar_lines, write_tables
 def test_daily_upserts_equal_one_load_and_replay_changes_nothing(spark):
     inp = Inputs(spark, data_dir("odd"))
     table_dir = scratch_dir(spark, "upsert_test")
-    days = ingest.arrival_days(inp.raw_bars)
+    batches = arrival_days(inp.raw_bars)
+    days = list(batches)
     # Apply the later half first, then everything: order and replays do not matter.
-    ingest.apply_bar_batches(inp.raw_bars, table_dir, days[len(days) // 2:])
-    ingest.apply_bar_batches(inp.raw_bars, table_dir)
+    ingest.apply_bar_batches(inp.raw_bars, table_dir, {day: batches[day] for day in days[len(days) // 2:]})
+    ingest.apply_bar_batches(inp.raw_bars, table_dir, batches)
     expected = bar_source.clean_bars(inp.raw_bars).toPandas()
     assert_same_rows(ingest.merged_clean_table(spark, table_dir), expected)
     replay = days[0]
@@ -46,7 +48,10 @@ def test_daily_upserts_equal_one_load_and_replay_changes_nothing(spark):
 def test_stream_ingest_equals_clean_bars(spark):
     tables = data_dir("odd")
     got = stream_jobs.stream_clean_bars(spark, tables)
-    assert_same_rows(got, bar_source.clean_bars(Inputs(spark, tables).raw_bars).toPandas())
+    expected = bar_source.clean_bars(Inputs(spark, tables).raw_bars).toPandas()
+    assert_same_rows(got, expected)
+    for _ in range(2):
+        assert_same_rows(stream_jobs.upsert_clean_bars(spark, tables), expected)
 
 
 def test_stream_resumes_after_restart_without_double_counts(spark, tmp_path):
