@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fxstrength.operators.panel import CLOSES, PANEL_ORDER
@@ -70,6 +70,27 @@ def currency_strength_long(with_sma: DataFrame, basket: dict[str, Instrument], p
     return with_sma.select("feed_id", "ts", "synthetic", F.inline(parts))
 
 
+def cross_strength(sampled: DataFrame, basket: dict[str, Instrument], period: int) -> DataFrame:
+    """Strength of each currency, USD included, against all others, in percent.
+
+    Every pair of currencies has a rate, taken from their values in USD.  One
+    window pass averages all rates over the last ``period`` rows; a currency's
+    strength is its mean distance from these averages.
+    """
+    values = {"USD": F.lit(1.0)} | {
+        i.ccy: 1 / F.col(i.ccy.lower()) if i.usd_sign > 0 else F.col(i.ccy.lower()) for i in basket.values()}
+    rates = {(x, y): values[x] / values[y] for x in values for y in values if x != y}
+    averaged = trailing_window(sampled, ["feed_id"], PANEL_ORDER, period - 1, lambda w: [
+        F.avg(rate).over(w.rowsBetween(-(period - 1), 0)).alias(f"_{x}_{y}") for (x, y), rate in rates.items()])
+
+    def strength(ccy: str) -> Column:
+        distances = [100 * (rate - F.col(f"_{x}_{y}")) / F.col(f"_{x}_{y}") for (x, y), rate in rates.items() if x == ccy]
+        return sum(distances[1:], distances[0]) / len(distances)
+
+    return averaged.select("feed_id", "ts", "synthetic", F.inline(F.array(*[
+        F.struct(F.lit(ccy).alias("ccy"), strength(ccy).alias("strength")) for ccy in values])))
+
+
 def pair_strength(bars: DataFrame, basket: dict[str, Instrument], period: int, timeframe: int) -> DataFrame:
     """Strength of each basket pair on its own sampled bars (no alignment or repair)."""
     by_pair = {inst.pair: inst for inst in basket.values()}

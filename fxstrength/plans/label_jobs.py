@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxstrength.operators import equity as equity_ops
+from fxstrength.operators import event_study
 from fxstrength.operators import outcomes as outcome_ops
 from fxstrength.operators import training as training_ops
 from fxstrength.operators.signals import SIGNAL_COLUMNS
@@ -110,6 +111,12 @@ def signal_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _m5(spark, tables_dir).outcomes.select(*OUTCOME_OUTPUT)
 
 
+def signal_event_study(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each pair moves after an M5 signal, and after any other bar."""
+    lab = _m5(spark, tables_dir)
+    return event_study.event_study(event_study.later_moves(lab.bars), lab.signals, lab.inp.basket)
+
+
 def equity_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running profit in pips and drawdown of each feed's finished M5 trades."""
     lab = _m5(spark, tables_dir)

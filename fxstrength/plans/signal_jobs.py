@@ -122,6 +122,12 @@ def currency_strength(spark: SparkSession, tables_dir: str) -> DataFrame:
     return strength_ops.currency_strength_long(avgs, inp.basket, M30.period)
 
 
+def eight_currency_strength(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Strength of each of the eight currencies against the other seven, on M30 samples."""
+    inp = Inputs(spark, tables_dir)
+    return strength_ops.cross_strength(panel_ops.sample_timeframe(pipeline.repaired(inp), M30.timeframe), inp.basket, M30.period)
+
+
 def multi_timeframe_strength(spark: SparkSession, tables_dir: str) -> DataFrame:
     """USD basket strength for every distinct (timeframe, period) of the presets.
 

@@ -33,14 +33,16 @@ def tune(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be a shared file system.  When the setting is
-    absent (a local test session) a folder under the system temp directory is
+    On a cluster this must be a shared file system, and the setting is needed.
+    A local session without it gets a folder under the system temp directory,
     chosen once and recorded in the session, so later calls agree.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a folder that all machines of the cluster share")
         import tempfile
 
         root = tempfile.mkdtemp(prefix="fxstrength-ckpt-")

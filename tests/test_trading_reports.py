@@ -12,10 +12,12 @@ import pytest
 
 from fxstrength.operators.backfill import backfill_gaps
 from fxstrength.operators.equity import equity_curve
-from fxstrength.plans import label_jobs, preset_jobs
+from fxstrength.operators.panel import PANEL_ORDER
+from fxstrength.plans import file_jobs, label_jobs, pipeline, preset_jobs, signal_jobs, signal_sql
+from fxstrength.plans.inputs import Inputs
 from fxstrength.plans.publish import publish_run
-from fxstrength.sources.files import TRAINING_HEADER
-from tests.compare import assert_same_rows
+from fxstrength.sources.files import TRAINING_HEADER, write_repaired_panel_csv
+from tests.compare import assert_same_rows, duckdb_rows
 from tests.made_feeds import bar_lines, write_tables
 
 
@@ -41,6 +43,67 @@ def test_equity_of_labelled_trades(spark, tables):
     assert (got.drawdown >= 0).all() and (got.groupby("feed_id").pips.sum() == got.sort_values("exit_ts").groupby("feed_id").equity.last()).all()
 
 
+def test_moves_after_signals_and_other_bars(spark, tables):
+    inp = Inputs(spark, tables)
+    bars = inp.basket_bars.toPandas()
+    signals = signal_jobs.usd_signals_m5(spark, tables).toPandas()
+    want = []
+    for i in inp.basket.values():
+        own = bars[bars.pair == i.pair]
+        for h in (5, 15, 30, 60, 120, 240):
+            later = own[["feed_id", "ts", "close"]].assign(ts=own.ts - pd.Timedelta(minutes=h))
+            moved = own.merge(later, on=["feed_id", "ts"], suffixes=["", "_later"])
+            for side, way in (("buy", i.usd_sign), ("sell", -i.usd_sign)):
+                moved["move"] = way * (moved.close_later - moved.close) / i.pip
+                after = moved.merge(signals[signals.side == side][["feed_id", "ts"]]).move
+                want.append((side, i.pair, h, len(after), after.mean(), (after > 0).mean(), len(moved), moved.move.mean()))
+    got = label_jobs.signal_event_study(spark, tables)
+    assert sum(r[3] for r in want) > 100
+    assert_same_rows(got, pd.DataFrame(want, columns=got.columns))
+
+
+def test_each_currency_against_all_others(spark, tables):
+    inp = Inputs(spark, tables)
+    panel = pipeline.repaired(inp).where("minute(ts) % 30 = 0").toPandas().sort_values(["feed_id", *PANEL_ORDER])
+    values = {"USD": panel.eur * 0 + 1} | {i.ccy: panel[i.ccy.lower()] ** -i.usd_sign for i in inp.basket.values()}
+    want = []
+    for x in values:
+        distance = 0
+        for y in values.keys() - {x}:
+            rate = values[x] / values[y]
+            mean = rate.groupby(panel.feed_id).rolling(33, min_periods=1).mean().droplevel(0)
+            distance += 100 * (rate - mean) / mean / 7
+        want.append(panel[["feed_id", "ts", "synthetic"]].assign(ccy=x, strength=distance))
+    want = pd.concat(want)
+    assert (want.groupby(["feed_id", "ccy"]).strength.first() == 0).all()
+    assert_same_rows(signal_jobs.eight_currency_strength(spark, tables), want, key=["feed_id", "ts", "synthetic", "ccy"])
+
+
+@pytest.mark.parametrize("name", ["threshold_breaches", "breach_gaps", "usd_signals_m30", "signal_preview"])
+def test_signals_equal_their_sql_where_there_are_many(spark, tables, name):
+    want = duckdb_rows(getattr(signal_sql, f"{name.upper()}_SQL"), tables)
+    assert len(want) > 10
+    assert_same_rows(getattr(signal_jobs, name)(spark, tables), want)
+
+
+def test_signal_files_hold_every_signal(spark, tables):
+    want = duckdb_rows(signal_sql.SIGNAL_FILES_ROUNDTRIP_SQL, tables)
+    assert len(want) > 10
+    assert_same_rows(file_jobs.signal_files_roundtrip(spark, tables), want)
+
+
+def test_panel_files_are_in_time_order(spark, tables, tmp_path):
+    path = str(tmp_path / "panel")
+    panel = pipeline.repaired(Inputs(spark, tables))
+    write_repaired_panel_csv(panel.repartition(7), path)
+    for feed in (1, 2):
+        folder = os.path.join(path, f"feed_id={feed}")
+        parts = [pd.read_csv(os.path.join(folder, name)) for name in sorted(os.listdir(folder)) if name.startswith("part-")]
+        rows = pd.concat(parts)
+        assert len(rows) == panel.where(f"feed_id = {feed}").count()
+        assert list(zip(rows.time, rows.synthetic)) == sorted(zip(rows.time, rows.synthetic))
+
+
 def test_missing_minutes_take_the_median_of_the_other_feeds(spark):
     rng = np.random.default_rng(8)
     bars = [(feed, pair, dt.datetime(2025, 3, 7, 22) + dt.timedelta(minutes=m), 3.0 + feed, 1.0 + feed, 2.0 + feed + m / 1000)
