@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from fxstrength.llm.tables import id_and_text, map_batches
 from fxstrength.llm.words import SPACES, Words, mix, slices, span_hashes
+from fxstrength.session import cut_lineage
 
 MAX_LABELLED = 8_000
 TOXIC_FROM = 0.5
@@ -137,12 +138,19 @@ def learn(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED)
         for part in slices(batch, "text"):
             found, first = features(part.column("text"))
             yield pa.RecordBatch.from_arrays(
-                [part.column("_toxic"), pa.array([found[a:b].astype("<i8").tobytes() for a, b in zip(first, first[1:], strict=False)])],
-                ["toxic", "found"])
-
-    sample = map_batches(texts, rows, "toxic boolean, found binary").toArrow()
-    found = [np.frombuffer(x, "<i8") for x in sample["found"].to_pylist()]
-    return fit(found, np.array(sample["toxic"].to_pylist(), bool))
+                [part.column("_toxic"), pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(found))], ["toxic", "found"])
+
+    sample = cut_lineage(map_batches(texts, rows, "toxic boolean, found array<long>")
+                         .withColumn("text", F.monotonically_increasing_id()), "labelled-features")
+    n_toxic, n_clean = sample.select(F.count(F.when(F.col("toxic"), 1)), F.count(F.when(~F.col("toxic"), 1))).first()
+    # Only the features that mark toxic texts reach the driver, a few for each text.
+    single = sample.select("text", "toxic", F.explode("found").alias("feature"))
+    inside, outside = (F.count(F.when(F.col("toxic") == toxic, 1)) for toxic in (True, False))
+    marking = single.groupBy("feature").agg(inside.alias("inside"), outside.alias("outside")).where(
+        (F.col("inside") >= MIN_TEXTS) & ((F.col("inside") + 0.5) / (n_toxic + 1) / ((F.col("outside") + 0.5) / (n_clean + 1)) >= MIN_ODDS))
+    found = single.join(marking, "feature", "left_semi").groupBy("text").agg(F.sort_array(F.collect_list("feature")).alias("marks"))
+    marked = sample.select("text", "toxic").join(found, "text", "left").orderBy("text").select("toxic", "marks").collect()
+    return fit([np.array(r.marks or [], np.int64) for r in marked], np.array([r.toxic for r in marked], bool))
 
 
 def severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
