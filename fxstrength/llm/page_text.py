@@ -1,16 +1,20 @@
 """Main text of HTML pages, by a recurrent labeller of blocks.
 
 A page's blocks are read in order by a bidirectional LSTM.  Each block is given
-as its tag path (tags, class and id words, hashed), its hashed words, its length
-and its share of links; the label of a block thus depends on the whole page.
+as its tag path (tags, class and id words, hashed), the vectors of its hashed words,
+its length and its share of links; the label of a block thus depends on the whole page.
+A word's vector says how often menus, adverts, notices, forms, comments, side parts and
+footers use it; other words have none.
 The text is made of the blocks labelled main, joined by blank lines.
 
 The network is trained when first needed, in numpy, on made-up pages whose main
-text is known.  A null or empty page has an empty text.
+text is known.  A null or empty page has an empty text; repeated rows stay, each with its text.
 """
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from functools import cache, lru_cache
 from zlib import crc32
 
@@ -21,14 +25,14 @@ from pyspark.sql import functions as F
 
 from fxstrength.llm.page_blocks import Block, read_blocks
 from fxstrength.llm.page_layouts import MAIN, made_up_page
+from fxstrength.llm.page_phrases import COMMON, KINDS
 from fxstrength.llm.tables import map_batches
 from fxstrength.llm.words import slices
 
-PATH_SIZE, WORD_SIZE = 256, 16
-FIRST_CHARS = 80  # of a block, whose words are read; its length counts in full
-INPUTS = PATH_SIZE + WORD_SIZE + 5
+PATH_SIZE = 256
+INPUTS = PATH_SIZE + 2 * len(KINDS) + 5
 HIDDEN = 20
-PAGES, EPOCHS, BATCH = 1200, 12, 24
+PAGES, EPOCHS, BATCH = 2000, 8, 24
 
 
 @lru_cache(1 << 16)
@@ -37,12 +41,37 @@ def _path_buckets(path: tuple[tuple[str, ...], ...]) -> np.ndarray:
     return np.array(sorted({crc32(name.encode()) % PATH_SIZE for name in names}))
 
 
+_WORD = re.compile(r"[^\W\d_]+|©")
+
+
+def _hash(word: str) -> int:
+    return crc32(word.encode("utf-8", "replace"))
+
+
+@cache
+def _word_vectors() -> dict[int, np.ndarray]:
+    """By a word's hash, the share of each kind of part among the phrases with it."""
+    uses = Counter((_hash(word), k) for k, languages in enumerate(KINDS.values()) for phrases in languages
+                   for phrase in phrases for word in set(_WORD.findall(phrase.lower())) - set(COMMON))
+    vectors = {word: np.zeros(len(KINDS), np.float32) for word, _ in uses}
+    for (word, k), n in uses.items():
+        vectors[word][k] = n
+    return {word: vector / vector.sum() for word, vector in vectors.items()}
+
+
+@lru_cache(1 << 16)
+def _word_vector(word: str) -> np.ndarray | None:
+    return _word_vectors().get(_hash(word))
+
+
 def describe(block: Block, x: np.ndarray) -> None:
     """Write a block as numbers to ``x``, which holds zeros."""
     x[_path_buckets(block.path)] = 1
-    words = block.text[:FIRST_CHARS].split()
-    for word in words:
-        x[PATH_SIZE + crc32(word.encode("utf-8", "replace")) % WORD_SIZE] += 1 / len(words)
+    words = _WORD.findall(block.text.lower())
+    known = [vector for word in words if (vector := _word_vector(word)) is not None]
+    if known:
+        said = np.sum(known, axis=0)
+        x[PATH_SIZE:-5] = np.concatenate([2 * said / len(words), np.minimum(said, 4) / 4])
     n = len(block.text)
     x[-5:] = np.log1p(n) / 6, n < 25, n > 200, block.linked / n, block.text[-1] in ".!?:"
 

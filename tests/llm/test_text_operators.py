@@ -19,6 +19,7 @@ from fxstrength.llm import (fingerprints, language_model, line_dedup, packing, p
                             shingle_join, token_counts, toxicity)
 from fxstrength.llm.packed import squeeze
 from fxstrength.llm.page_blocks import read_blocks
+from fxstrength.llm.page_layouts import MAIN, made_up_page
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, size long, ref long, block int"  # with names that the operators use inside
@@ -261,6 +262,34 @@ def test_main_text_of_pages(spark):
     assert got == {1: "A & b\n\nFirst long paragraph of it.\n\nSecond one here.", 2: "", 3: ""}
 
 
+ARTICLE = ["Flood in the old town", "The river rose by two metres overnight and flooded the old town.",
+           "Volunteers filled sandbags until dawn while the fire brigade pumped water out of cellars near the bridge.",
+           "The mayor said that repairs would take months and asked the state for help. Schools stay closed until Thursday."]
+BODY = f"<h1>{ARTICLE[0]}</h1>" + "".join(f"<p>{text}</p>" for text in ARTICLE[1:])
+
+
+@pytest.mark.parametrize("page", [  # made up for the test, with parts that only their words or places tell from the article
+    f"<div><a href=/>Home</a> <a href=/n>News</a></div><div>{BODY}</div><div>Buy cheap running shoes now, 40% off!</div><div>© 2023 Daily Post</div>",
+    f"<nav><a href=/>Home</a></nav><div>{BODY}</div><div>Bob: Great article, thanks for writing this!</div><div>Jane: I agree with Bob, well said.</div>",
+    f"<table><tr><td><a href=/>Home</a><br><a href=/a>Archive</a></td><td>{BODY}</td></tr></table>",
+    f"<div>This site uses cookies. <button>OK</button></div><div>{BODY}</div><div><p>Get our newsletter</p><p>Enter your email</p></div>",
+    f"<article>{BODY}<p>All rights reserved.</p></article><footer>Imprint</footer>"])
+def test_words_and_places_tell_the_article_from_other_parts(page):
+    blocks = read_blocks(f"<html><body>{page}</body></html>")
+    main = [block.text for block, chosen in zip(blocks, page_text.trained_labeller().label([blocks])[0], strict=True) if chosen]
+    assert main == ARTICLE + ["All rights reserved."] * ("All rights" in page)
+
+
+def test_labels_of_held_out_pages():
+    rng = np.random.default_rng(99)
+    pages = [read_blocks(made_up_page(rng)) for _ in range(300)]
+    truth = [block.text.startswith(MAIN) for page in pages for block in page]
+    for page in pages:
+        for block in page:
+            block.text = block.text.removeprefix(MAIN) or "."
+    assert np.mean(np.concatenate(page_text.trained_labeller().label(pages)) == truth) > 0.99
+
+
 @pytest.mark.parametrize("html, want", [  # made up for the test
     ("<head><title>no</title><p>One.<p>Two.", ["One.", "Two."]),
     ("<head><title>no</title><noscript><img src=x></noscript></head>One.", ["One."]),
