@@ -34,7 +34,7 @@ def _text(rng, low: int, high: int) -> str:
     n = int(np.exp(rng.uniform(np.log(low), np.log(high))))
     letters = rng.integers(97, 123, 8 * n).astype(np.uint8).tobytes().decode()
     common, telling, chance = rng.integers(len(COMMON), size=n), rng.integers(len(TELLING), size=n), rng.random(n)
-    words = [COMMON[common[i]] if chance[i] < 0.4 else TELLING[telling[i]] if chance[i] > 0.98 else letters[8 * i:8 * i + rng.integers(1, 9)] for i in range(n)]
+    words = [COMMON[common[i]] if chance[i] < 0.4 else TELLING[telling[i]] if chance[i] > 0.96 else letters[8 * i:8 * i + rng.integers(1, 9)] for i in range(n)]
     return " ".join(words).capitalize() + rng.choice([".", "", "?", "."])
 
 
@@ -98,7 +98,7 @@ def _article(rng) -> str:
             parts.append(_aside(rng, [ADVERTS, SIDES, FORMS, NOTICES][rng.integers(4)]))
         elif choice < 0.21:
             parts.append(_wrap("table", "".join(_wrap("tr", "".join(_wrap("td", MAIN + _text(rng, 1, 4)) for _ in range(3))) for _ in range(3))))
-        elif choice < 0.25 and element not in PLAIN:  # such as a line on the article's licence
+        elif choice < 0.28 and element not in PLAIN:  # such as a line on the article's licence
             parts.append(_wrap("p", MAIN + _says(rng, "footer")))
         else:
             parts.append(paragraph())

@@ -6,6 +6,7 @@ Per kind of part, one line for each of English, German, French and Spanish; phra
 
 COMMON = """
 the of and to in is that it was for on with as be at by this had not are but from or have an they which one you were her all she there
+here now more new other would will can out up about what when who time only some may next first two your my
 der die und das den von zu mit sich des auf für ist im dem nicht ein eine als auch es an werden aus er hat dass sie nach wird bei
 de la le et les des en un une du que est pour qui dans par plus pas au sur ne se ce il sont avec ou son
 el los del las una por con para como más pero sus al lo este sí porque esta entre cuando muy sin sobre también
