@@ -70,12 +70,13 @@ def currency_strength_long(with_sma: DataFrame, basket: dict[str, Instrument], p
     return with_sma.select("feed_id", "ts", "synthetic", F.inline(parts))
 
 
-def cross_strength(sampled: DataFrame, basket: dict[str, Instrument], period: int) -> DataFrame:
+def cross_strengths(sampled: DataFrame, basket: dict[str, Instrument], period: int) -> DataFrame:
     """Strength of each currency, USD included, against all others, in percent.
 
     Every pair of currencies has a rate, taken from their values in USD.  One
     window pass averages all rates over the last ``period`` rows; a currency's
-    strength is its mean distance from these averages.
+    strength is its mean distance from these averages.  ``currencies`` lists
+    (ccy, strength, value) in alphabetical order.
     """
     values = {"USD": F.lit(1.0)} | {
         i.ccy: 1 / F.col(i.ccy.lower()) if i.usd_sign > 0 else F.col(i.ccy.lower()) for i in basket.values()}
@@ -87,8 +88,13 @@ def cross_strength(sampled: DataFrame, basket: dict[str, Instrument], period: in
         distances = [100 * (rate - F.col(f"_{x}_{y}")) / F.col(f"_{x}_{y}") for (x, y), rate in rates.items() if x == ccy]
         return sum(distances[1:], distances[0]) / len(distances)
 
-    return averaged.select("feed_id", "ts", "synthetic", F.inline(F.array(*[
-        F.struct(F.lit(ccy).alias("ccy"), strength(ccy).alias("strength")) for ccy in values])))
+    return averaged.select("feed_id", "ts", "synthetic", F.array(*[
+        F.struct(F.lit(ccy).alias("ccy"), strength(ccy).alias("strength"), values[ccy].alias("value")) for ccy in sorted(values)]).alias("currencies"))
+
+
+def cross_strength(sampled: DataFrame, basket: dict[str, Instrument], period: int) -> DataFrame:
+    """``cross_strengths`` with one row per sample and currency."""
+    return cross_strengths(sampled, basket, period).select("feed_id", "ts", "synthetic", F.inline("currencies")).drop("value")
 
 
 def pair_strength(bars: DataFrame, basket: dict[str, Instrument], period: int, timeframe: int) -> DataFrame:

@@ -12,11 +12,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fxstrength.functions.columns import minute_of_day
+from fxstrength.functions.columns import elapsed_minutes, minute_of_day
+from fxstrength.operators.panel import PANEL_ORDER
 from fxstrength.operators.sequence import number_rows
+from fxstrength.operators.signals import breach_side
 from fxstrength.sources.parameters import TRAINING_CCYS, Instrument
 
 FEATURES = [c.lower() for c in TRAINING_CCYS]
@@ -58,6 +60,26 @@ def signal_features(signals: DataFrame, keys: Sequence[str] = ("feed_id",)) -> D
     )
 
 
+def minutes_since_breach(strength: DataFrame, threshold: float) -> DataFrame:
+    """Every strength row once per side, with ``gap_minutes`` since that side's latest breach before it.
+
+    The latest breach may lie any time back, so each day looks among its own rows
+    and a small table of days carries the latest one from day to day.
+    """
+    own = ["feed_id", "_day"]
+    before = Window.partitionBy(*own).orderBy(*PANEL_ORDER).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("feed_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    sides = ["buy", "sell"]
+    breach = {side: F.when(breach_side(F.col("basket"), threshold) == side, F.col("ts")) for side in sides}
+    rows = strength.withColumn("_day", F.to_date("ts"))
+    days = rows.groupBy(*own).agg(*[F.max(breach[side]).alias(side) for side in sides]).select(
+        *own, *[F.max(side).over(earlier).alias(f"_{side}_earlier") for side in sides])
+    latest = rows.select("*", *[F.max(breach[side]).over(before).alias(f"_{side}") for side in sides]).join(days, own)
+    return latest.select(*strength.columns, F.inline(F.array(*[
+        F.struct(F.lit(side).alias("side"), elapsed_minutes(F.coalesce(f"_{side}", f"_{side}_earlier"), F.col("ts")).alias("gap_minutes"))
+        for side in sides])))
+
+
 def training_table(signals: DataFrame, matrix: DataFrame, keys: Sequence[str] = ("feed_id",)) -> DataFrame:
     """Features and labels of every complete signal, matched by signal time."""
     keys = list(keys)

@@ -56,13 +56,16 @@ def import_bar_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bars.read_clean_table(spark, clean_path).drop("tick_volume")
 
 
-def backfill_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Minutes that a feed lacks, with the median prices of the feeds that quoted them."""
-    inp = Inputs(spark, tables_dir)
+def all_basket_bars(inp: Inputs) -> DataFrame:
+    """Bars of the basket pairs from both the bar table and the bar files, materialised."""
     columns = ["feed_id", "pair", "ts", "high", "low", "close"]
     pairs = F.col("pair").isin([i.pair for i in inp.basket.values()])
-    raw = parse_bar_text(read_table(spark, tables_dir, FILE_LINES))
+    raw = parse_bar_text(read_table(inp.spark, inp.tables_dir, FILE_LINES))
     imported = bars.latest_version(bars.valid_lines(raw).where(pairs), several_files=True).select(*columns)
     clean = inp.basket_bars.select(*columns)
-    return backfill.backfill_gaps(cut_lineage(
-        clean.unionByName(imported.join(clean, ["feed_id", "pair", "ts"], "left_anti")), "all-bars"))
+    return cut_lineage(clean.unionByName(imported.join(clean, ["feed_id", "pair", "ts"], "left_anti")), "all-bars")
+
+
+def backfill_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minutes that a feed lacks, with the median prices of the feeds that quoted them."""
+    return backfill.backfill_gaps(all_basket_bars(Inputs(spark, tables_dir)))
