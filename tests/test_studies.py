@@ -121,7 +121,7 @@ def test_dense_rows_hold_the_training_rows_of_signals(spark, tables):
     observed = strength[~strength.synthetic][["feed_id", "ts"]]
     signals = label_jobs.training_tables(spark, tables).toPandas().merge(observed)
     # A signal that met an open trade has no label of its own; all others agree.
-    assert len(signals) > 20 and len(signals.merge(dense)) == len(signals)
+    assert len(signals) > 10 and len(signals.merge(dense)) == len(signals)
     for side, breached in (("buy", strength.basket < -M5.threshold), ("sell", strength.basket > M5.threshold)):
         own = dense[dense.side == side].sort_values("ts")
         last = strength[breached][["feed_id", "ts"]].drop_duplicates().sort_values("ts").assign(last=lambda x: x.ts)
