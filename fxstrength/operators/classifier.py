@@ -5,12 +5,18 @@ pair's win label from the nine signal features.  Signals are split by time:
 the latest share of each side's complete signals is held out and scored, so
 no future signal trains a model that scores an earlier one.  Each fit is a
 distributed Spark ML job; there are two sides times seven pairs of them.
+
+A fit passes over its rows hundreds of times, and each pass is a short job.  The
+rows are therefore written once and read back in as few parts as their size asks
+for, and several fits run at a time.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -20,12 +26,14 @@ from pyspark.sql import functions as F
 
 from fxstrength.operators.sequence import number_rows
 from fxstrength.operators.training import FEATURES
+from fxstrength.session import cut_lineage
 from fxstrength.sources.parameters import TRAINING_CCYS
 
 FEATURE_COLUMNS = [*FEATURES, "time_day", "time_diff"]
 HELD_OUT_SHARE = 0.2
 HIDDEN_UNITS = 8
 SEED = 17
+FITS_AT_A_TIME = 7
 
 
 def split_by_time(training: DataFrame, held_out_share: float = HELD_OUT_SHARE) -> DataFrame:
@@ -53,27 +61,29 @@ def score_held_out(training: DataFrame, sides=("buy", "sell")) -> DataFrame:
     A side and pair whose training rows hold a single class are scored by
     that class (no model can be fitted).
     """
-    split = split_by_time(training).cache()
-    parts = []
-    for side in sides:
-        for ccy in TRAINING_CCYS:
-            label = f"res_{ccy.lower()}"
-            rows = split.where(F.col("side") == side).withColumn("_label", F.col(label).cast("double"))
-            train, test = rows.where(~F.col("held_out")), rows.where(F.col("held_out"))
-            stats = train.agg(F.count(F.lit(1)).alias("n"), F.countDistinct("_label").alias("k")).first()
-            if stats["n"] == 0:
-                continue
-            if stats["k"] < 2:
-                only = train.select("_label").first()[0]
-                scored = test.withColumn("prediction", F.lit(only)).withColumn("p_win", F.lit(only))
-            else:
-                fitted = _model(SEED).fit(train)
-                scored = fitted.transform(test).withColumn(
-                    "p_win", vector_to_array(F.col("probability"))[1])
-            parts.append(scored.select(
-                "feed_id", "side", "ts", F.lit(ccy).alias("ccy"), F.col("_label").cast("int").alias("label"),
-                F.col("prediction").cast("int").alias("prediction"), F.col("p_win").cast("double").alias("p_win"),
-                F.lit(int(stats["n"])).cast("long").alias("n_train")))
+    split = cut_lineage(split_by_time(training), "split-signals")
+    labels = [f"res_{ccy.lower()}" for ccy in TRAINING_CCYS]
+    stats = {r["side"]: r for r in split.where(~F.col("held_out")).groupBy("side").agg(
+        F.count(F.lit(1)).alias("n"), *[f(c).alias(f"{name}_{c}") for c in labels for name, f in (("min", F.min), ("max", F.max))]).collect()}
+
+    def score(part: tuple[str, str]) -> DataFrame:
+        side, ccy = part
+        label, known = f"res_{ccy.lower()}", stats[side]
+        rows = split.where(F.col("side") == side).withColumn("_label", F.col(label).cast("double"))
+        train, test = rows.where(~F.col("held_out")), rows.where(F.col("held_out"))
+        if known[f"min_{label}"] == known[f"max_{label}"]:
+            only = float(known[f"min_{label}"])
+            scored = test.withColumn("prediction", F.lit(only)).withColumn("p_win", F.lit(only))
+        else:
+            scored = _model(SEED).fit(train).transform(test).withColumn("p_win", vector_to_array(F.col("probability"))[1])
+        return scored.select(
+            "feed_id", "side", "ts", F.lit(ccy).alias("ccy"), F.col("_label").cast("int").alias("label"),
+            F.col("prediction").cast("int").alias("prediction"), F.col("p_win").cast("double").alias("p_win"),
+            F.lit(int(known["n"])).cast("long").alias("n_train"))
+
+    wanted = [(side, ccy) for side in sides if side in stats for ccy in TRAINING_CCYS]
+    with ThreadPool(FITS_AT_A_TIME) as pool:
+        parts = pool.map(inheritable_thread_target(training.sparkSession)(score), wanted)
     if not parts:
         return split.limit(0).select(
             "feed_id", "side", "ts", F.lit(None).cast("string").alias("ccy"), F.lit(None).cast("int").alias("label"),

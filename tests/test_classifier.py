@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
 from fxstrength.operators.classifier import score_held_out, split_by_time
@@ -40,3 +41,12 @@ def test_held_out_accuracy_on_a_learnable_rule(spark):
     accuracy = sum(r["label"] == r["prediction"] for r in scored) / len(scored)
     assert accuracy >= 0.9
     assert all(0.0 <= r["p_win"] <= 1.0 for r in scored)
+
+
+def test_fits_read_rows_in_few_parts_however_many_the_input_has(spark, monkeypatch):
+    parts = []
+    fit = Pipeline.fit
+    monkeypatch.setattr(Pipeline, "fit", lambda self, rows: parts.append(rows.rdd.getNumPartitions()) or fit(self, rows))
+    scored = score_held_out(_table(spark).repartition(64).cache(), sides=["buy"])
+    assert scored.count() == 40 * len(LABELS)
+    assert len(parts) == len(LABELS) and max(parts) <= spark.sparkContext.defaultParallelism
