@@ -18,6 +18,8 @@ quirks are kept because the signals are defined on this panel.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +35,7 @@ PREV_CLOSES = [f"prev_{c}" for c in CLOSES]
 PANEL_ORDER = ["ts", "synthetic", "source_ts"]
 
 
-def align_panel(clean: DataFrame, basket: dict[str, Instrument]) -> DataFrame:
+def align_panel(clean: DataFrame, basket: dict[str, Instrument], keys: Sequence[str] = ("feed_id",)) -> DataFrame:
     """One row per feed and minute at which all seven basket pairs have a bar.
 
     A single hash aggregate on (feed, minute) pivots the seven closes into
@@ -50,18 +52,18 @@ def align_panel(clean: DataFrame, basket: dict[str, Instrument]) -> DataFrame:
         complete = cond if complete is None else complete & cond
     return (
         clean.where(F.col("pair").isin(list(by_pair)))
-        .groupBy("feed_id", "ts")
+        .groupBy(*keys, "ts")
         .agg(*closes)
         .where(complete)
-        .select("feed_id", "ts", minute_of_hour(F.col("ts")).alias("minute"), *CLOSES)
+        .select(*keys, "ts", minute_of_hour(F.col("ts")).alias("minute"), *CLOSES)
     )
 
 
-def previous_row(aligned: DataFrame) -> DataFrame:
+def previous_row(aligned: DataFrame, keys: Sequence[str] = ("feed_id",)) -> DataFrame:
     """Each aligned row with the previous aligned row of its feed (any distance back)."""
     carried = ["ts", "minute", *CLOSES]
     return trailing_window(
-        aligned, ["feed_id"], ["ts"], 1,
+        aligned, keys, ["ts"], 1,
         lambda w: [F.lag(c).over(w).alias(f"prev_{c}") for c in carried],
     )
 
@@ -80,29 +82,29 @@ def find_gaps(previous: DataFrame) -> DataFrame:
     return previous.where(gap_condition(F.col("minute"), F.col("prev_minute")))
 
 
-def interpolate_gaps(gaps: DataFrame) -> DataFrame:
+def interpolate_gaps(gaps: DataFrame, keys: Sequence[str] = ("feed_id",)) -> DataFrame:
     """One midpoint row per gap at the skipped mark of the current row's hour."""
     fill_ts = set_minute(F.col("ts"), grid_minute(F.col("prev_minute")))
     return gaps.select(
-        "feed_id",
+        *keys,
         fill_ts.alias("ts"),
         F.col("ts").alias("source_ts"),
         *[((F.col(c) + F.col(f"prev_{c}")) / 2).alias(c) for c in CLOSES],
     )
 
 
-def repaired_panel(aligned: DataFrame) -> DataFrame:
+def repaired_panel(aligned: DataFrame, keys: Sequence[str] = ("feed_id",)) -> DataFrame:
     """Observed rows plus midpoint fills, with ``synthetic`` and ``source_ts``.
 
     ``source_ts`` is the row's own time for observed rows and the current
     row's time for fills; it only breaks ties in the row order.
     """
-    fills = interpolate_gaps(find_gaps(previous_row(aligned)))
-    observed = aligned.select("feed_id", "ts", F.col("ts").alias("source_ts"), *CLOSES)
+    fills = interpolate_gaps(find_gaps(previous_row(aligned, keys)), keys)
+    observed = aligned.select(*keys, "ts", F.col("ts").alias("source_ts"), *CLOSES)
     return (
         observed.withColumn("synthetic", F.lit(False))
         .unionByName(fills.withColumn("synthetic", F.lit(True)))
-        .select("feed_id", "ts", "synthetic", "source_ts", *CLOSES)
+        .select(*keys, "ts", "synthetic", "source_ts", *CLOSES)
     )
 
 

@@ -20,7 +20,7 @@ from fxstrength.sources import bars as bar_source
 from fxstrength.sources.parameters import M5, M30, Preset
 from fxstrength.sources.tables import BARS
 from fxstrength.streaming import ingest
-from fxstrength.streaming.arrivals import arrival_days, daily_batches
+from fxstrength.streaming.arrivals import arrival_days, grouped_batches
 from fxstrength.streaming.hours import HourState
 from fxstrength.streaming.incremental import SignalState
 from fxstrength.streaming.trades import TradeState
@@ -74,8 +74,9 @@ def daily_state(spark: SparkSession, tables_dir: str, preset: Preset, kind: type
     open_state = lambda root: kind(spark, root, inp.basket, preset)
     state = open_state(state_of(spark, f"daily-{kind.__name__}-{preset.name}", tables_dir, days, lambda root: open_state(root).store.applied()))
     waiting = [day for day, batch in days.items() if batch not in state.store.applied()][:most_days]
-    for day, lines in daily_batches(inp.raw_bars, waiting):
-        state.apply(bar_source.valid_lines(lines), days[day], F.lit(day).cast("date"))
+    for group, lines in grouped_batches(inp.raw_bars, waiting, state.together):
+        place = F.array_position(F.array(*map(F.lit, group)), F.to_date("received_at").cast("string")) - 1
+        state.apply_together(bar_source.valid_lines(lines), [days[day] for day in group], place, group)
     return state
 
 

@@ -12,6 +12,8 @@ number, so vendor corrections appended later replace the first version.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -94,7 +96,8 @@ def version_order(received_at: Column, line_no: Column) -> Column:
             + line_no.cast("decimal(38,0)")).cast("decimal(38,0)")
 
 
-def latest_version(valid: DataFrame, keep_file_name: bool = False, several_files: bool = False) -> DataFrame:
+def latest_version(valid: DataFrame, keep_file_name: bool = False, several_files: bool = False,
+                   keys: Sequence[str] = ("feed_id",)) -> DataFrame:
     """One bar per (feed, pair, minute): latest arrival, then larger line number.
 
     A hash aggregate of ``max_by`` over ``version_order``: it combines
@@ -110,9 +113,9 @@ def latest_version(valid: DataFrame, keep_file_name: bool = False, several_files
         fields.append("file_name")
     return (
         valid.withColumn("_order", order)
-        .groupBy("feed_id", "pair", "ts")
+        .groupBy(*keys, "pair", "ts")
         .agg(*[F.max_by(c, "_order").alias(c) for c in fields])
-        .select("feed_id", "pair", "ts", *fields)
+        .select(*keys, "pair", "ts", *fields)
     )
 
 

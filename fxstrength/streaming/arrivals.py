@@ -19,11 +19,18 @@ def arrival_days(raw: DataFrame) -> dict[str, str]:
 
 def daily_batches(raw: DataFrame, days: list[str]) -> Iterator[tuple[str, DataFrame]]:
     """The lines of each of ``days``, read once and written by day."""
+    for (day,), lines in grouped_batches(raw, days, 1):
+        yield day, lines
+
+
+def grouped_batches(raw: DataFrame, days: list[str], together: int) -> Iterator[tuple[list[str], DataFrame]]:
+    """As ``daily_batches``, with up to ``together`` days and their lines at a time."""
     if not days:
         return
     path = scratch_dir(raw.sparkSession, "arrivals")
     arrived = F.to_date("received_at").cast("string")
     (raw.where(arrived.isin(days)).withColumn("arrived_on", arrived).repartition("arrived_on", "feed_id", "file_name")
      .write.partitionBy("arrived_on").parquet(path))
-    for day in days:
-        yield day, raw.sparkSession.read.schema(raw.schema).parquet(f"{path}/arrived_on={day}")
+    for start in range(0, len(days), together):
+        group = days[start:start + together]
+        yield group, raw.sparkSession.read.schema(raw.schema).parquet(*[f"{path}/arrived_on={day}" for day in group])

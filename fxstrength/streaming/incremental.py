@@ -17,6 +17,9 @@ A batch changes few days, late bars included, and only these are worked on:
 3. Signals depend on the breach before, however long ago.  Breaches are few, so
    those of the feeds that changed are compared in one pass.
 
+Many batches that wait are worked on together: every step runs once for all of them,
+on each feed as each batch leaves it, and each batch gets its own version of the tables.
+
 Row numbers are not stored.  A row's number is its place in the day plus the rows
 of all earlier days, so a late bar renumbers later rows without touching them.
 """
@@ -35,7 +38,7 @@ from fxstrength.operators.signals import SIGNAL_COLUMNS
 from fxstrength.session import cut_lineage
 from fxstrength.sources import bars as bar_source
 from fxstrength.sources.parameters import Instrument, Preset
-from fxstrength.streaming.versions import DAY, DayVersions
+from fxstrength.streaming.versions import DAY, VERSION, DayVersions
 
 _doubles = lambda names: ", ".join(f"{c} double" for c in names)
 STRENGTHS = [f"{c}_strength" for c in CLOSES]
@@ -49,6 +52,9 @@ SCHEMAS = {
     "changes": "feed_id long, day date, side string, ts timestamp_ntz, change string, basket double",
 }
 SIGNAL = ["feed_id", "side", "ts"]
+# A feed as one batch leaves it is a series of its own.
+SERIES = ["feed_id", VERSION]
+SERIES_DAY = [*SERIES, "day"]
 
 
 def _with_day(rows: DataFrame) -> DataFrame:
@@ -58,28 +64,35 @@ def _with_day(rows: DataFrame) -> DataFrame:
 class SignalState:
     """The stored tables of one preset, updated batch by batch."""
 
+    # Batches worked on together at most.
+    together = 64
+
     def __init__(self, spark: SparkSession, root: str, basket: dict[str, Instrument], preset: Preset, more_schemas: dict[str, str] | None = None):
         self.basket, self.preset = basket, preset
         self.store = DayVersions(spark, root, SCHEMAS | (more_schemas or {}))
 
-    def apply(self, valid: DataFrame, batch: str, arrived_on: Column | None = None) -> None:
-        """Merge a batch's valid lines; a batch that was applied before changes nothing.
+    def apply(self, valid: DataFrame, batch: str) -> None:
+        """Merge a batch's valid lines; a batch that was applied before changes nothing."""
+        if batch not in self.store.applied():
+            self.apply_together(valid, [batch], F.lit(0))
 
-        ``arrived_on`` is the day under which changes of signals are logged, if at
-        all; one batch may hold each day.
+    def apply_together(self, valid: DataFrame, batches: list[str], place: Column, arrived_on: list[str] | None = None) -> None:
+        """Merge the valid lines of new batches in few passes, leaving the tables as each batch makes them.
+
+        ``place`` gives a line's batch by its place in ``batches``.  Changes of signals
+        are logged under the days ``arrived_on``, one per batch, if at all.
         """
-        if batch in self.store.applied():
-            return
-        self.store.begin(batch)
-        changed_bars = self._merge_bars(valid)
+        first = self.store.begin(*batches)
+        changed_bars = self._merge_bars(valid.withColumn(VERSION, (place + first).cast("int")))
         if not changed_bars.isEmpty():
-            self._follow(changed_bars, arrived_on)
+            day = arrived_on and F.element_at(F.array(*[F.lit(d).cast("date") for d in arrived_on]), F.col(VERSION) - first + 1)
+            self._follow(changed_bars, day)
         self.store.commit()
 
     def _follow(self, changed_bars: DataFrame, arrived_on: Column | None) -> None:
-        panel_days = self._repair_panel(changed_bars.select(*DAY).distinct())
-        feeds = self._score(panel_days)
-        signal_changes = self._compare_signals(feeds)
+        panel_days = self._repair_panel(cut_lineage(changed_bars.select(*SERIES_DAY).distinct(), "touched-days"))
+        series = self._score(panel_days)
+        signal_changes = self._compare_signals(series)
         if arrived_on is not None:
             logged = signal_changes.withColumn("day", arrived_on)
             self.store.replace("changes", logged, logged)
@@ -89,70 +102,87 @@ class SignalState:
         """Further tables that follow from the bars and signals just changed."""
 
     def _merge_bars(self, valid: DataFrame) -> DataFrame:
-        """Store the batch's bars where they are newer; returns the minutes whose prices changed."""
+        """Store the batches' bars where they are newer; returns the minutes whose prices changed."""
         pairs = [i.pair for i in self.basket.values()]
-        arrived = cut_lineage(_with_day(bar_source.latest_version(valid.where(F.col("pair").isin(pairs)))), "arrived")
-        days = arrived.select(*DAY).distinct()
-        stored = self.store.read("bars").join(days, DAY, "left_semi")
-        merged = self.store.replace("bars", _with_day(bar_source.latest_version(stored.unionByName(arrived))), days)
-        prices = ["feed_id", "day", "pair", "ts", "high", "low", "close"]
-        return cut_lineage(merged.join(stored, prices, "left_anti").select("feed_id", "day", "pair", "ts"), "changed")
+        arrived = cut_lineage(_with_day(bar_source.latest_version(valid.where(F.col("pair").isin(pairs)), keys=SERIES)), "arrived")
+        days = cut_lineage(arrived.select(*SERIES_DAY).distinct(), "arrived-days")
+        stored = self.store.read_as_of("bars", days)
+        so_far = arrived.withColumnRenamed(VERSION, "_from").join(days, DAY).where(F.col("_from") <= F.col(VERSION)).drop("_from")
+        merged = self.store.replace("bars", _with_day(bar_source.latest_version(stored.unionByName(so_far), keys=SERIES)), days)
+        prices = [*SERIES_DAY, "pair", "ts", "high", "low", "close"]
+        before = self.store.read_as_of("bars", days, before=True)
+        return cut_lineage(merged.join(before, prices, "left_anti").select(*SERIES_DAY, "pair", "ts"), "changed")
 
     def _repair_panel(self, touched: DataFrame) -> DataFrame:
         """Align and repair the touched days, and the next day after each; returns these days."""
-        known = self.store.read("days").join(touched, "feed_id", "left_semi").where("last IS NOT NULL").select(*DAY, "last")
-        order = Window.partitionBy("feed_id").orderBy("day")
-        line = (known.join(touched.withColumn("_touched", F.lit(True)), DAY, "full")
+        series = touched.select(*SERIES).distinct()
+        aligned = cut_lineage(self._aligned(touched), "aligned")
+        # The last aligned row of each day, as stored or as one of these batches leaves it.
+        stored = self.store.read_as_of("days", series).select(*SERIES_DAY, "last", F.lit(0).alias("_from"))
+        fresh = _with_day(aligned).groupBy(*SERIES_DAY).agg(F.max(F.struct("ts", *CLOSES)).alias("last")).withColumnRenamed(VERSION, "_from")
+        known = (stored.where("last IS NOT NULL").unionByName(fresh.join(series, "feed_id").where(F.col("_from") <= F.col(VERSION)))
+                 .groupBy(*SERIES_DAY).agg(F.max_by("last", "_from").alias("last")))
+        order = Window.partitionBy(*SERIES).orderBy("day")
+        line = (known.join(touched.withColumn("_touched", F.lit(True)), SERIES_DAY, "full")
                 .withColumn("_again", F.coalesce("_touched", F.lag("_touched").over(order), F.lit(False))))
         line = cut_lineage(line.withColumn("_next_again", F.lead("_again").over(order)), "panel-days")
-        days = line.where("_again").select(*DAY)
-        before = line.where("NOT _again AND _next_again").select("feed_id", "last.*")
-        aligned = panel_ops.align_panel(self.store.read("bars").join(days, DAY, "left_semi"), self.basket)
-        context = before.select("feed_id", "ts", minute_of_hour(F.col("ts")).alias("minute"), *CLOSES)
-        repaired = _with_day(panel_ops.repaired_panel(cut_lineage(aligned.unionByName(context), "aligned"))).join(days, DAY, "left_semi")
+        days = line.where("_again").select(*SERIES_DAY)
+        before = line.where("NOT _again AND _next_again").select(*SERIES, "last.*")
+        context = before.select(*SERIES, "ts", minute_of_hour(F.col("ts")).alias("minute"), *CLOSES)
+        rows = aligned.unionByName(self._aligned(line.where("_again AND _touched IS NULL").select(*SERIES_DAY))).unionByName(context)
+        repaired = _with_day(panel_ops.repaired_panel(cut_lineage(rows, "aligned"), SERIES)).join(days, SERIES_DAY, "left_semi")
 
-        in_day = Window.partitionBy(*DAY).orderBy(*PANEL_ORDER)
+        in_day = Window.partitionBy(*SERIES_DAY).orderBy(*PANEL_ORDER)
         sampled = F.minute("ts") % self.preset.timeframe == 0
         samples = F.sum(sampled.cast("long")).over(in_day.rowsBetween(Window.unboundedPreceding, 0))
         placed = self.store.replace("panel", repaired.select(
             "*", (F.row_number().over(in_day) - 1).cast("long").alias("place"), F.when(sampled, samples - 1).alias("sample_place")), days)
         observed = F.when(~F.col("synthetic"), F.struct("ts", *CLOSES))
-        self.store.replace("days", placed.groupBy(*DAY).agg(
+        self.store.replace("days", placed.groupBy(*SERIES_DAY).agg(
             F.count(F.lit(1)).alias("n_rows"), F.count("sample_place").alias("n_samples"), F.max(observed).alias("last")), days)
         return days
 
+    def _aligned(self, days: DataFrame) -> DataFrame:
+        return panel_ops.align_panel(self.store.read_as_of("bars", days), self.basket, SERIES)
+
     def _score(self, panel_days: DataFrame) -> DataFrame:
-        """Strengths of the changed days and of those whose averages reach into them; returns the feeds."""
+        """Strengths of the changed days and of those whose averages reach into them; returns the feeds and versions."""
         reach = self.preset.period - 1
-        feeds = panel_days.select("feed_id").distinct()
-        order = Window.partitionBy("feed_id").orderBy("day")
+        series = cut_lineage(panel_days.select(*SERIES).distinct(), "series")
+        order = Window.partitionBy(*SERIES).orderBy("day")
         earlier, later = order.rowsBetween(Window.unboundedPreceding, -1), order.rowsBetween(1, Window.unboundedFollowing)
         # Samples up to the end of each day tell how many lie between two days.
-        line = (self.store.read("days").select(*DAY, "n_samples").join(feeds, "feed_id", "left_semi")
-                .join(panel_days.withColumn("_changed", F.lit(True)), DAY, "full").fillna(0, "n_samples")
+        line = (self.store.read_as_of("days", series).select(*SERIES_DAY, "n_samples")
+                .join(panel_days.withColumn("_changed", F.lit(True)), SERIES_DAY, "full").fillna(0, "n_samples")
                 .withColumn("_before", F.coalesce(F.sum("n_samples").over(earlier), F.lit(0)))
                 .withColumn("_end", F.col("_before") + F.col("n_samples")))
         line = line.withColumn("_score", F.coalesce(
             "_changed", F.col("_before") - F.max(F.when(F.col("_changed"), F.col("_end"))).over(earlier) < reach, F.lit(False)))
         needed = F.col("_score") | (F.min(F.when(F.col("_score"), F.col("_before"))).over(later) - F.col("_end") < reach)
         line = cut_lineage(line.withColumn("_needed", F.coalesce(needed, F.lit(False))), "strength-days")
-        days = line.where("_score").select(*DAY)
-        sampled = (self.store.read("panel").where("sample_place IS NOT NULL").join(line.where("_needed").select(*DAY), DAY, "left_semi")
-                   .select("feed_id", "ts", "synthetic", "source_ts", *CLOSES))
-        scored = _with_day(strength_ops.basket_strength(sampled, self.basket, self.preset.period)).join(days, DAY, "left_semi")
+        days = line.where("_score").select(*SERIES_DAY)
+        sampled = (self.store.read_as_of("panel", line.where("_needed").select(*SERIES_DAY)).where("sample_place IS NOT NULL")
+                   .select(*SERIES, "ts", "synthetic", "source_ts", *CLOSES))
+        scored = _with_day(strength_ops.basket_strength(sampled, self.basket, self.preset.period, SERIES)).join(days, SERIES_DAY, "left_semi")
         self.store.replace("strength", scored.withColumn("side", signal_ops.breach_side(F.col("basket"), self.preset.threshold)), days)
-        return feeds
+        return series
 
-    def _compare_signals(self, feeds: DataFrame) -> DataFrame:
+    def _compare_signals(self, series: DataFrame) -> DataFrame:
         """Store the days whose signals differ; returns the signals added and removed."""
-        breaches = cut_lineage(self.store.read("strength").where("side IS NOT NULL").join(feeds, "feed_id", "left_semi"), "breaches")
-        now = cut_lineage(_with_day(signal_ops.debounce(signal_ops.breach_gaps(breaches), self.preset.quiet_minutes)).select("day", *SIGNAL_COLUMNS), "signals")
-        then = cut_lineage(self.store.read("signals").join(feeds, "feed_id", "left_semi").select("day", *SIGNAL_COLUMNS), "signals")
-        days = cut_lineage(now.exceptAll(then).unionByName(then.exceptAll(now)).select(*DAY).distinct(), "signal-days")
-        self.store.replace("signals", now.join(days, DAY, "left_semi"), days)
+        columns = [VERSION, "day", *SIGNAL_COLUMNS]
+        breaches = cut_lineage(self.store.read_as_of("strength", series).where("side IS NOT NULL"), "breaches")
+        now = cut_lineage(_with_day(signal_ops.debounce(signal_ops.breach_gaps(breaches, SERIES), self.preset.quiet_minutes)).select(*columns), "signals")
+        # What a batch finds is what the feed's batch before it leaves, or what was stored.
+        follows = series.withColumn("_from", F.lag(VERSION).over(Window.partitionBy("feed_id").orderBy(VERSION)))
+        left = now.withColumnRenamed(VERSION, "_from").join(follows, ["feed_id", "_from"])
+        stored = self.store.read_as_of("signals", follows.where("_from IS NULL").select(*SERIES))
+        then = cut_lineage(left.select(*columns).unionByName(stored.select(*columns)), "signals")
+        days = cut_lineage(now.exceptAll(then).unionByName(then.exceptAll(now)).select(*SERIES_DAY).distinct(), "signal-days")
+        self.store.replace("signals", now.join(days, SERIES_DAY, "left_semi"), days)
+        signal = [VERSION, *SIGNAL]
         return cut_lineage(
-            now.join(then, SIGNAL, "left_anti").select(*SIGNAL, "basket", F.lit("added").alias("change"))
-            .unionByName(then.join(now, SIGNAL, "left_anti").select(*SIGNAL, "basket", F.lit("removed").alias("change"))), "signal-changes")
+            now.join(then, signal, "left_anti").select(*signal, "basket", F.lit("added").alias("change"))
+            .unionByName(then.join(now, signal, "left_anti").select(*signal, "basket", F.lit("removed").alias("change"))), "signal-changes")
 
     def signals(self) -> DataFrame:
         return self.store.read("signals").select(*SIGNAL_COLUMNS)

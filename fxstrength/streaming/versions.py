@@ -7,7 +7,8 @@ lists it, so reading needs one join with the small index.
 
 A batch counts once its line is in the log, which is written last.  What a
 stopped run left behind is in no line of the log and is never read, so the batch
-is simply applied again.  Earlier versions stay readable: ``until`` gives a table
+is simply applied again.  Several batches may be written together, each as a version
+of its own, so that many small ones take few passes.  Earlier versions stay readable: ``until`` gives a table
 as a past batch left it.  Every ``COMPACT_EVERY`` versions the current rows are
 written together, and reading starts there.
 """
@@ -25,6 +26,7 @@ from fxstrength.session import path_exists
 
 COMPACT_EVERY = 32
 DAY = ["feed_id", "day"]
+VERSION = "_version"
 LOG_SCHEMA = "number int, batch string, folder string, tables array<string>, whole boolean"
 INDEX_SCHEMA = "_table string, feed_id long, day date, _version int"
 
@@ -35,7 +37,7 @@ class DayVersions:
         self.spark, self.root = spark, root
         self.schemas = {name: T.StructType.fromDDL(ddl) for name, ddl in schemas.items()}
         self.log = self._read_log()
-        self.open: dict | None = None
+        self.open: list[dict] = []
         self.open_days: dict[str, DataFrame] = {}
 
     def _read_log(self) -> list[dict]:
@@ -50,46 +52,78 @@ class DayVersions:
         """The batches that count, in order."""
         return [line["batch"] for line in self.log if line["batch"] is not None]
 
-    def begin(self, batch: str | None, whole: bool = False) -> None:
-        number = self.log[-1]["number"] + 1 if self.log else 1
-        self.open = {"number": number, "batch": batch, "folder": f"{number:06d}-{uuid.uuid4().hex[:8]}", "tables": [], "whole": whole}
+    def begin(self, *batches: str | None, whole: bool = False) -> int:
+        """Open one version per batch; returns the number of the first."""
+        first = self.log[-1]["number"] + 1 if self.log else 1
+        folder = f"{first:06d}-{uuid.uuid4().hex[:8]}"
+        self.open = [{"number": first + i, "batch": batch, "folder": folder, "tables": [], "whole": whole} for i, batch in enumerate(batches)]
+        return first
 
     def replace(self, name: str, rows: DataFrame, days: DataFrame) -> DataFrame:
-        """Make ``rows`` the table's rows of all ``days``; returns them as written."""
-        number = F.lit(self.open["number"]).alias("_version")
-        path = f"{self.root}/{name}/{self.open['folder']}"
-        rows.select(*self.schemas[name].names, number).write.parquet(path)
-        self.open["tables"].append(name)
-        self.open_days[name] = days.select(*DAY).distinct().select(F.lit(name).alias("_table"), *DAY, number)
-        return self.spark.read.schema(self.schemas[name]).parquet(path)
+        """Make ``rows`` the table's rows of all ``days``; returns them as written, with their version.
+
+        Both tell their version in ``_version`` when several are open.
+        """
+        rows, days = (df if VERSION in df.columns else df.withColumn(VERSION, F.lit(self.open[-1]["number"])) for df in (rows, days))
+        rows.select(*self.schemas[name].names, F.col(VERSION).cast("int")).write.parquet(f"{self.root}/{name}/{self.open[0]['folder']}")
+        for line in self.open:
+            line["tables"].append(name)
+        self.open_days[name] = days.select(F.lit(name).alias("_table"), *DAY, F.col(VERSION).cast("int")).distinct()
+        return self._rows(name, self.open)
+
+    def _rows(self, name: str, lines: list[dict]) -> DataFrame:
+        """Everything that the versions in ``lines`` hold of a table."""
+        schema = T.StructType([*self.schemas[name], T.StructField(VERSION, T.IntegerType())])
+        folders = dict.fromkeys(line["folder"] for line in lines)
+        return self.spark.read.schema(schema).parquet(*[f"{self.root}/{name}/{folder}" for folder in folders])
+
+    def _lines(self, name: str, until: int | None) -> list[dict]:
+        """The versions up to ``until`` that a table's rows lie in."""
+        lines = [line for line in self.log + self.open if until is None or line["number"] <= until]
+        start = max((line["number"] for line in lines if line["whole"] and line not in self.open), default=0)
+        return [line for line in lines if line["number"] >= start and name in line["tables"]]
+
+    def _index(self, name: str, lines: list[dict]) -> DataFrame:
+        """The days that each of these versions replaced."""
+        written = dict.fromkeys(line["folder"] for line in lines if line not in self.open)
+        index = [self.spark.read.schema(INDEX_SCHEMA).parquet(*[f"{self.root}/index/{folder}" for folder in written])] if written else []
+        index += [self.open_days[name]] if lines[-1] in self.open else []
+        return (functools.reduce(DataFrame.unionByName, index)
+                .where((F.col("_table") == name) & (F.col(VERSION) <= lines[-1]["number"])).select(*DAY, VERSION))
 
     def read(self, name: str, until: int | None = None) -> DataFrame:
-        """The table's current rows, or those after version ``until``; what the open batch replaced counts."""
-        lines = self.log + ([self.open] if self.open else [])
-        lines = [line for line in lines if until is None or line["number"] <= until]
-        start = max((line["number"] for line in lines if line["whole"] and line is not self.open), default=0)
-        lines = [line for line in lines if line["number"] >= start and name in line["tables"]]
-        schema = self.schemas[name]
+        """The table's current rows, or those after version ``until``; what the open batches replaced counts."""
+        lines = self._lines(name, until)
         if not lines:
-            return self.spark.createDataFrame([], schema)
-        written = [line["folder"] for line in lines if line is not self.open]
-        index = [self.spark.read.schema(INDEX_SCHEMA).parquet(*[f"{self.root}/index/{folder}" for folder in written])] if written else []
-        index += [self.open_days[name]] if lines[-1] is self.open else []
-        latest = (functools.reduce(DataFrame.unionByName, index).where(F.col("_table") == name)
-                  .groupBy(*DAY).agg(F.max("_version").alias("_version")))
-        rows = self.spark.read.schema(T.StructType([*schema, T.StructField("_version", T.IntegerType())])).parquet(
-            *[f"{self.root}/{name}/{line['folder']}" for line in lines])
-        return rows.join(latest, [*DAY, "_version"]).select(*schema.names)
+            return self.spark.createDataFrame([], self.schemas[name])
+        latest = self._index(name, lines).groupBy(*DAY).agg(F.max(VERSION).alias(VERSION))
+        return self._rows(name, lines).join(latest, [*DAY, VERSION]).select(*self.schemas[name].names)
+
+    def read_as_of(self, name: str, wanted: DataFrame, before: bool = False) -> DataFrame:
+        """The rows as each wanted version leaves them, or finds them if ``before``.
+
+        ``wanted`` holds ``feed_id``, ``_version`` and perhaps ``day``; the rows tell for which version they stand.
+        """
+        lines = self._lines(name, self.open[-1]["number"] - before)
+        if not lines:
+            return self.spark.createDataFrame([], self.schemas[name]).withColumn(VERSION, F.lit(0))
+        known = self._index(name, lines).withColumnRenamed(VERSION, "_from")
+        in_time = F.col("_from") < F.col(VERSION) if before else F.col("_from") <= F.col(VERSION)
+        latest = (wanted.join(known, [c for c in DAY if c in wanted.columns]).where(in_time)
+                  .groupBy(*DAY, VERSION).agg(F.max("_from").alias("_from")))
+        return (self._rows(name, lines).withColumnRenamed(VERSION, "_from").join(latest, [*DAY, "_from"])
+                .select(*self.schemas[name].names, VERSION))
 
     def commit(self) -> None:
-        """Let the open batch count."""
+        """Let the open batches count."""
         if self.open_days:
             index = functools.reduce(DataFrame.unionByName, self.open_days.values())
-            index.coalesce(1).write.parquet(f"{self.root}/index/{self.open['folder']}")
-        self.spark.createDataFrame([tuple(self.open.values())], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/log")
-        self.log.append(self.open)
-        self.open, self.open_days = None, {}
-        if self.log[-1]["number"] % COMPACT_EVERY == 0:
+            index.coalesce(1).write.parquet(f"{self.root}/index/{self.open[0]['folder']}")
+        self.spark.createDataFrame([tuple(line.values()) for line in self.open], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/log")
+        full = any(line["number"] % COMPACT_EVERY == 0 for line in self.open)
+        self.log += self.open
+        self.open, self.open_days = [], {}
+        if full:
             self._compact()
 
     def _compact(self) -> None:

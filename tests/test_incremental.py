@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fxstrength.operators.panel import PANEL_ORDER
+from fxstrength.operators.signals import SIGNAL_COLUMNS
 from fxstrength.plans import label_jobs, pipeline, signal_jobs, stream_jobs
 from fxstrength.plans.inputs import Inputs
 from fxstrength.session import scratch_dir
@@ -121,6 +122,23 @@ def test_state_equals_one_shot_jobs_after_every_arrival_day(spark, received):
     assert_same_rows(log, pd.DataFrame(want, columns=log.columns))
 
 
+@pytest.fixture(scope="module")
+def caught_up(spark, received):
+    """State that applied every arrival day in one call."""
+    class CaughtUp(SignalState):
+        """Named apart, so it has a folder of its own."""
+
+    *_, tables = received.values()
+    return stream_jobs.daily_state(spark, tables, M30, CaughtUp)
+
+
+def test_waiting_days_are_written_together_and_each_leaves_its_signals(spark, received, caught_up):
+    assert len({line["folder"] for line in caught_up.store.log}) == 1
+    for number, so_far in enumerate(received.values(), 1):
+        stored = caught_up.store.read("signals", until=number).select(*SIGNAL_COLUMNS)
+        assert_same_rows(stored, pipeline.signals(Inputs(spark, so_far), M30).toPandas())
+
+
 def test_trades_equal_one_shot_outcomes_after_every_arrival_day(spark, received):
     *_, tables = received.values()
     seen = set()
