@@ -139,6 +139,16 @@ def test_waiting_days_are_written_together_and_each_leaves_its_signals(spark, re
         assert_same_rows(stored, pipeline.signals(Inputs(spark, so_far), M30).toPandas())
 
 
+def test_waiting_days_leave_the_numbered_panel(spark, received, caught_up):
+    *_, tables = received.values()
+    assert len({line["folder"] for line in caught_up.store.log}) == 1
+    panel = pipeline.repaired(Inputs(spark, tables)).toPandas().sort_values(["feed_id", *PANEL_ORDER])
+    panel["panel_no"] = panel.groupby("feed_id").cumcount()
+    panel["sample_no"] = panel[panel.ts.dt.minute % 30 == 0].groupby("feed_id").cumcount()
+    columns = [c for c in panel.columns if c != "source_ts"]
+    assert_same_rows(caught_up.numbered_panel().select(*columns), panel[columns])
+
+
 def test_trades_equal_one_shot_outcomes_after_every_arrival_day(spark, received):
     *_, tables = received.values()
     seen = set()
