@@ -149,6 +149,18 @@ def test_waiting_days_leave_the_numbered_panel(spark, received, caught_up):
     assert_same_rows(caught_up.numbered_panel().select(*columns), panel[columns])
 
 
+def test_waiting_days_log_each_change_under_its_own_day(received, caught_up):
+    assert len({line["folder"] for line in caught_up.store.log}) == 1
+    signals_at = lambda number: {tuple(r) for r in caught_up.store.read("signals", until=number).select("feed_id", "side", "ts").collect()}
+    want, before = set(), set()
+    for number, day in enumerate(received, 1):
+        after = signals_at(number)
+        want |= {(day, *s, "added") for s in after - before} | {(day, *s, "removed") for s in before - after}
+        before = after
+    log = [tuple(r) for r in caught_up.change_log().drop("basket").collect()]
+    assert len(log) == len(want) and set(log) == want
+
+
 def test_trades_equal_one_shot_outcomes_after_every_arrival_day(spark, received):
     *_, tables = received.values()
     seen = set()
