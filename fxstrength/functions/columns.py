@@ -22,8 +22,7 @@ BAR_TIME_TEXT = r"^[0-9]{2}:[0-9]{2}\z"
 
 def pair_from_file_name(file_name: Column) -> Column:
     """Six-letter pair symbol from a bar file name, upper case; null if absent."""
-    pair = F.regexp_extract(F.upper(file_name), PAIR_IN_FILE_NAME, 1)
-    return F.when(pair != "", pair)
+    return F.get(F.regexp_extract_all(F.upper(file_name), F.lit(PAIR_IN_FILE_NAME), F.lit(1)), F.lit(0))
 
 
 def bar_timestamp(bar_date: Column, bar_time: Column) -> Column:

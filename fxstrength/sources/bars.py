@@ -63,14 +63,15 @@ def parse_lines(raw: DataFrame) -> DataFrame:
     """Raw lines with ``pair``, ``ts`` and ``reason`` (null when valid) added.
 
     Only the columns later steps use are kept, so the long ``extra`` field is
-    pruned at the scan.
+    pruned at the scan.  Pair and time come from a generator, as Spark would work
+    out plain expressions again for each check that uses them.
     """
     pair = pair_from_file_name(F.col("file_name"))
     ts = bar_timestamp(F.col("bar_date"), F.col("bar_time"))
     return raw.select(
         "feed_id", "file_name", "line_no", "bar_date", "bar_time",
         "open", "high", "low", "close", "tick_volume", "received_at",
-        pair.alias("pair"), ts.alias("ts"),
+        F.inline(F.array(F.struct(pair.alias("pair"), ts.alias("ts")))),
     ).withColumn("reason", rejection_reason(F.col("pair"), F.col("ts")))
 
 
@@ -88,8 +89,8 @@ def version_order(received_at: Column, line_no: Column) -> Column:
     """One sortable number per line version: arrival time first, then line number.
 
     Microseconds of arrival times 10^19 plus the line number, as decimal(38, 0):
-    a fixed-width value, so ``max_by`` over it runs as a hash aggregate with
-    map-side combining (a struct maximum would fall back to a sort).
+    a fixed-width value, so ``max_by`` over it runs as a hash aggregate (a struct
+    maximum would fall back to a sort).
     """
     micros = interval_micros(received_at - F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
     return (micros.cast("decimal(38,0)") * F.lit(str(10 ** 19)).cast("decimal(38,0)")
@@ -100,10 +101,11 @@ def latest_version(valid: DataFrame, keep_file_name: bool = False, several_files
                    keys: Sequence[str] = ("feed_id",)) -> DataFrame:
     """One bar per (feed, pair, minute): latest arrival, then larger line number.
 
-    A hash aggregate of ``max_by`` over ``version_order``: it combines
-    map-side before the shuffle and needs no sort.  Lines equal in arrival
-    time and line number are copies of one line, unless ``several_files`` may
-    hold a pair's minute; then the greatest file name wins.
+    Few minutes come twice, so the lines themselves are shuffled, each pair's day
+    together, and a hash aggregate of ``max_by`` over ``version_order`` follows in the
+    same stage: a line is several times smaller than the aggregate's buffers.  Lines
+    equal in arrival time and line number are copies of one line, unless
+    ``several_files`` may hold a pair's minute; then the greatest file name wins.
     """
     order = version_order(F.col("received_at"), F.col("line_no"))
     if several_files:
@@ -112,8 +114,9 @@ def latest_version(valid: DataFrame, keep_file_name: bool = False, several_files
     if keep_file_name:
         fields.append("file_name")
     return (
-        valid.withColumn("_order", order)
-        .groupBy(*keys, "pair", "ts")
+        valid.withColumn("_day", F.to_date("ts")).repartition("feed_id", "pair", "_day")
+        .withColumn("_order", order)
+        .groupBy(*keys, "pair", "_day", "ts")
         .agg(*[F.max_by(c, "_order").alias(c) for c in fields])
         .select(*keys, "pair", "ts", *fields)
     )
@@ -137,10 +140,9 @@ def write_bar_tables(clean: DataFrame, rejected: DataFrame, clean_path: str,
     Both writes overwrite, so running the load again on the same input leaves
     the same tables.
     """
-    # Spread each (feed, pair) over its days so that a hot pair or feed is
-    # written by many tasks, not one.
-    (clean.repartition("feed_id", "pair", F.to_date("ts"))
-     .sortWithinPartitions("feed_id", "pair", "ts")
+    # Clean bars lie with their pair's day, so a hot pair or feed is written by
+    # many tasks, not one.
+    (clean.sortWithinPartitions("feed_id", "pair", "ts")
      .write.mode("overwrite").partitionBy("feed_id", "pair").parquet(clean_path))
     rejected.write.mode("overwrite").partitionBy("feed_id").parquet(quarantine_path)
 

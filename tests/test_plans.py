@@ -6,6 +6,7 @@ from fxstrength.operators import outcomes as oc
 from fxstrength.plans import pipeline
 from fxstrength.plans.inputs import Inputs
 from fxstrength.plans.label_jobs import Labelling
+from fxstrength.sources.bars import clean_bars
 from fxstrength.sources.parameters import M5, M30
 from tests.conftest import data_dir
 
@@ -38,3 +39,10 @@ def test_only_admission_runs_python(spark):
     assert "Python" not in touches_plan and "SinglePartition" not in touches_plan
     admit_plan = _plan(oc.admit(lab.touches))
     assert "FlatMapGroupsInPandas" in admit_plan
+
+
+def test_bar_lines_are_shuffled_as_lines(spark):
+    """The lines of a pair's day meet first; the aggregate's buffers, several times their size, stay in the task."""
+    plan = _plan(clean_bars(Inputs(spark, data_dir("sf0.001")).raw_bars))
+    assert plan.count("Exchange") == 1
+    assert "max_by" in plan[:plan.index("Exchange")] and "max_by" not in plan[plan.index("Exchange"):]
