@@ -37,7 +37,7 @@ def state_of(spark: SparkSession, name: str, tables_dir: str, batches: dict[str,
 
 
 def upsert_clean_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge bar lines into the clean table one arrival day at a time."""
+    """Merge bar lines into the clean table, each arrival day as a batch of its own."""
     inp = Inputs(spark, tables_dir)
     batches = arrival_days(inp.raw_bars)
     table_dir = state_of(spark, "upsert_clean_bars", tables_dir, batches, lambda root: ingest.applied_batches(spark, root))

@@ -17,14 +17,8 @@ def arrival_days(raw: DataFrame) -> dict[str, str]:
     return {r["day"]: f"{r['day']} {r['n']} {r['sum']}" for r in found.orderBy("day").collect()}
 
 
-def daily_batches(raw: DataFrame, days: list[str]) -> Iterator[tuple[str, DataFrame]]:
-    """The lines of each of ``days``, read once and written by day."""
-    for (day,), lines in grouped_batches(raw, days, 1):
-        yield day, lines
-
-
 def grouped_batches(raw: DataFrame, days: list[str], together: int) -> Iterator[tuple[list[str], DataFrame]]:
-    """As ``daily_batches``, with up to ``together`` days and their lines at a time."""
+    """Up to ``together`` of ``days`` at a time, in order, with their lines, read once and written by day."""
     if not days:
         return
     path = scratch_dir(raw.sparkSession, "arrivals")

@@ -8,8 +8,8 @@ number), which is what merging each batch into a keyed table yields, in any
 batch order.  Writing a batch's partition replaces it, so replaying a batch
 or re-running a micro-batch after a restart changes nothing.
 
-``apply_bar_batches`` applies batches (calendar days of arrival) in order and
-records each applied one, so a stopped run resumes at the next day.
+``apply_bar_batches`` applies the batches (calendar days of arrival) that wait, in
+one pass, and records them, so a stopped run applies them again.
 ``stream_bar_lines`` does the same from a Structured Streaming source with a
 checkpoint, one segment per micro-batch.
 """
@@ -18,27 +18,26 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fxstrength.functions.columns import hour_start
 from fxstrength.session import path_exists
 from fxstrength.sources import bars as bar_source
-from fxstrength.streaming.arrivals import daily_batches
 
 SEGMENTS = "segments"
 QUARANTINE = "quarantine"
 
 
-def _write_segment(batch: DataFrame, table_dir: str, segment: str) -> None:
-    """Write one batch's versions and rejected lines into partition ``segment``."""
-    parsed = bar_source.parse_lines(batch)
+def _write_segment(batch: DataFrame, table_dir: str, segment: str | Column) -> None:
+    """Write the lines' versions and rejected lines into partition ``segment``, which may differ from line to line."""
+    named = F.lit(segment) if isinstance(segment, str) else segment
+    parsed = bar_source.parse_lines(batch).withColumn("segment", named)
     valid = parsed.where(F.col("reason").isNull()).drop("reason")
-    versions = bar_source.latest_version(valid, keep_file_name=True).withColumn("segment", F.lit(segment))
-    rejected = parsed.where(F.col("reason").isNotNull()).select(*bar_source.QUARANTINE_COLUMNS) \
-        .withColumn("segment", F.lit(segment))
-    # Dynamic partition overwrite: only this segment's partition is replaced.
+    versions = bar_source.latest_version(valid, keep_file_name=True, keys=("segment", "feed_id"))
+    rejected = parsed.where(F.col("reason").isNotNull()).select(*bar_source.QUARANTINE_COLUMNS, "segment")
+    # Dynamic partition overwrite: only these segments' partitions are replaced.
     versions.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("segment").parquet(os.path.join(table_dir, SEGMENTS))
     rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("segment").parquet(os.path.join(table_dir, QUARANTINE))
 
@@ -76,20 +75,22 @@ def applied_batches(spark: SparkSession, table_dir: str) -> set[str]:
     return {r["day"] for r in spark.read.schema("day string").parquet(path).collect()}
 
 
-def _mark_applied(spark: SparkSession, table_dir: str, day: str) -> None:
-    spark.createDataFrame([(day,)], "day string").write.mode("append").parquet(os.path.join(table_dir, "_applied"))
+def _mark_applied(spark: SparkSession, table_dir: str, batches: list[str]) -> None:
+    spark.createDataFrame([(batch,) for batch in batches], "day string").coalesce(1).write.mode("append").parquet(os.path.join(table_dir, "_applied"))
 
 
 def apply_bar_batches(raw: DataFrame, table_dir: str, batches: dict[str, str]) -> None:
     """Apply the lines of each arrival day in ``batches``, a name for each, skipping those already applied.
 
-    A day applied twice leaves the table unchanged.
+    All waiting days are written in one pass, each into a segment of its own.  A day
+    applied twice leaves the table unchanged.
     """
-    spark = raw.sparkSession
-    done = applied_batches(spark, table_dir)
-    for day, lines in daily_batches(raw, [day for day, batch in batches.items() if batch not in done]):
-        _write_segment(lines, table_dir, f"day={day}")
-        _mark_applied(spark, table_dir, batches[day])
+    done = applied_batches(raw.sparkSession, table_dir)
+    waiting = [day for day, batch in batches.items() if batch not in done]
+    if waiting:
+        arrived = F.to_date("received_at").cast("string")
+        _write_segment(raw.where(arrived.isin(waiting)), table_dir, F.concat(F.lit("day="), arrived))
+        _mark_applied(raw.sparkSession, table_dir, [batches[day] for day in waiting])
 
 
 def bar_stream(spark: SparkSession, source_dir: str, file_glob: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from fxstrength.operators.panel import PANEL_ORDER
 from fxstrength.operators.signals import SIGNAL_COLUMNS
 from fxstrength.plans import label_jobs, pipeline, signal_jobs, stream_jobs
 from fxstrength.plans.inputs import Inputs
-from fxstrength.session import scratch_dir
+from fxstrength.session import SharedFiles, scratch_dir
 from fxstrength.sources import bars as bar_source
 from fxstrength.sources.parameters import M5, M30
 from fxstrength.streaming import ingest
@@ -46,6 +46,16 @@ def test_daily_upserts_equal_one_load_and_replay_changes_nothing(spark):
     assert_same_rows(rejected, bar_source.quarantine(inp.raw_bars).toPandas())
 
 
+def test_waiting_days_are_merged_in_one_pass(spark, received):
+    *_, tables = received.values()
+    raw = Inputs(spark, tables).raw_bars
+    table_dir = scratch_dir(spark, "one-pass")
+    ingest.apply_bar_batches(raw, table_dir, arrival_days(raw))
+    assert len(SharedFiles(spark).parts(f"{table_dir}/segments/segment=*")) == len(received)
+    assert len(SharedFiles(spark).parts(f"{table_dir}/_applied/part-*")) == 1
+    assert_same_rows(ingest.merged_clean_table(spark, table_dir), bar_source.clean_bars(raw).toPandas())
+
+
 def test_stream_ingest_equals_clean_bars(spark):
     tables = data_dir("odd")
     got = stream_jobs.stream_clean_bars(spark, tables)
