@@ -132,12 +132,11 @@ def first_touch(entries: DataFrame, bars: DataFrame, keys: Sequence[str] = ("fee
         if after_col is not None:
             cond.append(F.col("b.bar_ts") > F.col(f"r.{after_col}"))
         hits = requests.alias("r").join(b.alias("b"), cond).where(_crosses(F.col("b.low"), F.col("b.high")))
-        first = F.min_by(F.struct(F.col("b.bar_ts").alias("exit_ts"),
-                                  (F.col("b.low") < F.col("r.lower")).alias("hit_lower"),
-                                  (F.col("b.high") > F.col("r.upper")).alias("hit_upper")),
-                         F.col("b.bar_ts"))
-        return (hits.groupBy(*[F.col(f"r.{k}") for k in entry_key]).agg(first.alias("x"))
-                .select(*entry_key, "x.*"))
+        # Fixed-width results: a struct's minimum would sort all crossing bars.
+        return hits.groupBy(*[F.col(f"r.{k}") for k in entry_key]).agg(
+            F.min("b.bar_ts").alias("exit_ts"),
+            F.min_by(F.col("b.low") < F.col("r.lower"), "b.bar_ts").alias("hit_lower"),
+            F.min_by(F.col("b.high") > F.col("r.upper"), "b.bar_ts").alias("hit_upper"))
 
     # Step 1: the rest of the entry's own hour.
     own = priced.withColumn("_hour", hour_start(F.col("ts")))
@@ -166,10 +165,13 @@ def first_touch(entries: DataFrame, bars: DataFrame, keys: Sequence[str] = ("fee
     union = candidates[0]
     for more in candidates[1:]:
         union = union.unionByName(more)
-    first = F.min_by(F.struct("_level", "_block"), F.struct("_level", "_block"))
+    first = {level: f"_first_{name}" for level, name, *_ in searches}
     found = cut_lineage(
-        union.groupBy(*entry_key, "lower", "upper").agg(first.alias("f"))
-        .select(*entry_key, "lower", "upper", "f._level", "f._block")
+        union.groupBy(*entry_key, "lower", "upper")
+        .agg(*[F.min(F.when(F.col("_level") == level, F.col("_block"))).alias(c) for level, c in first.items()])
+        .select(*entry_key, "lower", "upper",
+                F.coalesce(*[F.when(F.col(c).isNotNull(), level) for level, c in first.items()]).alias("_level"),
+                F.coalesce(*first.values()).alias("_block"))
     )
 
     # Step 3: descend year -> month -> day -> hour, one level per pass.

@@ -37,6 +37,8 @@ def test_only_admission_runs_python(spark):
     lab = Labelling(inp, pipeline.signals(inp, M5))
     touches_plan = _plan(oc.first_touch(lab.entries, lab.bars))
     assert "Python" not in touches_plan and "SinglePartition" not in touches_plan
+    # Crossing bars are many: they are reduced where they are found, never sorted.
+    assert "SortAggregate" not in touches_plan
     admit_plan = _plan(oc.admit(lab.touches))
     assert "FlatMapGroupsInPandas" in admit_plan
 
