@@ -55,14 +55,16 @@ def trade_entries(signals: DataFrame, bars: DataFrame, basket: dict[str, Instrum
     """One row per signal and basket pair, priced on the bar at exactly the signal minute.
 
     Each signal is expanded to the seven pairs (an explode of constants, not a
-    join), then left-joined to the bars on (feed, pair, minute).
+    join), then left-joined to the bars on (feed, pair, minute) and any other of the
+    ``keys`` that the bars have.
     """
     keys = list(keys)
+    at = [*[k for k in keys if k in bars.columns], "pair", "ts"]
     legs = signals.select(*keys, "side", "ts", F.inline(basket_legs(basket)))
     direction = F.when(F.col("side") == "buy", F.col("usd_sign")).otherwise(-F.col("usd_sign")).cast("int")
     priced = (
         legs.withColumn("dir", direction)
-        .join(bars.select("feed_id", "pair", "ts", "close"), ["feed_id", "pair", "ts"], "left")
+        .join(bars.select(*at, "close"), at, "left")
         .withColumn("entry", F.col("close") + F.col("dir") * (F.col("spread_pips") * F.col("pip")))
         .withColumn("_target", F.col("target_pips") * F.col("pip"))
     )

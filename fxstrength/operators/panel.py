@@ -19,6 +19,7 @@ quirks are kept because the signals are defined on this panel.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,28 +36,28 @@ PREV_CLOSES = [f"prev_{c}" for c in CLOSES]
 PANEL_ORDER = ["ts", "synthetic", "source_ts"]
 
 
-def align_panel(clean: DataFrame, basket: dict[str, Instrument], keys: Sequence[str] = ("feed_id",)) -> DataFrame:
-    """One row per feed and minute at which all seven basket pairs have a bar.
+def basket_closes(clean: DataFrame, basket: dict[str, Instrument], keys: Sequence[str]) -> DataFrame:
+    """The closes of each minute under their currencies, null where a pair has no bar.
 
-    A single hash aggregate on (feed, minute) pivots the seven closes into
-    columns; the pair filter is pushed to the scan.
+    A single hash aggregate pivots them into columns; the pair filter is pushed to the scan.
     """
     by_pair = {inst.pair: inst.ccy.lower() for inst in basket.values()}
     closes = [
         F.max(F.when(F.col("pair") == pair, F.col("close"))).alias(col)
         for pair, col in sorted(by_pair.items(), key=lambda kv: CLOSES.index(kv[1]))
     ]
-    complete = None
-    for col in CLOSES:
-        cond = F.col(col).isNotNull()
-        complete = cond if complete is None else complete & cond
-    return (
-        clean.where(F.col("pair").isin(list(by_pair)))
-        .groupBy(*keys, "ts")
-        .agg(*closes)
-        .where(complete)
-        .select(*keys, "ts", minute_of_hour(F.col("ts")).alias("minute"), *CLOSES)
-    )
+    return clean.where(F.col("pair").isin(list(by_pair))).groupBy(*keys, "ts").agg(*closes)
+
+
+def complete_minutes(closes: DataFrame, keys: Sequence[str] = ("feed_id",)) -> DataFrame:
+    """The rows of ``basket_closes`` at which all seven pairs have a bar."""
+    complete = reduce(Column.__and__, [F.col(c).isNotNull() for c in CLOSES])
+    return closes.where(complete).select(*keys, "ts", minute_of_hour(F.col("ts")).alias("minute"), *CLOSES)
+
+
+def align_panel(clean: DataFrame, basket: dict[str, Instrument], keys: Sequence[str] = ("feed_id",)) -> DataFrame:
+    """One row per feed and minute at which all seven basket pairs have a bar."""
+    return complete_minutes(basket_closes(clean, basket, keys), keys)
 
 
 def previous_row(aligned: DataFrame, keys: Sequence[str] = ("feed_id",)) -> DataFrame:

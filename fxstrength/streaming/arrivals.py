@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
@@ -18,9 +19,12 @@ def arrival_days(raw: DataFrame) -> dict[str, str]:
 
 
 def grouped_batches(raw: DataFrame, days: list[str], together: int) -> Iterator[tuple[list[str], DataFrame]]:
-    """Up to ``together`` of ``days`` at a time, in order, with their lines, read once and written by day."""
+    """Up to ``together`` of ``days`` at a time, in order, with their lines; if that takes several groups, the lines are written by day first."""
     if not days:
         return
+    if len(days) <= together:
+        yield days, raw.where(F.to_date("received_at").isin([dt.date.fromisoformat(day) for day in days]))
+        return
     path = scratch_dir(raw.sparkSession, "arrivals")
     arrived = F.to_date("received_at").cast("string")
     (raw.where(arrived.isin(days)).withColumn("arrived_on", arrived).repartition("arrived_on", "feed_id", "file_name")

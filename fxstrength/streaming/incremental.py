@@ -2,7 +2,7 @@
 
 Tables, each kept by feed and day (see ``versions``):
 
-* ``bars``: the basket pairs' clean bars,
+* ``bars``: the basket pairs' clean bars; a batch adds only those that it brings or corrects,
 * ``panel``: aligned rows and fills, with their place in the day,
 * ``days``: rows, samples and last aligned row of each day,
 * ``strength``: sampled rows with strengths, basket and breach side,
@@ -36,15 +36,14 @@ from fxstrength.operators import strength as strength_ops
 from fxstrength.operators.panel import CLOSES, PANEL_ORDER
 from fxstrength.operators.signals import SIGNAL_COLUMNS
 from fxstrength.session import cut_lineage
-from fxstrength.sources import bars as bar_source
 from fxstrength.sources.parameters import Instrument, Preset
 from fxstrength.streaming.versions import DAY, VERSION, DayVersions
 
 _doubles = lambda names: ", ".join(f"{c} double" for c in names)
 STRENGTHS = [f"{c}_strength" for c in CLOSES]
 SCHEMAS = {
-    "bars": "feed_id long, day date, pair string, ts timestamp_ntz, open double, high double, low double, close double, "
-            "tick_volume long, received_at timestamp_ntz, line_no long",
+    "bars": "feed_id long, day date, pair string, ts timestamp_ntz, high double, low double, close double, "
+            "received_at timestamp_ntz, line_no long, changed boolean",
     "panel": f"feed_id long, day date, ts timestamp_ntz, synthetic boolean, source_ts timestamp_ntz, {_doubles(CLOSES)}, place long, sample_place long",
     "days": f"feed_id long, day date, n_rows long, n_samples long, last struct<ts: timestamp_ntz, {', '.join(f'{c}: double' for c in CLOSES)}>",
     "strength": f"feed_id long, day date, ts timestamp_ntz, synthetic boolean, source_ts timestamp_ntz, {_doubles(CLOSES)}, basket double, side string",
@@ -52,6 +51,7 @@ SCHEMAS = {
     "changes": "feed_id long, day date, side string, ts timestamp_ntz, change string, basket double",
 }
 SIGNAL = ["feed_id", "side", "ts"]
+BAR = ["feed_id", "day", "pair", "ts"]
 # A feed as one batch leaves it is a series of its own.
 SERIES = ["feed_id", VERSION]
 SERIES_DAY = [*SERIES, "day"]
@@ -61,15 +61,20 @@ def _with_day(rows: DataFrame) -> DataFrame:
     return rows.withColumn("day", F.to_date("ts"))
 
 
+def stands() -> Column:
+    """Whether a row that holds from version ``_from`` until ``_until`` stands in ``_version``."""
+    return (F.col("_from") <= F.col(VERSION)) & (F.col("_until").isNull() | (F.col(VERSION) < F.col("_until")))
+
+
 class SignalState:
     """The stored tables of one preset, updated batch by batch."""
 
     # Batches worked on together at most.
-    together = 64
+    together = 256
 
     def __init__(self, spark: SparkSession, root: str, basket: dict[str, Instrument], preset: Preset, more_schemas: dict[str, str] | None = None):
         self.basket, self.preset = basket, preset
-        self.store = DayVersions(spark, root, SCHEMAS | (more_schemas or {}))
+        self.store = DayVersions(spark, root, SCHEMAS | (more_schemas or {}), {"bars": BAR})
 
     def apply(self, valid: DataFrame, batch: str) -> None:
         """Merge a batch's valid lines; a batch that was applied before changes nothing."""
@@ -92,26 +97,37 @@ class SignalState:
     def _follow(self, changed_bars: DataFrame, arrived_on: Column | None) -> None:
         panel_days = self._repair_panel(cut_lineage(changed_bars.select(*SERIES_DAY).distinct(), "touched-days"))
         series = self._score(panel_days)
-        signal_changes = self._compare_signals(series)
+        now, then = self._compare_signals(series)
         if arrived_on is not None:
-            logged = signal_changes.withColumn("day", arrived_on)
+            logged = cut_lineage(self._signal_changes(now, then).withColumn("day", arrived_on), "signal-changes")
             self.store.replace("changes", logged, logged)
-        self.after_signals(changed_bars, signal_changes)
+        self.after_signals(changed_bars, series, now)
 
-    def after_signals(self, changed_bars: DataFrame, signal_changes: DataFrame) -> None:
-        """Further tables that follow from the bars and signals just changed."""
+    def after_signals(self, changed_bars: DataFrame, series: DataFrame, signals: DataFrame) -> None:
+        """Further tables that follow from the bars just changed and all signals of their feeds."""
 
     def _merge_bars(self, valid: DataFrame) -> DataFrame:
-        """Store the batches' bars where they are newer; returns the minutes whose prices changed."""
+        """Store the bars that each batch brings or corrects; returns the minutes whose prices changed.
+
+        A feed's day is shuffled together once, with what is stored of it.
+        """
         pairs = [i.pair for i in self.basket.values()]
-        arrived = cut_lineage(_with_day(bar_source.latest_version(valid.where(F.col("pair").isin(pairs)), keys=SERIES)), "arrived")
-        days = cut_lineage(arrived.select(*SERIES_DAY).distinct(), "arrived-days")
-        stored = self.store.read_as_of("bars", days)
-        so_far = arrived.withColumnRenamed(VERSION, "_from").join(days, DAY).where(F.col("_from") <= F.col(VERSION)).drop("_from")
-        merged = self.store.replace("bars", _with_day(bar_source.latest_version(stored.unionByName(so_far), keys=SERIES)), days)
-        prices = [*SERIES_DAY, "pair", "ts", "high", "low", "close"]
-        before = self.store.read_as_of("bars", days, before=True)
-        return cut_lineage(merged.join(before, prices, "left_anti").select(*SERIES_DAY, "pair", "ts"), "changed")
+        columns = [*BAR, "high", "low", "close", "received_at", "line_no", VERSION]
+        lines = _with_day(valid.where(F.col("pair").isin(pairs))).select(*columns)
+        stored = self.store.history("bars")
+        if stored is not None:
+            lines = cut_lineage(lines, "arrived")
+            lines = lines.unionByName(stored.select(*columns).join(lines.select(*DAY).distinct(), DAY, "left_semi"))
+        age, prices = F.struct("received_at", "line_no"), F.struct("high", "low", "close")
+        order = Window.partitionBy(*BAR).orderBy(VERSION, "received_at", "line_no")
+        # The last line of a minute in each batch, and the newest that earlier batches brought.
+        last = (lines.repartition(*DAY).withColumn("_next", F.lead(VERSION).over(order))
+                .where(F.col("_next").isNull() | (F.col("_next") > F.col(VERSION))))
+        before = F.max(F.struct(age.alias("age"), prices.alias("prices"))).over(order.rowsBetween(Window.unboundedPreceding, -1))
+        newer = (last.withColumn("_before", before).where(F.col("_before").isNull() | (age > F.col("_before.age")))
+                 .withColumn("changed", F.col("_before").isNull() | (prices != F.col("_before.prices"))))
+        merged = self.store.add("bars", newer.where(F.col(VERSION) >= self.store.open[0]["number"]))
+        return merged.where("changed").select(*SERIES_DAY, "pair", "ts")
 
     def _repair_panel(self, touched: DataFrame) -> DataFrame:
         """Align and repair the touched days, and the next day after each; returns these days."""
@@ -143,7 +159,14 @@ class SignalState:
         return days
 
     def _aligned(self, days: DataFrame) -> DataFrame:
-        return panel_ops.align_panel(self.store.read_as_of("bars", days), self.basket, SERIES)
+        """The aligned rows of ``days``, as each one's version leaves them."""
+        bars = self.store.history("bars").join(days.select(*DAY).distinct(), DAY, "left_semi")
+        # A batch that changes a minute leaves the other pairs' closes as they were.
+        minute = Window.partitionBy(*DAY, "ts").orderBy(VERSION)
+        closes = panel_ops.basket_closes(bars, self.basket, [*DAY, VERSION]).select(
+            *DAY, "ts", F.col(VERSION).alias("_from"), F.lead(VERSION).over(minute).alias("_until"),
+            *[F.last(c, ignorenulls=True).over(minute.rowsBetween(Window.unboundedPreceding, 0)).alias(c) for c in CLOSES])
+        return panel_ops.complete_minutes(closes.join(days, DAY).where(stands()), SERIES)
 
     def _score(self, panel_days: DataFrame) -> DataFrame:
         """Strengths of the changed days and of those whose averages reach into them; returns the feeds and versions."""
@@ -167,22 +190,31 @@ class SignalState:
         self.store.replace("strength", scored.withColumn("side", signal_ops.breach_side(F.col("basket"), self.preset.threshold)), days)
         return series
 
-    def _compare_signals(self, series: DataFrame) -> DataFrame:
-        """Store the days whose signals differ; returns the signals added and removed."""
-        columns = [VERSION, "day", *SIGNAL_COLUMNS]
+    def _compare_signals(self, series: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Store the days whose signals differ; returns all signals of the feeds, as each batch leaves and finds them."""
         breaches = cut_lineage(self.store.read_as_of("strength", series).where("side IS NOT NULL"), "breaches")
-        now = cut_lineage(_with_day(signal_ops.debounce(signal_ops.breach_gaps(breaches, SERIES), self.preset.quiet_minutes)).select(*columns), "signals")
+        now = _with_day(signal_ops.debounce(signal_ops.breach_gaps(breaches, SERIES), self.preset.quiet_minutes))
+        return self.replace_differing("signals", now, series)
+
+    def replace_differing(self, name: str, now: DataFrame, series: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Make ``now`` all rows of a table for each of ``series``, writing only days that differ; returns the rows now and before."""
+        columns = [*self.store.schemas[name].names, VERSION]
+        now = cut_lineage(now.select(*columns), name)
         # What a batch finds is what the feed's batch before it leaves, or what was stored.
         follows = series.withColumn("_from", F.lag(VERSION).over(Window.partitionBy("feed_id").orderBy(VERSION)))
         left = now.withColumnRenamed(VERSION, "_from").join(follows, ["feed_id", "_from"])
-        stored = self.store.read_as_of("signals", follows.where("_from IS NULL").select(*SERIES))
-        then = cut_lineage(left.select(*columns).unionByName(stored.select(*columns)), "signals")
-        days = cut_lineage(now.exceptAll(then).unionByName(then.exceptAll(now)).select(*SERIES_DAY).distinct(), "signal-days")
-        self.store.replace("signals", now.join(days, SERIES_DAY, "left_semi"), days)
+        stored = self.store.read_as_of(name, follows.where("_from IS NULL").select(*SERIES))
+        then = cut_lineage(left.select(*columns).unionByName(stored.select(*columns)), name)
+        both = now.withColumn("_n", F.lit(1)).unionByName(then.withColumn("_n", F.lit(-1)))
+        days = cut_lineage(both.groupBy(*columns).agg(F.sum("_n").alias("_n")).where("_n != 0").select(*SERIES_DAY).distinct(), f"{name}-days")
+        self.store.replace(name, now.join(days, SERIES_DAY, "left_semi"), days)
+        return now, then
+
+    @staticmethod
+    def _signal_changes(now: DataFrame, then: DataFrame) -> DataFrame:
         signal = [VERSION, *SIGNAL]
-        return cut_lineage(
-            now.join(then, signal, "left_anti").select(*signal, "basket", F.lit("added").alias("change"))
-            .unionByName(then.join(now, signal, "left_anti").select(*signal, "basket", F.lit("removed").alias("change"))), "signal-changes")
+        return (now.join(then, signal, "left_anti").select(*signal, "basket", F.lit("added").alias("change"))
+                .unionByName(then.join(now, signal, "left_anti").select(*signal, "basket", F.lit("removed").alias("change"))))
 
     def signals(self) -> DataFrame:
         return self.store.read("signals").select(*SIGNAL_COLUMNS)

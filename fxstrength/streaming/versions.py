@@ -5,12 +5,15 @@ whole, into a new folder, and lists them in an index; a day whose rows are all g
 is listed without rows.  The table is each day's rows in the latest version that
 lists it, so reading needs one join with the small index.
 
+Where few rows of a day change, a table may instead have a key.  A version then holds
+only the rows that it adds or replaces, and the table is the latest row of each key.
+
 A batch counts once its line is in the log, which is written last.  What a
 stopped run left behind is in no line of the log and is never read, so the batch
 is simply applied again.  Several batches may be written together, each as a version
 of its own, so that many small ones take few passes.  Earlier versions stay readable: ``until`` gives a table
-as a past batch left it.  Every ``COMPACT_EVERY`` versions the current rows are
-written together, and reading starts there.
+as a past batch left it.  Once rows lie in ``COMPACT_EVERY`` folders, the current ones
+are written together, and reading starts there.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from __future__ import annotations
 import functools
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,10 +35,11 @@ INDEX_SCHEMA = "_table string, feed_id long, day date, _version int"
 
 
 class DayVersions:
-    def __init__(self, spark: SparkSession, root: str, schemas: dict[str, str]):
-        """``schemas`` gives each table's columns, ``feed_id`` and ``day`` among them."""
+    def __init__(self, spark: SparkSession, root: str, schemas: dict[str, str], row_keys: dict[str, list[str]] | None = None):
+        """``schemas`` gives each table's columns, ``feed_id`` and ``day`` among them; ``row_keys`` the keys of tables that have one."""
         self.spark, self.root = spark, root
         self.schemas = {name: T.StructType.fromDDL(ddl) for name, ddl in schemas.items()}
+        self.row_keys = row_keys or {}
         self.log = self._read_log()
         self.open: list[dict] = []
         self.open_days: dict[str, DataFrame] = {}
@@ -64,11 +68,17 @@ class DayVersions:
 
         Both tell their version in ``_version`` when several are open.
         """
-        rows, days = (df if VERSION in df.columns else df.withColumn(VERSION, F.lit(self.open[-1]["number"])) for df in (rows, days))
+        written = self.add(name, rows)
+        days = days if VERSION in days.columns else days.withColumn(VERSION, F.lit(self.open[-1]["number"]))
+        self.open_days[name] = days.select(F.lit(name).alias("_table"), *DAY, F.col(VERSION).cast("int")).distinct()
+        return written
+
+    def add(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` into the open versions and return them; all that a table with a key needs."""
+        rows = rows if VERSION in rows.columns else rows.withColumn(VERSION, F.lit(self.open[-1]["number"]))
         rows.select(*self.schemas[name].names, F.col(VERSION).cast("int")).write.parquet(f"{self.root}/{name}/{self.open[0]['folder']}")
         for line in self.open:
             line["tables"].append(name)
-        self.open_days[name] = days.select(F.lit(name).alias("_table"), *DAY, F.col(VERSION).cast("int")).distinct()
         return self._rows(name, self.open)
 
     def _rows(self, name: str, lines: list[dict]) -> DataFrame:
@@ -77,6 +87,11 @@ class DayVersions:
         folders = dict.fromkeys(line["folder"] for line in lines)
         return self.spark.read.schema(schema).parquet(*[f"{self.root}/{name}/{folder}" for folder in folders])
 
+    def history(self, name: str) -> DataFrame | None:
+        """Every row of a table with a key that a version added, since rows were last written together."""
+        lines = self._lines(name, None)
+        return self._rows(name, lines) if lines else None
+
     def _lines(self, name: str, until: int | None) -> list[dict]:
         """The versions up to ``until`` that a table's rows lie in."""
         lines = [line for line in self.log + self.open if until is None or line["number"] <= until]
@@ -96,6 +111,10 @@ class DayVersions:
         lines = self._lines(name, until)
         if not lines:
             return self.spark.createDataFrame([], self.schemas[name])
+        if name in self.row_keys:
+            newest = Window.partitionBy(*self.row_keys[name]).orderBy(F.desc(VERSION))
+            known = self._rows(name, lines).where(F.col(VERSION) <= lines[-1]["number"])
+            return known.withColumn("_age", F.row_number().over(newest)).where("_age = 1").select(*self.schemas[name].names)
         latest = self._index(name, lines).groupBy(*DAY).agg(F.max(VERSION).alias(VERSION))
         return self._rows(name, lines).join(latest, [*DAY, VERSION]).select(*self.schemas[name].names)
 
@@ -120,15 +139,19 @@ class DayVersions:
             index = functools.reduce(DataFrame.unionByName, self.open_days.values())
             index.coalesce(1).write.parquet(f"{self.root}/index/{self.open[0]['folder']}")
         self.spark.createDataFrame([tuple(line.values()) for line in self.open], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/log")
-        full = any(line["number"] % COMPACT_EVERY == 0 for line in self.open)
         self.log += self.open
+        whole = self.open[-1]["whole"]
         self.open, self.open_days = [], {}
-        if full:
+        start = max((line["number"] for line in self.log if line["whole"]), default=0)
+        if not whole and len({line["folder"] for line in self.log if line["number"] > start}) >= COMPACT_EVERY:
             self._compact()
 
     def _compact(self) -> None:
         self.begin(None, whole=True)
         for name in self.schemas:
             rows = self.read(name)
-            self.replace(name, rows, rows.select(*DAY))
+            if name in self.row_keys:
+                self.add(name, rows)
+            else:
+                self.replace(name, rows, rows.select(*DAY))
         self.commit()

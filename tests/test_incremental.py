@@ -183,6 +183,13 @@ def test_trades_equal_one_shot_outcomes_after_every_arrival_day(spark, received)
     assert "removed" in {r.change for r in state.change_log().select("change").distinct().collect()}
 
 
+def test_a_late_bar_is_stored_without_the_rest_of_its_day(spark, caught_up, received):
+    *_, tables = received.values()
+    lines = bar_source.valid_lines(Inputs(spark, tables).raw_bars)
+    minutes = lines.select("feed_id", "pair", "ts", F.to_date("received_at")).distinct().count()
+    assert caught_up.store.history("bars").count() <= minutes
+
+
 def test_a_stopped_batch_is_applied_again(spark, received, monkeypatch):
     *_, tables = received.values()
     inp = Inputs(spark, tables)
