@@ -75,7 +75,7 @@ def daily_state(spark: SparkSession, tables_dir: str, preset: Preset, kind: type
     state = open_state(state_of(spark, f"daily-{kind.__name__}-{preset.name}", tables_dir, days, lambda root: open_state(root).store.applied()))
     waiting = [day for day, batch in days.items() if batch not in state.store.applied()][:most_days]
     for group, lines in grouped_batches(inp.raw_bars, waiting, state.together):
-        place = F.array_position(F.array(*map(F.lit, group)), F.to_date("received_at").cast("string")) - 1
+        place = F.array_position(F.array(*[F.lit(day).cast("date") for day in group]), F.to_date("received_at")) - 1
         state.apply_together(bar_source.valid_lines(lines), [days[day] for day in group], place, group)
     return state
 
