@@ -37,8 +37,6 @@ OUTCOME = ["feed_id", "side", "ts", "pair", "entry", "exit_ts", "status", "label
 class TradeState(SignalState):
     """Signals of one preset and the trades opened on them."""
 
-    together = 1
-
     def __init__(self, spark, root, basket, preset):
         super().__init__(spark, root, basket, preset, {"trades": SCHEMA})
 

@@ -22,7 +22,7 @@ from fxstrength.streaming import ingest
 from fxstrength.streaming.arrivals import arrival_days
 from fxstrength.streaming.hours import HourState
 from fxstrength.streaming.incremental import SignalState
-from fxstrength.streaming.trades import TradeState
+from fxstrength.streaming.trades import OUTCOME, TradeState
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 from tests.made_feeds import bar_lines, write_tables
@@ -183,6 +183,18 @@ def test_trades_equal_one_shot_outcomes_after_every_arrival_day(spark, received)
     assert "removed" in {r.change for r in state.change_log().select("change").distinct().collect()}
 
 
+def test_waiting_days_are_traded_together_and_each_leaves_its_outcomes(spark, received):
+    class CaughtUpTrades(TradeState):
+        """Named apart, so it has a folder of its own."""
+
+    *_, tables = received.values()
+    state = stream_jobs.daily_state(spark, tables, M5, CaughtUpTrades)
+    assert len({line["folder"] for line in state.store.log}) == 1
+    for number, so_far in enumerate(received.values(), 1):
+        stored = state.store.read("trades", until=number).select(*OUTCOME)
+        assert_same_rows(stored, label_jobs.signal_outcomes(spark, so_far).toPandas())
+
+
 def test_a_late_bar_is_stored_without_the_rest_of_its_day(spark, caught_up, received):
     *_, tables = received.values()
     lines = bar_source.valid_lines(Inputs(spark, tables).raw_bars)
