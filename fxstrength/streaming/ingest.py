@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fxstrength.functions.columns import hour_start
-from fxstrength.session import path_exists
+from fxstrength.session import SharedFiles, path_exists
 from fxstrength.sources import bars as bar_source
 
 SEGMENTS = "segments"
@@ -49,8 +49,13 @@ def _segment_schema() -> T.StructType:
 
 
 def merged_clean_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The clean table: latest version per (feed, pair, minute) over all segments."""
+    """The clean table: latest version per (feed, pair, minute) over all segments.
+
+    A segment holds each minute once, so a single one is the table as it is.
+    """
     segments = spark.read.schema(_segment_schema()).parquet(os.path.join(table_dir, SEGMENTS))
+    if len(SharedFiles(spark).parts(os.path.join(table_dir, SEGMENTS, "segment=*"))) == 1:
+        return segments.select(*bar_source.CLEAN_COLUMNS)
     return bar_source.latest_version(segments).select(*bar_source.CLEAN_COLUMNS)
 
 

@@ -65,6 +65,15 @@ def test_stream_ingest_equals_clean_bars(spark):
         assert_same_rows(stream_jobs.upsert_clean_bars(spark, tables), expected)
 
 
+def test_a_table_of_one_segment_is_read_without_a_shuffle(spark):
+    raw = Inputs(spark, data_dir("sf0.001")).raw_bars
+    table_dir = scratch_dir(spark, "one-segment")
+    ingest._write_segment(raw, table_dir, "batch=0")
+    table = ingest.merged_clean_table(spark, table_dir)
+    assert "Exchange" not in table._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(table, bar_source.clean_bars(raw).toPandas())
+
+
 def test_stream_resumes_after_restart_without_double_counts(spark, tmp_path):
     # Two source files read one per micro-batch; the second run resumes from the checkpoint.
     inp = Inputs(spark, data_dir("sf0.001"))
