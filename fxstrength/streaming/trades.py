@@ -60,7 +60,9 @@ class TradeState(SignalState):
         """Every version of the bars from each feed's first changed day on, with the versions it stands in."""
         bars = self.store.history("bars").join(since, "feed_id").where("day >= _since")
         # What was stored before stands from the first batch on.
-        bars = bars.select(*BAR, "high", "low", "close", F.greatest(VERSION, F.lit(self.store.open[0]["number"])).alias("_from"), VERSION)
+        # All windows and the join below work within a pair's day, so the bars are shuffled once.
+        bars = (bars.select(*BAR, "high", "low", "close", F.greatest(VERSION, F.lit(self.store.open[0]["number"])).alias("_from"), VERSION)
+                .repartition("feed_id", "pair", "day"))
         next_version = F.lead("_from").over(Window.partitionBy(*BAR).orderBy(VERSION))
         bars = bars.withColumn("_until", next_version).where("_until IS NULL OR _until > _from").drop(VERSION)
         # The earliest version that brings this bar or a later one of the day, or a bar of a later day.

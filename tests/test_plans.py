@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 from fxstrength.operators import outcomes as oc
-from fxstrength.plans import pipeline
+from fxstrength.operators.clocks import shifted_gaps
+from fxstrength.operators.quality import frozen_price_runs
+from fxstrength.operators.rollup import rollup_bars
+from fxstrength.plans import pipeline, stream_jobs
 from fxstrength.plans.inputs import Inputs
 from fxstrength.plans.label_jobs import Labelling
 from fxstrength.sources.bars import clean_bars
 from fxstrength.sources.parameters import M5, M30
+from fxstrength.streaming.trades import TradeState
 from tests.conftest import data_dir
+from tests.helpers import BASKET
 
 
 def _plan(df) -> str:
@@ -48,3 +53,12 @@ def test_bar_lines_are_shuffled_as_lines(spark):
     plan = _plan(clean_bars(Inputs(spark, data_dir("sf0.001")).raw_bars))
     assert plan.count("Exchange") == 1
     assert "max_by" in plan[:plan.index("Exchange")] and "max_by" not in plan[plan.index("Exchange"):]
+
+
+def test_followed_trades_shuffle_recent_bars_once(spark):
+    state = stream_jobs.streamed_state(spark, data_dir("sf0.001"), M5, TradeState)
+    state.store.begin("next")
+    since = spark.createDataFrame([], "feed_id long, _since date")
+    plan = _plan(state._bars_since(since))
+    assert "Exchange hashpartitioning(feed_id" in plan and "day#" in plan
+    assert not [line for line in plan.splitlines() if "Exchange hashpartitioning(feed_id" in line and " ts#" in line]
