@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -200,39 +201,39 @@ def first_touch(entries: DataFrame, bars: DataFrame, keys: Sequence[str] = ("fee
 
 
 ADMISSION_SCHEMA_FIELDS = [T.StructField("admitted", T.BooleanType())]
-
-
-def _admit_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Walk one (series, pair, side) group's candidate trades in time order."""
-    pdf = pdf.sort_values("ts", kind="mergesort")
-    admitted = []
-    have_trade = False
-    last_exit = None
-    for ts, exit_ts in zip(pdf["ts"], pdf["exit_ts"]):
-        free = (not have_trade) or (last_exit is not None and last_exit <= ts)
+_NEVER = np.iinfo("int64").max
+
+
+def _admit_group(pdf: pd.DataFrame, series: Sequence[str]) -> pd.DataFrame:
+    """Walk the candidate trades of one feed, pair and side in time order, each of its ``series`` on its own."""
+    pdf = pdf.sort_values("ts", kind="stable")
+    micros = lambda c: pdf[c].to_numpy("datetime64[us]").astype("int64")
+    exits = np.where(pdf["exit_ts"].isna(), _NEVER, micros("exit_ts")).tolist()
+    names = zip(*[pdf[c].tolist() for c in series]) if series else [()] * len(pdf)
+    admitted, free_from = [], {}
+    for name, ts, exit_ts in zip(names, micros("ts").tolist(), exits):
+        free = name not in free_from or free_from[name] <= ts
         admitted.append(free)
         if free:
-            have_trade = True
-            last_exit = None if pd.isna(exit_ts) else exit_ts
-    out = pdf.drop(columns=["exit_ts"]).copy()
-    out["admitted"] = admitted
-    return out
+            free_from[name] = exit_ts
+    return pdf.drop(columns=["exit_ts"]).assign(admitted=admitted)
 
 
 def admit(touches: DataFrame, keys: Sequence[str] = ("feed_id",)) -> DataFrame:
-    """Mark which candidate trades are admitted under one open trade per group.
+    """Mark which candidate trades are admitted under one open trade per series, pair and side.
 
     Each decision depends on the last *admitted* trade, which no window
-    function can express, so each (series, pair, side) group is walked in
-    time order in a grouped pandas function.  The input holds one small row
-    per signal (never bars), and signals are at least the quiet period apart,
-    so a group is a few rows per day of history.
+    function can express, so trades are walked in time order in a grouped pandas
+    function.  The input holds one small row per signal (never bars), and signals are
+    at least the quiet period apart, so a series is a few rows per day of history.
+    Calling the function takes longer than walking so few rows; one call therefore
+    walks all series of a feed, pair and side, such as those of many presets.
     """
     keys = list(keys)
-    cols = [*keys, "side", "ts", "pair"]
-    slim = touches.select(*cols, "exit_ts")
+    slim = touches.select(*keys, "side", "ts", "pair", "exit_ts")
     schema = T.StructType([f for f in slim.schema.fields if f.name != "exit_ts"] + ADMISSION_SCHEMA_FIELDS)
-    return slim.groupBy(*keys, "pair", "side").applyInPandas(_admit_group, schema)
+    series = [k for k in keys if k != "feed_id"]
+    return slim.groupBy("feed_id", "pair", "side").applyInPandas(lambda pdf: _admit_group(pdf, series), schema)
 
 
 def outcomes(entries: DataFrame, touches: DataFrame, admitted: DataFrame,

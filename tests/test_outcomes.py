@@ -125,3 +125,12 @@ def test_first_touch_matches_brute_force_over_years(spark):
                  and (b[2] < e["lower"] or b[1] > e["upper"])]
         want = (later[0][0], later[0][2] < e["lower"], later[0][1] > e["upper"]) if later else (None, False, False)
         assert got[(e["feed_id"], e["side"], e["ts"])] == want
+
+
+def test_presets_never_block_each_other(spark):
+    rows = [(preset, 0, "buy", _minute(m), "AAABBB", None if end is None else _minute(end)) for preset, trades in {
+        "a": [(0, 5), (3, 4), (5, None), (9, 10)], "b": [(1, 3), (3, 9), (4, 6)]}.items() for m, end in trades]
+    touches = spark.createDataFrame(rows, "preset string, feed_id long, side string, ts timestamp_ntz, pair string, exit_ts timestamp_ntz")
+    got = {(r["preset"], r["ts"]): r["admitted"] for r in oc.admit(touches, ["preset", "feed_id"]).collect()}
+    assert got == {("a", _minute(0)): True, ("a", _minute(3)): False, ("a", _minute(5)): True, ("a", _minute(9)): False,
+                   ("b", _minute(1)): True, ("b", _minute(3)): True, ("b", _minute(4)): False}

@@ -55,6 +55,12 @@ def test_bar_lines_are_shuffled_as_lines(spark):
     assert "max_by" in plan[:plan.index("Exchange")] and "max_by" not in plan[plan.index("Exchange"):]
 
 
+def test_one_call_admits_the_trades_of_all_presets(spark):
+    touches = spark.createDataFrame([], "preset string, feed_id long, side string, ts timestamp_ntz, pair string, exit_ts timestamp_ntz")
+    call = next(line for line in _plan(oc.admit(touches, ["preset", "feed_id"])).splitlines() if "FlatMapGroupsInPandas" in line)
+    assert "preset" not in call[:call.index("]")]
+
+
 def test_followed_trades_shuffle_recent_bars_once(spark):
     state = stream_jobs.streamed_state(spark, data_dir("sf0.001"), M5, TradeState)
     state.store.begin("next")
