@@ -32,15 +32,8 @@ def bar_timestamp(bar_date: Column, bar_time: Column) -> Column:
     date and clock time (so ``2025.02.30``, `` 9:05`` and ``24:00`` are null).
     """
     shaped = bar_date.rlike(BAR_DATE_TEXT) & bar_time.rlike(BAR_TIME_TEXT)
-    parsed = F.try_make_timestamp_ntz(
-        F.substring(bar_date, 1, 4).try_cast("int"),
-        F.substring(bar_date, 6, 2).try_cast("int"),
-        F.substring(bar_date, 9, 2).try_cast("int"),
-        F.substring(bar_time, 1, 2).try_cast("int"),
-        F.substring(bar_time, 4, 2).try_cast("int"),
-        F.lit(0),
-    )
-    return F.when(shaped, parsed)
+    text = F.concat(F.replace(bar_date, F.lit("."), F.lit("-")), F.lit(" "), bar_time)
+    return F.when(shaped, text.try_cast("timestamp_ntz"))
 
 
 def minute_of_hour(ts: Column) -> Column:
