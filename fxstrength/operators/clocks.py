@@ -42,10 +42,12 @@ def shifted_gaps(bars: DataFrame, basket: dict[str, Instrument]) -> DataFrame:
     medians = (timed.groupBy("pair", "_part", "minute").agg(F.sort_array(F.collect_list("close")).alias("_all"), F.count(F.lit(1)).alias("n"))
                .select("pair", "_part", near, F.col("minute").alias("then"), "n",
                        F.slice("_all", F.greatest(F.lit(1), F.floor(F.col("n") / 2)).cast("int"), 3).alias("middle")))
-    met = (own.join(medians, group).select("feed_id", "pair", "_half", "then", _median_without(F.col("_own")[F.col("then")]).alias("_median"),
-                                           F.explode("_own").alias("minute", "close"))
+    # The median is the same for all bars of a group, so it is worked out before they are listed.
+    met = (own.join(medians, group)
+           .select("feed_id", "_half", "then", "_own", _median_without(F.col("_own")[F.col("then")]).alias("_median"), pips[F.col("pair")].alias("_pip"))
+           .where("_median IS NOT NULL").select("feed_id", "_half", "then", "_median", "_pip", F.explode("_own").alias("minute", "close"))
            .where((half == F.col("_half")) & (F.abs(F.col("then") - F.col("minute")) <= FURTHEST)))
-    gap = F.abs(F.col("close") - F.col("_median")) / pips[F.col("pair")]
+    gap = F.abs(F.col("close") - F.col("_median")) / F.col("_pip")
     return (met.groupBy("feed_id", (F.col("then") - F.col("minute")).cast("int").alias("shift_minutes"))
             .agg(F.count(gap).alias("compared"), F.avg(gap).alias("gap_pips")).where("compared > 0"))
 

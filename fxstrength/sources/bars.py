@@ -14,11 +14,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fxstrength.functions.columns import bar_timestamp, interval_micros, pair_from_file_name
+from fxstrength.functions.columns import bar_timestamp, pair_from_file_name
 
 # Field layout of a bar line as landed (fields 0-5 of the vendor CSV kept as
 # read, plus where and when the line arrived).
@@ -85,41 +85,31 @@ def quarantine(raw: DataFrame) -> DataFrame:
     return parse_lines(raw).where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
 
 
-def version_order(received_at: Column, line_no: Column) -> Column:
-    """One sortable number per line version: arrival time first, then line number.
-
-    Microseconds of arrival times 10^19 plus the line number, as decimal(38, 0):
-    a fixed-width value, so ``max_by`` over it runs as a hash aggregate (a struct
-    maximum would fall back to a sort).
-    """
-    micros = interval_micros(received_at - F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
-    return (micros.cast("decimal(38,0)") * F.lit(str(10 ** 19)).cast("decimal(38,0)")
-            + line_no.cast("decimal(38,0)")).cast("decimal(38,0)")
-
-
 def latest_version(valid: DataFrame, keep_file_name: bool = False, several_files: bool = False,
-                   keys: Sequence[str] = ("feed_id",)) -> DataFrame:
+                   keys: Sequence[str] = ("feed_id",), keep_day: bool = False) -> DataFrame:
     """One bar per (feed, pair, minute): latest arrival, then larger line number.
 
     Few minutes come twice, so the lines themselves are shuffled, each pair's day
-    together, and a hash aggregate of ``max_by`` over ``version_order`` follows in the
-    same stage: a line is several times smaller than the aggregate's buffers.  Lines
-    equal in arrival time and line number are copies of one line, unless
+    together, and the versions are compared in the same stage.  With ``keep_day`` the
+    bars keep their ``day``, so that work on a pair's day needs no further shuffle.
+    Lines equal in arrival time and line number are copies of one line, unless
     ``several_files`` may hold a pair's minute; then the greatest file name wins.
     """
-    order = version_order(F.col("received_at"), F.col("line_no"))
-    if several_files:
-        order = F.struct(order, "file_name")
     fields = ["open", "high", "low", "close", "tick_volume", "received_at", "line_no"]
     if keep_file_name:
         fields.append("file_name")
-    return (
-        valid.withColumn("_day", F.to_date("ts")).repartition("feed_id", "pair", "_day")
-        .withColumn("_order", order)
-        .groupBy(*keys, "pair", "_day", "ts")
-        .agg(*[F.max_by(c, "_order").alias(c) for c in fields])
-        .select(*keys, "pair", "ts", *fields)
-    )
+    lines = valid.withColumn("day", F.to_date("ts")).repartition("feed_id", "pair", "day")
+    series = [*keys, "pair", "day"]
+    if keep_file_name or several_files:
+        # Hash aggregates hold no texts, so these lines are sorted, and the last of each minute stays.
+        order = Window.partitionBy(*series).orderBy("ts", "received_at", "line_no", *(["file_name"] if several_files else []))
+        latest = lines.withColumn("_next", F.lead("ts").over(order)).where("_next IS NULL OR _next > ts")
+    else:
+        # The newest line of each arrival time, then the newest arrival: plain numbers to compare and to hold.
+        newest = lambda rows, by, *group: rows.groupBy(*series, "ts", *group).agg(
+            *[F.max_by(c, by).alias(c) for c in fields if c not in group])
+        latest = newest(newest(lines, "line_no", "received_at"), "received_at")
+    return latest.select(*keys, "pair", "ts", *fields, *(["day"] if keep_day else []))
 
 
 def clean_with_source(valid: DataFrame) -> DataFrame:
@@ -133,6 +123,11 @@ def clean_bars(raw: DataFrame) -> DataFrame:
     return latest_version(valid_lines(raw)).select(*CLEAN_COLUMNS)
 
 
+def clean_days(raw: DataFrame) -> DataFrame:
+    """``clean_bars`` with the ``day`` of each bar; all bars of a pair's day lie in one partition."""
+    return latest_version(valid_lines(raw), keep_day=True).select(*CLEAN_COLUMNS, "day")
+
+
 def write_bar_tables(clean: DataFrame, rejected: DataFrame, clean_path: str,
                      quarantine_path: str) -> None:
     """Write the clean table partitioned by feed and pair, and the quarantine.

@@ -55,6 +55,13 @@ def test_bar_lines_are_shuffled_as_lines(spark):
     assert "max_by" in plan[:plan.index("Exchange")] and "max_by" not in plan[plan.index("Exchange"):]
 
 
+def test_medians_are_taken_before_bars_are_compared(spark):
+    """One median serves all bars of a group, so it is not worked out for each of them."""
+    bars = spark.createDataFrame([], "feed_id long, pair string, ts timestamp_ntz, close double")
+    plan = _plan(shifted_gaps(bars, BASKET))
+    assert "middle" not in plan[:plan.index("Generate explode(_own")]
+
+
 def test_one_call_admits_the_trades_of_all_presets(spark):
     touches = spark.createDataFrame([], "preset string, feed_id long, side string, ts timestamp_ntz, pair string, exit_ts timestamp_ntz")
     call = next(line for line in _plan(oc.admit(touches, ["preset", "feed_id"])).splitlines() if "FlatMapGroupsInPandas" in line)
