@@ -65,6 +65,11 @@ class Inputs:
     def clean(self) -> DataFrame:
         return bar_source.clean_bars(self.raw_bars)
 
+    @cached_property
+    def clean_days(self) -> DataFrame:
+        """Clean bars with their day, for work on one pair's day at a time."""
+        return bar_source.clean_days(self.raw_bars)
+
     @cached_property
     def basket_bars(self) -> DataFrame:
         """Clean bars of the seven basket pairs (time, high, low, close), materialised."""

@@ -22,7 +22,7 @@ from fxstrength.sources.parameters import M5, M30
 
 def rollup_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean bars rolled up to bars of 5 minutes to a day."""
-    return roll_up(Inputs(spark, tables_dir).clean)
+    return roll_up(Inputs(spark, tables_dir).clean_days)
 
 
 def feed_clock_check(spark: SparkSession, tables_dir: str) -> DataFrame:

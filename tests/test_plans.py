@@ -55,6 +55,10 @@ def test_bar_lines_are_shuffled_as_lines(spark):
     assert "max_by" in plan[:plan.index("Exchange")] and "max_by" not in plan[plan.index("Exchange"):]
 
 
+def test_longer_bars_are_made_where_a_day_lies(spark):
+    assert _plan(rollup_bars(Inputs(spark, data_dir("sf0.001")).clean_days)).count("Exchange") == 1
+
+
 def test_medians_are_taken_before_bars_are_compared(spark):
     """One median serves all bars of a group, so it is not worked out for each of them."""
     bars = spark.createDataFrame([], "feed_id long, pair string, ts timestamp_ntz, close double")
