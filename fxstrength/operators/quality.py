@@ -6,11 +6,11 @@ feed in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxstrength.functions.columns import interval_micros, trading_minutes_before
-from fxstrength.operators.sequence import number_rows, trailing_window
+from fxstrength.operators.sequence import trailing_window
 from fxstrength.session import bounded_broadcast
 
 # Minutes per trading week (Monday to Friday).
@@ -103,39 +103,31 @@ def missing_minute_runs(clean: DataFrame) -> DataFrame:
     )
 
 
-def _continues(neighbour: str) -> Column:
-    """Whether the neighbour (``p`` before, ``n`` after) is a flat bar at this bar's price."""
-    return F.coalesce(F.col(f"{neighbour}_flat") & (F.col(f"{neighbour}_close") == F.col("close")), F.lit(False))
-
-
 def frozen_price_runs(clean: DataFrame, min_bars: int = 30) -> DataFrame:
     """Stretches of at least ``min_bars`` consecutive flat bars at one price.
 
-    A flat bar has open = high = low = close.  Each bar is compared with its
-    neighbours in the row-numbered series of its feed and pair: a run starts
-    at a flat bar whose predecessor is not a flat bar at the same price and
-    ends at one whose successor is not.  Starts and ends come in matching
-    order, so the k-th start pairs with the k-th end.  No step groups by
-    price, so a feed stuck at one price for weeks is still spread over tasks.
+    A flat bar has open = high = low = close.  ``clean`` tells the ``day`` of each bar.
+    Each day of a feed and pair is cut into stretches of flat bars at one price and of
+    other bars.  Only those at an end of their day can go on in another day.  They are
+    few, and one window per feed and pair puts them together, so a feed stuck at one
+    price for weeks is still spread over tasks.
     """
-    flat = (F.col("open").isNotNull() & (F.col("open") == F.col("high"))
-            & (F.col("high") == F.col("low")) & (F.col("low") == F.col("close")))
-    bars = clean.select("feed_id", "pair", "ts", "close", flat.alias("_flat"))
     keys = ["feed_id", "pair"]
-    with_prev = trailing_window(bars, keys, ["ts"], 1, lambda w: [
-        F.lag("_flat").over(w).alias("p_flat"), F.lag("close").over(w).alias("p_close")], keep_row_number=True)
-    # Each bar's successor: the same numbered rows shifted back by one.
-    nxt = with_prev.select(*keys, (F.col("_rn") - 1).alias("_rn"), F.col("_flat").alias("n_flat"),
-                           F.col("close").alias("n_close"))
-    marked = with_prev.join(nxt, [*keys, "_rn"], "left").where(F.col("_flat"))
-    starts = marked.where(~_continues("p")).select(*keys, F.col("_rn").alias("_start"), F.col("ts").alias("first_ts"),
-                                               F.col("close").alias("price"))
-    ends = marked.where(~_continues("n")).select(*keys, F.col("_rn").alias("_end"), F.col("ts").alias("last_ts"))
-    k_starts = number_rows(starts, keys, ["_start"], F.to_date("first_ts")).withColumnRenamed("_rn", "_k")
-    k_ends = number_rows(ends, keys, ["_end"], F.to_date("last_ts")).withColumnRenamed("_rn", "_k")
-    runs = k_starts.join(k_ends, [*keys, "_k"]).withColumn("bars", F.col("_end") - F.col("_start") + 1)
-    return runs.where(F.col("bars") >= min_bars).select(
-        "feed_id", "pair", "first_ts", "last_ts", F.col("bars").cast("long").alias("bars"), "price")
+    flat = (F.col("open") == F.col("high")) & (F.col("high") == F.col("low")) & (F.col("low") == F.col("close"))
+    in_day = Window.partitionBy(*keys, "day").orderBy("ts")
+    bars = clean.select(*keys, "day", "ts", F.when(flat, F.col("close")).alias("price")).withColumns({
+        "_new": ~F.lag("price").over(in_day).eqNullSafe(F.col("price")),
+        "_first": F.lag("ts").over(in_day).isNull(), "_last": F.lead("ts").over(in_day).isNull()})
+    stretches = bars.withColumn("_stretch", F.sum(F.col("_new").cast("int")).over(in_day)).groupBy(*keys, "day", "_stretch").agg(
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count(F.lit(1)).alias("bars"), F.max("price").alias("price"),
+        F.max("_first").alias("_first"), F.max("_last").alias("_last"))
+    # Every day leaves its first and last stretch, flat or not, so neighbours here are neighbours in time.
+    kept = stretches.where(F.col("_first") | F.col("_last") | (F.col("price").isNotNull() & (F.col("bars") >= min_bars)))
+    in_series = Window.partitionBy(*keys).orderBy("first_ts")
+    goes_on = F.col("_first") & F.coalesce(F.lag("price").over(in_series) == F.col("price"), F.lit(False))
+    runs = (kept.withColumn("_new", (~goes_on).cast("int")).withColumn("_run", F.sum("_new").over(in_series)).groupBy(*keys, "_run")
+            .agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.sum("bars").alias("bars"), F.max("price").alias("price")))
+    return runs.where(F.col("price").isNotNull() & (F.col("bars") >= min_bars)).select(*keys, "first_ts", "last_ts", "bars", "price")
 
 
 def late_bars(valid: DataFrame) -> DataFrame:

@@ -49,7 +49,7 @@ def missing_minute_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def frozen_price_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stale stretches of 30 or more identical flat bars."""
-    return quality.frozen_price_runs(Inputs(spark, tables_dir).clean)
+    return quality.frozen_price_runs(Inputs(spark, tables_dir).clean_days)
 
 
 def late_bars(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -59,6 +59,11 @@ def test_longer_bars_are_made_where_a_day_lies(spark):
     assert _plan(rollup_bars(Inputs(spark, data_dir("sf0.001")).clean_days)).count("Exchange") == 1
 
 
+def test_frozen_runs_shuffle_bars_once(spark):
+    """After the bars only the few stretches at the ends of days are shuffled."""
+    assert _plan(frozen_price_runs(Inputs(spark, data_dir("sf0.001")).clean_days)).count("Exchange") == 2
+
+
 def test_medians_are_taken_before_bars_are_compared(spark):
     """One median serves all bars of a group, so it is not worked out for each of them."""
     bars = spark.createDataFrame([], "feed_id long, pair string, ts timestamp_ntz, close double")
