@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 
 from fxstrength.operators import clocks
+from fxstrength.operators.quality import frozen_price_runs
 from fxstrength.plans import label_jobs, pipeline, signal_jobs, study_jobs, study_sql
 from fxstrength.plans.inputs import Inputs
 from fxstrength.sources.parameters import M5
@@ -127,3 +128,16 @@ def test_dense_rows_hold_the_training_rows_of_signals(spark, tables):
         last = strength[breached][["feed_id", "ts"]].drop_duplicates().sort_values("ts").assign(last=lambda x: x.ts)
         met = pd.merge_asof(own, last, on="ts", by="feed_id", allow_exact_matches=False)
         assert np.allclose(met.time_diff.astype(float), (met.ts - met["last"]).dt.total_seconds() / 60, equal_nan=True)
+
+
+def test_frozen_runs_go_on_over_midnight(spark):
+    start = dt.datetime(2025, 3, 3, 23, 40)
+    # Feed 1 stands still over three days, feed 2 moves once after midnight, feed 3 changes its price there.
+    bars = [(1, start + dt.timedelta(minutes=m), 1.5, 1.5) for m in range(0, 3000, 60)]
+    bars += [(2, start + dt.timedelta(minutes=m), 1.5, 1.6 if m == 20 else 1.5) for m in range(60)]
+    bars += [(3, start + dt.timedelta(minutes=m), *[1.5 if m < 20 else 1.6] * 2) for m in range(50)]
+    given = (spark.createDataFrame(bars, "feed_id long, ts timestamp_ntz, close double, high double")
+             .selectExpr("*", "'EURUSD' pair", "close open", "close low", "to_date(ts) day"))
+    got = sorted(tuple(r) for r in frozen_price_runs(given).collect())
+    at = lambda m: start + dt.timedelta(minutes=m)
+    assert got == [(1, "EURUSD", at(0), at(2940), 50, 1.5), (2, "EURUSD", at(21), at(59), 39, 1.5), (3, "EURUSD", at(20), at(49), 30, 1.6)]
